@@ -18,7 +18,10 @@ from funnelcast.operators import funnel as FN
 from funnelcast.operators import quality as Q
 from funnelcast.operators import revenue as R
 from funnelcast.plans import charts as CH
-from funnelcast.plans.reports import Base, build_base, performance
+from funnelcast.plans import suite as SU
+from funnelcast.plans.reports import Base, build_base, performance, reports
+from funnelcast.plans.storage import fresh_folder
+from funnelcast.sources.csv_lines import parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 
 
@@ -263,3 +266,65 @@ def dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _base(spark, source_dir)
     return CH.dashboard_figures(performance(b), R.revenue_by_dimension(b.enriched, "segment"),
                                 R.monthly_sales(b.enriched))
+
+
+# --- landed CSV lines ----------------------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(S.table_path(source_dir, "inbound_lines"))
+
+
+def parse_contact_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_feed(_lines(spark, source_dir), "contacts")
+
+
+def parse_campaign_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_feed(_lines(spark, source_dir), "campaigns")
+
+
+def parse_interaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_feed(_lines(spark, source_dir), "interactions")
+
+
+def parse_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_feed(_lines(spark, source_dir), "purchases")
+
+
+# --- writing and whole-job runs ------------------------------------------------
+# Jobs that write take an optional output folder; without one they write to a
+# fresh folder under the session's shared checkpoint folder.
+
+def write_csv_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    path = output_dir or fresh_folder(spark, "campaign_performance_csv")
+    return SU.write_report_round_trip(spark, campaign_performance(spark, source_dir), path, "csv")
+
+
+def write_parquet_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    path = output_dir or fresh_folder(spark, "campaign_performance_parquet")
+    return SU.write_report_round_trip(spark, campaign_performance(spark, source_dir), path, "parquet")
+
+
+def export_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or fresh_folder(spark, "reports")
+    return SU.export_reports(spark, reports(_base(spark, source_dir)), root)
+
+
+def clean_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    raw = S.load_sources(spark, source_dir)
+    root = output_dir or fresh_folder(spark, "clean")
+    return SU.clean_source_counts(raw, SU.write_clean_tables(spark, raw, root))
+
+
+def report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    raw = S.load_sources(spark, source_dir)
+    return SU.run_report_suite(spark, raw, output_dir or fresh_folder(spark, "report_suite"))
+
+
+def csv_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    raw = parse_sources(_lines(spark, source_dir))
+    return SU.run_report_suite(spark, raw, output_dir or fresh_folder(spark, "csv_report_suite"))
+
+
+def purchases_by_month_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    path = output_dir or fresh_folder(spark, "enriched_by_month")
+    return SU.export_by_month(spark, _base(spark, source_dir).enriched, path)
