@@ -35,7 +35,8 @@ def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = False)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         (writer.option("header", True).option("encoding", "UTF-8")
-         .option("quote", '"').option("escape", '"').csv(path))
+         .option("quote", '"').option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.parquet(path)
 
@@ -46,6 +47,7 @@ def read_report(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     if fmt == "csv":
         return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
                 .option("quote", '"').option("escape", '"').option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("nullValue", CSV_NULL_MARKER).option("mode", "FAILFAST").csv(path))
     return spark.read.schema(schema).parquet(path)
 
