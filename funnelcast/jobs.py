@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.operators import approximate as AP
 from funnelcast.operators import attribution as AT
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import cleaning as C
@@ -328,3 +329,17 @@ def csv_report_suite(spark: SparkSession, source_dir: str, output_dir: str | Non
 def purchases_by_month_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     path = output_dir or fresh_folder(spark, "enriched_by_month")
     return SU.export_by_month(spark, _base(spark, source_dir).enriched, path)
+
+
+# --- approximate -----------------------------------------------------------------
+
+def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_campaign_reach(C.normalise_flags(_raw(spark, source_dir, "interactions")))
+
+
+def approx_monthly_unique_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_monthly_unique_buyers(_base(spark, source_dir).enriched)
+
+
+def approx_purchase_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_purchase_amount_quantiles(_base(spark, source_dir).enriched)
