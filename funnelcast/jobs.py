@@ -19,6 +19,7 @@ from funnelcast.operators import funnel as FN
 from funnelcast.operators import quality as Q
 from funnelcast.operators import revenue as R
 from funnelcast.plans import charts as CH
+from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
 from funnelcast.plans.reports import Base, build_base, performance, reports
 from funnelcast.plans.storage import fresh_folder
@@ -343,3 +344,22 @@ def approx_monthly_unique_buyers(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_purchase_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return AP.approx_purchase_amount_quantiles(_base(spark, source_dir).enriched)
+
+
+# --- incremental -------------------------------------------------------------------
+
+def journeys_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return INC.merge_journeys(spark, _raw(spark, source_dir, "interactions", landing_time=True),
+                              state_dir or fresh_folder(spark, "journeys_state"))
+
+
+def purchases_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return INC.merge_purchases(spark, _raw(spark, source_dir, "purchases", landing_time=True),
+                               state_dir or fresh_folder(spark, "sales_state"))
+
+
+def monthly_sales_incremental_refresh(spark: SparkSession, source_dir: str,
+                                      state_dir: str | None = None) -> DataFrame:
+    return INC.refresh_monthly_sales(spark, _raw(spark, source_dir, "purchases", landing_time=True),
+                                     clean_contacts(spark, source_dir), clean_campaigns(spark, source_dir),
+                                     state_dir or fresh_folder(spark, "monthly_state"))
