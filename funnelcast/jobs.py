@@ -25,6 +25,7 @@ from funnelcast.plans.reports import Base, build_base, performance, reports
 from funnelcast.plans.storage import fresh_folder
 from funnelcast.sources.csv_lines import parse_feed, parse_sources
 from funnelcast.sources import schemas as S
+from funnelcast.streaming import streams as ST
 
 
 def _base(spark: SparkSession, source_dir: str) -> Base:
@@ -363,3 +364,31 @@ def monthly_sales_incremental_refresh(spark: SparkSession, source_dir: str,
     return INC.refresh_monthly_sales(spark, _raw(spark, source_dir, "purchases", landing_time=True),
                                      clean_contacts(spark, source_dir), clean_campaigns(spark, source_dir),
                                      state_dir or fresh_folder(spark, "monthly_state"))
+
+
+# --- streaming -----------------------------------------------------------------------
+# Each stream job reads the raw table as a stream and processes what is available.
+
+def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    # A glob naming the table selects its file (or folder of part files) only.
+    return ST.read_stream(spark, f"{source_dir.rstrip('/')}/{{{name}.parquet}}", name)
+
+
+def journeys_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return ST.journeys_stream(spark, _stream(spark, source_dir, "interactions"),
+                              state_dir or fresh_folder(spark, "journeys_stream"))
+
+
+def campaign_engagement_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return ST.campaign_engagement_stream(spark, _stream(spark, source_dir, "interactions"),
+                                         state_dir or fresh_folder(spark, "engagement_stream"))
+
+
+def purchases_stream_dedup(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return ST.purchases_stream_dedup(spark, _stream(spark, source_dir, "purchases"),
+                                     state_dir or fresh_folder(spark, "purchases_stream"))
+
+
+def daily_revenue_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return ST.daily_revenue_stream(spark, _stream(spark, source_dir, "purchases"),
+                                   state_dir or fresh_folder(spark, "daily_revenue_stream"))

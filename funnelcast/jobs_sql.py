@@ -411,3 +411,33 @@ ALL = {
     "monthly_revenue_series": MONTHLY_REVENUE_SERIES,
 }
 """Reference SQL per job name."""
+
+DAILY_REVENUE_STREAM = r"""
+WITH dated AS (SELECT * FROM purchases WHERE sale_date IS NOT NULL),
+flagged AS (
+  SELECT *, epoch(loaded_at) < (CAST(sale_date - DATE '1970-01-01' AS BIGINT) + 4) * 86400 AS on_time FROM dated),
+valid AS (
+  SELECT * FROM flagged
+  WHERE on_time AND sale_id IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+    AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) IS NOT NULL),
+clean AS (
+  SELECT sale_date, CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY sale_date ASC NULLS LAST,
+          customer_id ASC NULLS LAST, campaign_id ASC NULLS LAST, amount ASC NULLS LAST) AS rn FROM valid)
+  WHERE rn = 1),
+rev AS (SELECT sale_date, sum(amount)::DECIMAL(38,2) AS revenue, count(*) AS sales FROM clean GROUP BY 1),
+late AS (SELECT sale_date, count(*) AS late_rows FROM flagged WHERE NOT on_time GROUP BY 1)
+SELECT coalesce(r.sale_date, l.sale_date) AS sale_date, coalesce(r.revenue, 0)::DECIMAL(38,2) AS revenue,
+       coalesce(r.sales, 0) AS sales, coalesce(l.late_rows, 0) AS late_rows
+FROM rev r FULL JOIN late l ON r.sale_date = l.sale_date
+"""
+
+ALL.update({
+    "daily_revenue_stream": DAILY_REVENUE_STREAM,
+    "journeys_stream": CUSTOMER_JOURNEYS,
+    "journeys_incremental_merge": CUSTOMER_JOURNEYS,
+    "campaign_engagement_stream": CAMPAIGN_ENGAGEMENT,
+    "purchases_stream_dedup": CLEAN_PURCHASES,
+    "purchases_incremental_merge": CLEAN_PURCHASES,
+    "monthly_sales_incremental_refresh": MONTHLY_SALES,
+})

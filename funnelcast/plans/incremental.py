@@ -114,6 +114,26 @@ JOURNEY_STORE = T.StructType([
 ])
 
 
+def merge_journey_rows(spark: SparkSession, table: str, rows: DataFrame,
+                       bucket_keys: tuple[str, ...] = ("customer_id", "campaign_id")) -> DataFrame:
+    """Upsert the journeys of raw interaction ``rows`` into the stored table at ``table``.
+
+    Returns the checkpointed new state of the touched buckets.
+    """
+    _ensure_checkpoint_dir(spark)
+    fresh = (FN.customer_journeys(C.normalise_flags(rows))
+             .withColumn("bucket", bucket_of(*bucket_keys)))
+    touched = fresh.select("bucket").distinct()
+    current = _stored(spark, table, JOURNEY_STORE).join(touched, "bucket", "left_semi")
+    merged = (current.unionByName(fresh)
+              .groupBy("customer_id", "campaign_id", "bucket")
+              .agg(F.max("opened").alias("opened"), F.max("clicked").alias("clicked"),
+                   F.min("first_interaction").alias("first_interaction"))
+              .select(*[f.name for f in JOURNEY_STORE.fields])).checkpoint(eager=True)
+    _overwrite_partitions(merged, table, "bucket")
+    return merged
+
+
 def merge_journeys(spark: SparkSession, interactions: DataFrame, state_dir: str,
                    days_per_step: int = DAYS_PER_STEP) -> DataFrame:
     """Merge every unmerged daily load of raw interactions into the stored journeys.
@@ -121,23 +141,9 @@ def merge_journeys(spark: SparkSession, interactions: DataFrame, state_dir: str,
     A new (customer, campaign) pair is inserted; an existing one keeps the
     maximum flags and the earliest non-NULL first interaction.
     """
-    _ensure_checkpoint_dir(spark)
     table = f"{state_dir.rstrip('/')}/journeys"
     ledger = Ledger(spark, f"{state_dir.rstrip('/')}/journeys_ledger")
-
-    def step(load: DataFrame) -> None:
-        fresh = (FN.customer_journeys(C.normalise_flags(load))
-                 .withColumn("bucket", bucket_of("customer_id", "campaign_id")))
-        touched = fresh.select("bucket").distinct()
-        current = _stored(spark, table, JOURNEY_STORE).join(touched, "bucket", "left_semi")
-        merged = (current.unionByName(fresh)
-                  .groupBy("customer_id", "campaign_id", "bucket")
-                  .agg(F.max("opened").alias("opened"), F.max("clicked").alias("clicked"),
-                       F.min("first_interaction").alias("first_interaction"))
-                  .select(*[f.name for f in JOURNEY_STORE.fields]))
-        _overwrite_partitions(merged.checkpoint(eager=True), table, "bucket")
-
-    _apply_steps(spark, interactions, ledger, step, days_per_step)
+    _apply_steps(spark, interactions, ledger, lambda load: merge_journey_rows(spark, table, load), days_per_step)
     return _stored(spark, table, JOURNEY_STORE).drop("bucket")
 
 
@@ -147,52 +153,75 @@ SALES_STORE = T.StructType([
     T.StructField("sale_id", T.LongType()), T.StructField("customer_id", T.LongType()),
     T.StructField("campaign_id", T.LongType()), T.StructField("amount", T.DecimalType(18, 2)),
     T.StructField("sale_date", T.DateType()), T.StructField("raw_amount", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField(LANDING_TIME, T.TimestampType()), T.StructField("bucket", T.IntegerType()),
 ])
+SALE_COLUMNS = ["sale_id", "customer_id", "campaign_id", "amount", "sale_date"]
 
 
 def _first_per_sale(rows: DataFrame) -> DataFrame:
-    """One row per sale id: the first in the clean survivor order (raw amount last)."""
+    """One row per sale id: the first in the clean survivor order (raw amount, then landing time)."""
     w = Window.partitionBy("sale_id").orderBy(
-        *[F.col(c).asc_nulls_last() for c in ("sale_date", "customer_id", "campaign_id", "raw_amount")])
+        *[F.col(c).asc_nulls_last()
+          for c in ("sale_date", "customer_id", "campaign_id", "raw_amount", LANDING_TIME)])
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def _valid_sales(load: DataFrame) -> DataFrame:
     return (load.where(C.purchases_valid())
             .select("sale_id", "customer_id", "campaign_id", money("amount").alias("amount"), "sale_date",
-                    F.col("amount").alias("raw_amount"), bucket_of("sale_id").alias("bucket")))
+                    F.col("amount").alias("raw_amount"), LANDING_TIME, bucket_of("sale_id").alias("bucket")))
+
+
+def merge_sale_rows(spark: SparkSession, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the valid raw purchase ``rows`` into the stored clean sales at ``table``.
+
+    An existing sale is replaced only by a row that comes first in the clean
+    survivor order. Returns (before, after): the touched buckets' stored
+    rows before and after the merge, both checkpointed.
+    """
+    _ensure_checkpoint_dir(spark)
+    fresh = _first_per_sale(_valid_sales(rows))
+    touched = fresh.select("bucket").distinct()
+    before = _stored(spark, table, SALES_STORE).join(touched, "bucket", "left_semi").checkpoint(eager=True)
+    after = _first_per_sale(before.unionByName(fresh)).select(
+        *[f.name for f in SALES_STORE.fields]).checkpoint(eager=True)
+    _overwrite_partitions(after, table, "bucket")
+    return before, after
+
+
+def stored_sales(spark: SparkSession, table: str) -> DataFrame:
+    return _stored(spark, table, SALES_STORE).select(*SALE_COLUMNS)
 
 
 def merge_purchases(spark: SparkSession, purchases: DataFrame, state_dir: str,
                     days_per_step: int = DAYS_PER_STEP, on_step: Callable | None = None) -> DataFrame:
     """Merge every unmerged daily load of raw purchases into the stored clean sales.
 
-    An existing sale is replaced only by a row that comes first in the clean
-    survivor order, so the stored table always equals cleaning all rows seen.
+    The stored table always equals cleaning all rows seen so far.
     ``on_step(before, after)`` receives the touched buckets before and after
-    each step (both checkpointed), for dependent reports.
+    each step, for dependent reports.
     """
-    _ensure_checkpoint_dir(spark)
     table = f"{state_dir.rstrip('/')}/sales"
     ledger = Ledger(spark, f"{state_dir.rstrip('/')}/sales_ledger")
 
     def step(load: DataFrame) -> None:
-        fresh = _first_per_sale(_valid_sales(load))
-        touched = fresh.select("bucket").distinct()
-        before = _stored(spark, table, SALES_STORE).join(touched, "bucket", "left_semi").checkpoint(eager=True)
-        after = _first_per_sale(before.unionByName(fresh)).select(
-            *[f.name for f in SALES_STORE.fields]).checkpoint(eager=True)
-        _overwrite_partitions(after, table, "bucket")
+        before, after = merge_sale_rows(spark, table, load)
         if on_step is not None:
             on_step(before, after)
 
     _apply_steps(spark, purchases, ledger, step, days_per_step)
-    return _stored(spark, table, SALES_STORE).drop("bucket", "raw_amount")
+    return stored_sales(spark, table)
 
 
 # --- monthly report ----------------------------------------------------------------
 
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sale days of sales that were added, replaced or moved between two states."""
+    b = before.select(*SALE_COLUMNS)
+    a = after.select(*SALE_COLUMNS)
+    return b.exceptAll(a).unionByName(a.exceptAll(b)).select("sale_date").distinct()
+
+
 MONTHLY_STORE = T.StructType([
     T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("sales", T.LongType()),
     T.StructField("avg_ticket", T.DecimalType(38, 2)), T.StructField("sale_month", T.DateType()),
@@ -212,11 +241,8 @@ def refresh_monthly_sales(spark: SparkSession, purchases: DataFrame, contacts: D
     sales_path = f"{state_dir.rstrip('/')}/sales"
 
     def refresh(before: DataFrame, after: DataFrame) -> None:
-        key = ["sale_id", "customer_id", "campaign_id", "amount", "sale_date"]
-        changed = before.select(*key).exceptAll(after.select(*key)).unionByName(
-            after.select(*key).exceptAll(before.select(*key)))
-        months = changed.select(month_start("sale_date").alias("sale_month")).distinct()
-        stored = spark.read.schema(SALES_STORE).parquet(sales_path).drop("bucket", "raw_amount")
+        months = changed_days(before, after).select(month_start("sale_date").alias("sale_month")).distinct()
+        stored = stored_sales(spark, sales_path)
         enriched = (FN.enriched_purchases(stored, contacts, campaigns)
                     .join(months, "sale_month", "left_semi"))
         fresh = (enriched.groupBy("sale_month")
