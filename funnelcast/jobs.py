@@ -16,13 +16,14 @@ from funnelcast.operators import attribution as AT
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
+from funnelcast.operators import modeling as MD
 from funnelcast.operators import quality as Q
 from funnelcast.operators import revenue as R
 from funnelcast.plans import charts as CH
 from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
 from funnelcast.plans.reports import Base, build_base, performance, reports
-from funnelcast.plans.storage import fresh_folder
+from funnelcast.plans.storage import fresh_folder, shared_root
 from funnelcast.sources.csv_lines import parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
@@ -392,3 +393,15 @@ def purchases_stream_dedup(spark: SparkSession, source_dir: str, state_dir: str
 def daily_revenue_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     return ST.daily_revenue_stream(spark, _stream(spark, source_dir, "purchases"),
                                    state_dir or fresh_folder(spark, "daily_revenue_stream"))
+
+
+# --- models ----------------------------------------------------------------------------
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _base(spark, source_dir)
+    return MD.purchase_propensity(b.journeys, b.contacts, b.campaigns, b.enriched)
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_root(spark)
+    return MD.customer_value_clusters(_base(spark, source_dir).enriched)
