@@ -12,9 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.plans.storage import ensure_checkpoint_dir
+
 RANK_BUCKETS = 64
 """Range buckets per ranked group; each bucket is ranked in its own task."""
 
+SINGLE_TASK_ROWS = 2_000_000
+"""Largest ranked group that may be ranked by one task with a plain window."""
+
 
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
@@ -24,30 +29,42 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
                     rank_col: str = "rank", buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add the dense rank of ``order`` (all descending, NULLs last) within ``partition``.
 
-    Equal values share a rank and ranks have no gaps. The distinct score
-    tuples are split into ``buckets`` ranges of the first order column by
-    approximate quantiles (ties always fall in one bucket), each range is
-    ranked in its own task, and each range's rank is offset by the number of
-    distinct tuples in the higher ranges. Only per-bucket counts, at most
+    Equal values share a rank and ranks have no gaps. The input is
+    checkpointed once (cutting the lineage every later branch would
+    otherwise recompute) and its largest group is measured. A group of at
+    most ``SINGLE_TASK_ROWS`` rows is ranked by a plain window in one task;
+    beyond that, the distinct score tuples are split into
+    ``buckets`` ranges of the first
+    order column by approximate quantiles (ties always fall in one bucket),
+    ranked range by range in parallel, and offset by the number of distinct
+    tuples in the higher ranges. Only per-bucket counts, at most
     ``buckets + 1`` rows per group, are ever combined in one place.
     """
     part = list(partition)
     order = list(order)
-    group = part if part else ["_rank_group"]
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    if largest_group(df, part) <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*part).orderBy(*[_desc(c) for c in order])
+        return df.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
     scores = df.select(*part, *order).distinct()
-    if not part:
-        scores = scores.withColumn("_rank_group", F.lit(0))
     primary = F.col(order[0]).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (scores.groupBy(*group)
-              .agg(F.percentile_approx(primary, fractions, 1000).alias("_bounds")))
-    if not part:
-        bounds = F.broadcast(bounds)  # exactly one row
-    bucketed = (scores.join(bounds, group)
-                .withColumn("_bucket",
-                            F.when(primary.isNull(), F.lit(buckets))
-                            .otherwise(F.size(F.filter("_bounds", lambda b: b > primary))))
-                .drop("_bounds"))
+    quantiles = F.percentile_approx(primary, fractions, 1000)
+    if part:
+        bounds = scores.groupBy(*part).agg(quantiles.alias("_bounds"))
+        scored = scores.join(bounds, part)
+        cut = F.col("_bounds")
+    else:
+        # One global list of at most ``buckets - 1`` boundaries.
+        found = scores.agg(quantiles.alias("_bounds")).first()["_bounds"] or []
+        scored = scores
+        cut = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast("array<double>")
+    bucketed = scored.withColumn(
+        "_bucket", F.when(primary.isNull(), F.lit(buckets)).otherwise(F.size(F.filter(cut, lambda b: b > primary))))
+    if part:
+        bucketed = bucketed.drop("_bounds")
+    group = part or []
     local = bucketed.withColumn(
         "_local_rank",
         F.dense_rank().over(Window.partitionBy(*group, "_bucket").orderBy(*[_desc(c) for c in order])))
@@ -62,6 +79,14 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
     return df.join(r, cond, "inner").drop(*[f"_r_{c}" for c in keys])
 
 
+def largest_group(df: DataFrame, partition: Sequence[str]) -> int:
+    """Row count of the largest group of ``df`` by ``partition`` (all rows when none)."""
+    if not partition:
+        return df.count()
+    row = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return row[0] or 0
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in a total order; planned as a per-partition top-k and a merge."""
     return df.orderBy(*order).limit(k)

@@ -22,8 +22,8 @@ from funnelcast.operators import revenue as R
 from funnelcast.plans import charts as CH
 from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
-from funnelcast.plans.reports import Base, build_base, performance, reports
-from funnelcast.plans.storage import fresh_folder, shared_root
+from funnelcast.plans.reports import Base, build_base, performance
+from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder
 from funnelcast.sources.csv_lines import parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
@@ -89,7 +89,7 @@ def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def campaign_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FN.campaign_ranking(campaign_performance(spark, source_dir)).orderBy("rank", "campaign_id")
+    return FN.campaign_ranking(campaign_performance(spark, source_dir))
 
 
 def opened_never_bought(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def write_parquet_report(spark: SparkSession, source_dir: str, output_dir: str |
 
 def export_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or fresh_folder(spark, "reports")
-    return SU.export_reports(spark, reports(_base(spark, source_dir)), root)
+    return SU.export_from_base(spark, _base(spark, source_dir), root)
 
 
 def clean_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -403,5 +403,5 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    shared_root(spark)
+    ensure_checkpoint_dir(spark)
     return MD.customer_value_clusters(_base(spark, source_dir).enriched)

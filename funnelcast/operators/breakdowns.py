@@ -60,9 +60,9 @@ def campaign_channel_share(performance: DataFrame) -> DataFrame:
     Channel totals are a grouped aggregate joined back (one row per
     channel), not a window, so a dominant channel is not sent to one task.
     """
-    totals = performance.groupBy("channel").agg(total_money("revenue").alias("channel_revenue"))
     ranked = dense_rank_desc(performance.select("campaign_id", "channel", "revenue"), ["revenue"],
                              partition=["channel"], rank_col="rank_in_channel")
+    totals = ranked.groupBy("channel").agg(total_money("revenue").alias("channel_revenue"))
     share = F.when(F.col("channel_revenue") != 0,
                    F.col("revenue").cast("double") / F.col("channel_revenue").cast("double")).otherwise(0.0)
     return (ranked.join(totals, "channel")

@@ -81,10 +81,10 @@ def rfm(enriched: DataFrame) -> DataFrame:
     per_customer = (enriched.groupBy("customer_id")
                     .agg(F.max("sale_date").alias("last_sale"), F.count(F.lit(1)).alias("frequency"),
                          F.sum("amount").cast("double").alias("monetary")))
-    latest = enriched.agg(F.max("sale_date").alias("latest")).withColumn("_k", F.lit(0))
-    return (per_customer.withColumn("_k", F.lit(0)).join(F.broadcast(latest), "_k")  # one-row side
-            .select("customer_id", F.datediff("latest", "last_sale").cast("int").alias("recency_days"),
-                    "frequency", "monetary"))
+    latest = enriched.agg(F.max("sale_date")).first()[0]  # one value
+    return per_customer.select("customer_id",
+                               F.datediff(F.lit(latest), "last_sale").cast("int").alias("recency_days"),
+                               "frequency", "monetary")
 
 
 def _standardised(points: DataFrame, cols: list[str]) -> DataFrame:

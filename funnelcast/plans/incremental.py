@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from funnelcast.functions.expressions import MONEY_TOTAL, mean_money, money, month_start, utc_day
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
-from funnelcast.plans.storage import shared_root
+from funnelcast.plans.storage import ensure_checkpoint_dir
 from funnelcast.sources.schemas import LANDING_TIME
 
 BUCKETS = 64
@@ -100,11 +100,6 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 # --- journeys --------------------------------------------------------------------
 
 JOURNEY_STORE = T.StructType([
@@ -120,7 +115,7 @@ def merge_journey_rows(spark: SparkSession, table: str, rows: DataFrame,
 
     Returns the checkpointed new state of the touched buckets.
     """
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     fresh = (FN.customer_journeys(C.normalise_flags(rows))
              .withColumn("bucket", bucket_of(*bucket_keys)))
     touched = fresh.select("bucket").distinct()
@@ -179,7 +174,7 @@ def merge_sale_rows(spark: SparkSession, table: str, rows: DataFrame) -> tuple[D
     survivor order. Returns (before, after): the touched buckets' stored
     rows before and after the merge, both checkpointed.
     """
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     fresh = _first_per_sale(_valid_sales(rows))
     touched = fresh.select("bucket").distinct()
     before = _stored(spark, table, SALES_STORE).join(touched, "bucket", "left_semi").checkpoint(eager=True)

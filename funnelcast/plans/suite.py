@@ -10,6 +10,7 @@ own folder, so a rerun after a stop leaves the same outputs.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +37,34 @@ def count_rows(df: DataFrame, **labels: str) -> DataFrame:
         *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
 
 
+EXPORT_THREADS = 4
+"""Reports written at the same time; each report's last stages are small, so
+concurrent jobs keep the cluster busy."""
+
+
+def _write_both(df: DataFrame, root: str, name: str, formats: list[str]) -> None:
+    held = df.persist(StorageLevel.MEMORY_AND_DISK) if len(formats) > 1 else df
+    try:
+        for fmt in formats:
+            write_report(held, f"{root}/{fmt}/{name}", fmt)
+    finally:
+        if held is not df:
+            held.unpersist()
+
+
 def export_reports(spark: SparkSession, named: dict[str, DataFrame], root: str,
-                   formats: Iterable[str] = FORMATS) -> DataFrame:
+                   formats: Iterable[str] = FORMATS, threads: int = EXPORT_THREADS) -> DataFrame:
     """Write each report in each format under ``root/<format>/<name>``.
 
-    Returns (report, format, row_count) read back from every folder.
+    A report is computed once and kept across its writes; reports are
+    written concurrently. Returns (report, format, row_count) read back
+    from every folder.
     """
     formats = [check_format(f) for f in formats]
     root = root.rstrip("/")
-    for fmt in formats:
-        for name, df in named.items():
-            write_report(df, f"{root}/{fmt}/{name}", fmt)
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for done in [pool.submit(_write_both, df, root, name, formats) for name, df in named.items()]:
+            done.result()
     return union_all(
         count_rows(read_report(spark, f"{root}/{fmt}/{name}", fmt, df.schema), report=name, format=fmt)
         for name, df in named.items() for fmt in formats)
@@ -86,15 +104,12 @@ def base_from_clean(clean: Sources) -> Base:
     )
 
 
-def run_report_suite(spark: SparkSession, raw: Sources, root: str) -> DataFrame:
-    """The whole job over loaded sources; returns the 14 read-back row counts.
+def export_from_base(spark: SparkSession, base: Base, root: str) -> DataFrame:
+    """Derive and write the seven reports, holding journeys and enriched sales meanwhile.
 
-    The clean tables go to ``root/clean/<source>``, the reports to
-    ``root/<format>/<report>``.
+    The two base tables feed every report, so they are persisted for the
+    duration of the export and released afterwards, also on failure.
     """
-    root = root.rstrip("/")
-    clean = write_clean_tables(spark, raw, f"{root}/clean")
-    base = base_from_clean(clean)
     held = [base.journeys.persist(StorageLevel.MEMORY_AND_DISK),
             base.enriched.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
@@ -104,6 +119,17 @@ def run_report_suite(spark: SparkSession, raw: Sources, root: str) -> DataFrame:
             df.unpersist()
 
 
+def run_report_suite(spark: SparkSession, raw: Sources, root: str) -> DataFrame:
+    """The whole job over loaded sources; returns the 14 read-back row counts.
+
+    The clean tables go to ``root/clean/<source>``, the reports to
+    ``root/<format>/<report>``.
+    """
+    root = root.rstrip("/")
+    clean = write_clean_tables(spark, raw, f"{root}/clean")
+    return export_from_base(spark, base_from_clean(clean), root)
+
+
 def write_report_round_trip(spark: SparkSession, report: DataFrame, path: str, fmt: str) -> DataFrame:
     """Replace ``path`` with the report and return what reads back, with the report's schema."""
     write_report(report, path, fmt)

@@ -195,9 +195,9 @@ def daily_revenue_stream(spark: SparkSession, purchases: DataFrame, state_dir: s
 def closed_days(spark: SparkSession, state_dir: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Sale days whose lateness allowance has passed the highest landing time seen."""
     root = state_dir.rstrip("/")
-    mark = INC._stored(spark, f"{root}/watermark", WATERMARK_STORE).agg(F.max("max_loaded_at").alias("wm"))
+    mark = INC._stored(spark, f"{root}/watermark", WATERMARK_STORE).agg(F.max("max_loaded_at")).first()[0]
     days = INC._stored(spark, f"{root}/daily_revenue", DAILY_STORE).select("sale_date")
+    if mark is None:
+        return days.where(F.lit(False))
     deadline = (F.unix_date(F.col("sale_date")) + (lateness_days + 1)).cast("long") * 86400
-    one_row = F.broadcast(mark.withColumn("_k", F.lit(0)))
-    return (days.withColumn("_k", F.lit(0)).join(one_row, "_k")
-            .where(F.unix_seconds(F.col("wm")) >= deadline).select("sale_date"))
+    return days.where(F.unix_seconds(F.lit(mark).cast("timestamp")) >= deadline)
