@@ -71,8 +71,12 @@ def campaign_has_key() -> Column:
 
 
 def campaign_window_valid() -> Column:
-    """Both dates present and the end not before the start (NULL-safe: NULL fails)."""
-    return F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(False))
+    """Both dates present and the end not before the start.
+
+    Written as a conjunction of plain predicates so the NULL checks reach
+    the Parquet scan.
+    """
+    return F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
 
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def purchase_rejection(amount: str = "amount") -> Column:
 
 
 def purchases_valid() -> Column:
-    return purchase_rejection().isNull()
+    """The purchase validity rules as a conjunction, so they reach the Parquet scan."""
+    return F.col("sale_id").isNotNull() & F.col("sale_date").isNotNull() & valid_amount("amount")
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:
