@@ -28,19 +28,23 @@ def dimension_funnel(journeys: DataFrame, contacts: DataFrame, campaigns: DataFr
     A journey qualifies when its customer is a clean contact and its
     campaign a clean campaign; it converts when that customer has an
     enriched sale in that campaign. Revenue covers all enriched sales of the
-    value's customers. Journey flags are summed per value, so a hot value is
-    reduced map-side.
+    value's customers. Journeys are summed per customer first and per value
+    after the contact join, both with map-side partial aggregation.
     """
     bought = enriched.select("customer_id", "campaign_id").distinct().withColumn("_bought", F.lit(1))
-    qualifying = (journeys
-                  .join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
-                  .join(contacts.select("customer_id", dimension), "customer_id")
-                  .join(bought, ["customer_id", "campaign_id"], "left"))
-    flow = (qualifying.groupBy(dimension)
-            .agg(F.count(F.lit(1)).alias("journeys"),
-                 F.sum("opened").cast("long").alias("opens"),
-                 F.sum("clicked").cast("long").alias("clicks"),
-                 F.count("_bought").alias("converted")))
+    # Reduce journeys to one row per customer before meeting the contact
+    # dimension, so the dimension join sees customers, not journeys.
+    per_customer = (journeys
+                    .join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+                    .join(bought, ["customer_id", "campaign_id"], "left")
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("journeys"),
+                         F.sum("opened").alias("opens"),
+                         F.sum("clicked").alias("clicks"),
+                         F.count("_bought").alias("converted")))
+    flow = (per_customer.join(contacts.select("customer_id", dimension), "customer_id")
+            .groupBy(dimension)
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ("journeys", "opens", "clicks", "converted")]))
     revenue = enriched.groupBy(dimension).agg(total_money("amount").alias("revenue"))
     zero = F.lit(0).cast(MONEY_TOTAL)
     return (flow.join(revenue, dimension, "full")
