@@ -441,3 +441,75 @@ ALL.update({
     "purchases_incremental_merge": CLEAN_PURCHASES,
     "monthly_sales_incremental_refresh": MONTHLY_SALES,
 })
+
+_TOP_SEGMENTS = "(SELECT segment, sum(amount)::DECIMAL(38,2) AS revenue FROM enriched GROUP BY segment)"
+_TOP_CITIES = "(SELECT city, sum(amount)::DECIMAL(38,2) AS revenue FROM enriched GROUP BY city)"
+
+CHART_SERIES = _with(", " + MONTHLY + f"""
+SELECT 'campaign_revenue' AS chart, position, label, value FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, campaign_id) AS INTEGER) AS position,
+         campaign_name AS label, revenue::DOUBLE AS value FROM performance) WHERE position <= 10
+UNION ALL
+SELECT 'segment_revenue', position, label, value FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, segment ASC NULLS LAST) AS INTEGER) AS position,
+         segment AS label, revenue::DOUBLE AS value FROM {_TOP_SEGMENTS}) WHERE position <= 10
+UNION ALL
+SELECT 'city_revenue', position, label, value FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, city ASC NULLS LAST) AS INTEGER) AS position,
+         city AS label, revenue::DOUBLE AS value FROM {_TOP_CITIES}) WHERE position <= 10
+UNION ALL
+SELECT 'campaign_conversion', position, label, value FROM (
+  SELECT CAST(row_number() OVER (ORDER BY conversion_rate DESC, campaign_id) AS INTEGER) AS position,
+         campaign_name AS label, conversion_rate AS value FROM performance) WHERE position <= 10
+UNION ALL
+SELECT 'monthly_revenue', CAST(row_number() OVER (ORDER BY sale_month) AS INTEGER),
+       strftime(sale_month, '%Y-%m-%d'), coalesce(revenue::DOUBLE, 0.0) FROM monthly""")
+
+DASHBOARD_FIGURES = _with(", " + MONTHLY + f"""
+SELECT 'total_revenue' AS panel, 1 AS position, '' AS label, coalesce(sum(revenue), 0)::DOUBLE AS value
+FROM performance
+UNION ALL SELECT 'total_sales', 1, '', coalesce(sum(sales), 0)::DOUBLE FROM performance
+UNION ALL
+SELECT 'segment_revenue', CAST(row_number() OVER (ORDER BY revenue DESC, segment ASC NULLS LAST) AS INTEGER),
+       segment, revenue::DOUBLE FROM {_TOP_SEGMENTS}
+UNION ALL
+SELECT 'monthly_revenue', CAST(row_number() OVER (ORDER BY sale_month) AS INTEGER),
+       strftime(sale_month, '%Y-%m-%d'), coalesce(revenue::DOUBLE, 0.0) FROM monthly
+UNION ALL
+SELECT 'top_campaigns', position, label, value FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, campaign_id) AS INTEGER) AS position,
+         campaign_name AS label, revenue::DOUBLE AS value FROM performance) WHERE position <= 10""")
+
+_REPORT_COUNTS = """
+, report_counts AS (
+  SELECT 'campaign_performance' AS report, count(*) AS row_count FROM performance
+  UNION ALL SELECT 'revenue_by_city', count(DISTINCT city) FROM enriched
+  UNION ALL SELECT 'revenue_by_segment', count(DISTINCT segment) FROM enriched
+  UNION ALL SELECT 'campaign_ranking', count(*) FROM performance
+  UNION ALL SELECT 'top_customers', least(10, count(DISTINCT customer_id)) FROM enriched
+  UNION ALL SELECT 'opened_never_bought', count(*) FROM clean_contacts c
+    WHERE c.customer_id IN (SELECT customer_id FROM journeys WHERE opened = 1)
+      AND c.customer_id NOT IN (SELECT customer_id FROM enriched)
+  UNION ALL SELECT 'monthly_sales', count(DISTINCT sale_month) FROM enriched)
+SELECT report, f.format, row_count FROM report_counts CROSS JOIN (VALUES ('csv'), ('parquet')) f(format)"""
+
+EXPORT_REPORTS = _with(_REPORT_COUNTS)
+REPORT_SUITE = EXPORT_REPORTS
+CLEAN_SOURCES = _with("""
+SELECT 'contacts' AS source, (SELECT count(*) FROM contacts) AS raw_rows, (SELECT count(*) FROM clean_contacts) AS clean_rows
+UNION ALL SELECT 'campaigns', (SELECT count(*) FROM campaigns), (SELECT count(*) FROM clean_campaigns)
+UNION ALL SELECT 'interactions', (SELECT count(*) FROM interactions), (SELECT count(*) FROM clean_interactions)
+UNION ALL SELECT 'purchases', (SELECT count(*) FROM purchases), (SELECT count(*) FROM clean_purchases)""")
+PURCHASES_BY_MONTH_EXPORT = _with("""
+SELECT sale_month, count(*) AS row_count, sum(amount)::DECIMAL(38,2) AS revenue FROM enriched GROUP BY sale_month""")
+
+ALL.update({
+    "chart_series": CHART_SERIES,
+    "dashboard_figures": DASHBOARD_FIGURES,
+    "write_csv_report": CAMPAIGN_PERFORMANCE,
+    "write_parquet_report": CAMPAIGN_PERFORMANCE,
+    "export_reports": EXPORT_REPORTS,
+    "report_suite": REPORT_SUITE,
+    "clean_sources": CLEAN_SOURCES,
+    "purchases_by_month_export": PURCHASES_BY_MONTH_EXPORT,
+})

@@ -27,7 +27,14 @@ def con(folder):
     c.close()
 
 
+WRITES = {"write_csv_report", "write_parquet_report", "export_reports", "report_suite", "clean_sources",
+          "purchases_by_month_export", "journeys_incremental_merge", "purchases_incremental_merge",
+          "monthly_sales_incremental_refresh", "journeys_stream", "campaign_engagement_stream",
+          "purchases_stream_dedup", "daily_revenue_stream"}
+
+
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_job_matches_sql(spark, folder, con, name):
-    df = getattr(jobs, name)(spark, folder)
+def test_job_matches_sql(spark, folder, con, name, tmp_path):
+    job = getattr(jobs, name)
+    df = job(spark, folder, str(tmp_path / "out")) if name in WRITES else job(spark, folder)
     assert_same(df, con, ALL[name], ordered=name in ORDERED)
