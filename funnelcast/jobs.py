@@ -228,7 +228,7 @@ def rejected_rows_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.quarantine_invalid_purchases(_raw(spark, source_dir, "purchases", landing_time=True))
+    return Q.quarantine_invalid_purchases(Q.with_row_identity(_raw(spark, source_dir, "purchases", landing_time=True)))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

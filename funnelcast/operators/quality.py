@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import utc_day
@@ -75,23 +75,44 @@ def rejected_rows_by_rule(sources: Sources) -> DataFrame:
     return out
 
 
+ROW_FILE = "_row_file"
+ROW_INDEX = "_row_index"
+"""Columns that identify a raw row: its file and position in the file."""
+
+
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Add each raw row's file and position, read from the file source's metadata."""
+    return df.select("*", F.col("_metadata.file_path").alias(ROW_FILE),
+                     F.col("_metadata.row_index").alias(ROW_INDEX))
+
+
+def _nulls_last_key(cols: Sequence[str]) -> Column:
+    """A struct that orders rows by ``cols`` ascending with NULLs last."""
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
 def quarantine_invalid_purchases(purchases: DataFrame) -> DataFrame:
     """Every raw sale row that is not its key's surviving clean row, with the reason.
 
-    Expects the raw purchases with ``loaded_at``; it orders otherwise equal
-    copies so the same copy survives on every run.
+    Expects raw purchases with ``loaded_at`` and the row identity columns of
+    ``with_row_identity``. The survivor of each sale id is the minimum of
+    its valid rows by the clean order (then landing time and row identity),
+    found by a partial aggregation; rows are then matched to it with a join
+    that adaptive execution can split, so even a sale id whose copies make
+    up a large share of the table is never gathered into one task.
     """
-    reason = C.purchase_rejection()
-    tagged = purchases.withColumn("reason", reason)
-    order = [*C.PURCHASE_ORDER, LANDING_TIME]
-    w = Window.partitionBy("sale_id").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    valid = (tagged.where(F.col("reason").isNull())
-             .withColumn("_survivor", F.row_number().over(w))
-             .where(F.col("_survivor") > 1)
-             .withColumn("reason", F.lit("duplicate_key"))
-             .drop("_survivor"))
+    tagged = purchases.withColumn("reason", C.purchase_rejection())
+    valid = tagged.where(F.col("reason").isNull())
+    order = [*C.PURCHASE_ORDER, LANDING_TIME, ROW_FILE, ROW_INDEX]
+    survivors = valid.groupBy("sale_id").agg(F.min(_nulls_last_key(order)).alias("_first"))
+    losers = (valid.join(survivors, "sale_id")
+              .where(_nulls_last_key(order) != F.col("_first"))
+              .withColumn("reason", F.lit("duplicate_key")))
     cols = [*[f.name for f in SCHEMAS["purchases"].fields], LANDING_TIME, "reason"]
-    return tagged.where(F.col("reason").isNotNull()).select(*cols).unionByName(valid.select(*cols))
+    return tagged.where(F.col("reason").isNotNull()).select(*cols).unionByName(losers.select(*cols))
 
 
 def duplicate_key_report(sources: Sources) -> DataFrame:

@@ -92,3 +92,18 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     assert "IsNotNull(sale_id)" in pushed and "IsNotNull(sale_date)" in pushed and "GreaterThan(amount" in pushed
     perf = _plan(jobs.campaign_performance(spark, folder))
     assert "ReadSchema: struct<customer_id:bigint,campaign_id:bigint,opened:int,clicked:int>" in perf
+
+
+def test_quarantine_reasons_match_rule_counts_and_leave_the_clean_rows(spark, folder):
+    q = jobs.quarantine_invalid_purchases(spark, folder)
+    by_reason = {r["reason"]: r["n"] for r in q.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rules = {r["rule"]: r["rejected_rows"] for r in jobs.rejected_rows_by_rule(spark, folder).collect()
+             if r["source"] == "purchases"}
+    assert {k: v for k, v in rules.items() if v} == by_reason
+    raw = spark.read.parquet(f"{folder}/purchases.parquet").drop("loaded_at")
+    kept = raw.exceptAll(q.drop("loaded_at", "reason"))
+    clean = jobs.clean_purchases(spark, folder)
+    assert sorted(kept.select("sale_id").collect()) == sorted(clean.select("sale_id").collect())
+    rounded = kept.select("sale_id", "customer_id", "campaign_id", F.col("amount").try_cast("decimal(18,2)"),
+                          "sale_date")
+    assert sorted(rounded.collect()) == sorted(clean.collect())
