@@ -116,8 +116,9 @@ def campaign_ranking(performance: DataFrame) -> DataFrame:
 
 def opened_never_bought(journeys: DataFrame, enriched: DataFrame, contacts: DataFrame) -> DataFrame:
     """Clean contacts who opened some campaign and have no enriched sale at all."""
-    openers = journeys.where(F.col("opened") == 1).select("customer_id")
-    buyers = enriched.select("customer_id")
+    # Distinct ids shrink both sides map-side before they are shuffled.
+    openers = journeys.where(F.col("opened") == 1).select("customer_id").distinct()
+    buyers = enriched.select("customer_id").distinct()
     return (contacts
             .join(openers, "customer_id", "left_semi")
             .join(buyers, "customer_id", "left_anti")

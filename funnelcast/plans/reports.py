@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import revenue as R
+from funnelcast.plans.storage import ensure_checkpoint_dir
 from funnelcast.sources.schemas import Sources
 
 
@@ -52,8 +53,14 @@ REPORTS = ("campaign_performance", "revenue_by_city", "revenue_by_segment", "cam
 
 
 def reports(base: Base, perf: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven exported reports, each in its documented order."""
-    perf = performance(base) if perf is None else perf
+    """The seven exported reports, each in its documented order.
+
+    The scorecard feeds two reports and the ranking, so it is checkpointed
+    once (in the session's shared checkpoint folder) and shared.
+    """
+    if perf is None:
+        ensure_checkpoint_dir(base.campaigns.sparkSession)
+        perf = performance(base).checkpoint(eager=True)
     return {
         "campaign_performance": perf.orderBy(F.col("revenue").desc(), F.col("campaign_id")),
         "revenue_by_city": R.revenue_by_dimension(base.enriched, "city"),

@@ -70,15 +70,14 @@ def export_reports(spark: SparkSession, named: dict[str, DataFrame], root: str,
         for name, df in named.items() for fmt in formats)
 
 
-def write_clean_tables(spark: SparkSession, raw: Sources, root: str) -> Sources:
-    """Clean each source, write it to ``root/<source>`` as Parquet, and read it back."""
+def write_clean_tables(spark: SparkSession, raw: Sources, root: str, threads: int = EXPORT_THREADS) -> Sources:
+    """Clean each source, write it to ``root/<source>`` as Parquet (concurrently), and read it back."""
     clean = C.clean_sources(raw)
-    out = {}
-    for name, df in clean.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.schema(df.schema).parquet(path)
-    return Sources(**out)
+    paths = {name: f"{root.rstrip('/')}/{name}" for name, _ in clean.items()}
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for done in [pool.submit(df.write.mode("overwrite").parquet, paths[name]) for name, df in clean.items()]:
+            done.result()
+    return Sources(**{name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in clean.items()})
 
 
 def clean_source_counts(raw: Sources, clean: Sources) -> DataFrame:
