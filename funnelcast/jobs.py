@@ -216,6 +216,15 @@ def attributed_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     return AT.attributed_purchases(b.enriched, C.normalise_flags(_raw(spark, source_dir, "interactions")))
 
 
+def first_touch_channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _base(spark, source_dir)
+    return AT.first_touch_channel_revenue(b.journeys, b.campaigns, b.enriched)
+
+
+def campaign_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FN.campaign_repeat_buyers(_base(spark, source_dir).enriched)
+
+
 def days_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _base(spark, source_dir)
     return AT.days_to_purchase(b.enriched, b.journeys)

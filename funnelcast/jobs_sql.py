@@ -513,3 +513,28 @@ ALL.update({
     "clean_sources": CLEAN_SOURCES,
     "purchases_by_month_export": PURCHASES_BY_MONTH_EXPORT,
 })
+
+FIRST_TOUCH_CHANNEL_REVENUE = _with("""
+, touches AS (
+  SELECT j.customer_id, j.first_interaction, j.campaign_id, c.channel
+  FROM journeys j JOIN clean_campaigns c USING (campaign_id) WHERE j.first_interaction IS NOT NULL),
+first_touch AS (
+  SELECT customer_id, channel FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY first_interaction, campaign_id) AS rn
+    FROM touches) WHERE rn = 1),
+buyers AS (SELECT customer_id, sum(amount) AS revenue, count(*) AS sales FROM enriched GROUP BY customer_id)
+SELECT f.channel, count(*) AS customers, sum(b.revenue)::DECIMAL(38,2) AS revenue, sum(b.sales)::BIGINT AS sales
+FROM buyers b LEFT JOIN first_touch f USING (customer_id) GROUP BY f.channel""")
+
+CAMPAIGN_REPEAT_BUYERS = _with(f"""
+, per_buyer AS (SELECT campaign_id, customer_id, sum(amount) AS revenue, count(*) AS sales
+                FROM enriched GROUP BY 1, 2)
+SELECT campaign_id, count(*) AS buyers, count(*) FILTER (WHERE sales >= 2) AS repeat_buyers,
+       coalesce(sum(revenue) FILTER (WHERE sales >= 2), 0)::DECIMAL(38,2) AS repeat_revenue,
+       {_rate('count(*) FILTER (WHERE sales >= 2)', 'count(*)')} AS repeat_share
+FROM per_buyer GROUP BY campaign_id""")
+
+ALL.update({
+    "first_touch_channel_revenue": FIRST_TOUCH_CHANNEL_REVENUE,
+    "campaign_repeat_buyers": CAMPAIGN_REPEAT_BUYERS,
+})

@@ -49,3 +49,26 @@ def days_to_purchase(enriched: DataFrame, journeys: DataFrame) -> DataFrame:
                  F.min("days").cast("int").alias("min_days"),
                  F.max("days").cast("int").alias("max_days"),
                  (F.sum(F.col("days").cast("long")).cast("double") / F.count(F.lit(1))).alias("avg_days")))
+
+
+def first_touch_channel_revenue(journeys: DataFrame, campaigns: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Revenue of buying customers credited to the channel that first reached them.
+
+    A customer's first touch is their dated journey in a clean campaign with
+    the earliest first interaction (ties to the lower campaign id). All of
+    the customer's enriched sales, in any campaign, go to that channel;
+    buyers never reached by a clean campaign form the row with a NULL
+    channel. The first touch is a per-customer minimum, aggregated
+    partially, so no customer's journeys are gathered in one place.
+    """
+    touches = (journeys.where(F.col("first_interaction").isNotNull())
+               .join(campaigns.select("campaign_id", "channel"), "campaign_id"))
+    first = (touches.groupBy("customer_id")
+             .agg(F.min(F.struct("first_interaction", "campaign_id", "channel")).alias("_t"))
+             .select("customer_id", F.col("_t.channel").alias("channel")))
+    buyers = (enriched.groupBy("customer_id")
+              .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales")))
+    return (buyers.join(first, "customer_id", "left")
+            .groupBy("channel")
+            .agg(F.count(F.lit(1)).alias("customers"), total_money("revenue").alias("revenue"),
+                 F.sum("sales").cast("long").alias("sales")))

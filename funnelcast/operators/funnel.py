@@ -123,3 +123,19 @@ def opened_never_bought(journeys: DataFrame, enriched: DataFrame, contacts: Data
             .join(openers, "customer_id", "left_semi")
             .join(buyers, "customer_id", "left_anti")
             .select("customer_id", "name", "age", "city", "segment"))
+
+
+def campaign_repeat_buyers(enriched: DataFrame) -> DataFrame:
+    """Per campaign: buyers, buyers with two or more sales in it, and their revenue and share.
+
+    repeat_share is the percentage of buyers who bought again, rounded half
+    up to 2 decimals from the exact fraction.
+    """
+    per_buyer = customer_campaign_sales(enriched)
+    repeat = F.col("sales") >= 2
+    return (per_buyer.groupBy("campaign_id")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(repeat, 1)).alias("repeat_buyers"),
+                 F.coalesce(total_money(F.when(repeat, F.col("revenue"))), F.lit(0).cast(MONEY_TOTAL))
+                 .alias("repeat_revenue"))
+            .withColumn("repeat_share", percent("repeat_buyers", "buyers")))
