@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from funnelcast.functions.expressions import MONEY_TOTAL, mean_money, money, month_start, utc_day
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
-from funnelcast.plans.storage import ensure_checkpoint_dir
+from funnelcast.plans.storage import ensure_checkpoint_dir, refreshed
 from funnelcast.sources.schemas import LANDING_TIME
 
 BUCKETS = 64
@@ -51,7 +51,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         if _exists(self.spark, self.path):
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(refreshed(self.spark, self.path))
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def last_step(self) -> int:
@@ -96,7 +96,7 @@ def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(refreshed(spark, path))
     return spark.createDataFrame([], schema)
 
 

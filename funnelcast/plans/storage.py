@@ -38,3 +38,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def refreshed(spark: SparkSession, path: str) -> str:
+    """Forget cached listings and data of ``path`` before reading what was just written there.
+
+    A session caches file listings by path; after an overwrite in the same
+    session, a new reader could otherwise see the replaced files.
+    """
+    spark.catalog.refreshByPath(path)
+    return path

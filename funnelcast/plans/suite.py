@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.plans.reports import REPORTS, Base, reports
+from funnelcast.plans.storage import refreshed
 from funnelcast.sources.schemas import Sources
 from funnelcast.sources.sinks import FORMATS, check_format, read_report, write_by_month, write_report
 
@@ -77,7 +78,8 @@ def write_clean_tables(spark: SparkSession, raw: Sources, root: str, threads: in
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         for done in [pool.submit(df.write.mode("overwrite").parquet, paths[name]) for name, df in clean.items()]:
             done.result()
-    return Sources(**{name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in clean.items()})
+    return Sources(**{name: spark.read.schema(df.schema).parquet(refreshed(spark, paths[name]))
+                      for name, df in clean.items()})
 
 
 def clean_source_counts(raw: Sources, clean: Sources) -> DataFrame:
@@ -138,7 +140,7 @@ def write_report_round_trip(spark: SparkSession, report: DataFrame, path: str, f
 def export_by_month(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
     """Write enriched sales partitioned by month; per month, rows and revenue read back."""
     write_by_month(enriched, path)
-    back = spark.read.schema(enriched.schema).parquet(path)
+    back = spark.read.schema(enriched.schema).parquet(refreshed(spark, path))
     return (back.groupBy("sale_month")
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("revenue")))
 

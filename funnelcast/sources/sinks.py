@@ -44,6 +44,7 @@ def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = False)
 def read_report(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a report folder back with the report's own schema."""
     check_format(fmt)
+    spark.catalog.refreshByPath(path)
     if fmt == "csv":
         return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
                 .option("quote", '"').option("escape", '"').option("multiLine", True)
