@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.plans.storage import ensure_checkpoint_dir
+
 HOLDOUT_MODULUS = 5
 """Journeys of customers whose id is divisible by this are held out from training."""
 
@@ -55,9 +57,13 @@ def purchase_propensity(journeys: DataFrame, contacts: DataFrame, campaigns: Dat
     and campaign; the model sees only the other customers' journeys.
     """
     bought = enriched.select("customer_id", "campaign_id").distinct().withColumn("label", F.lit(1))
+    # Fitting makes several passes (indexing, then L-BFGS iterations); the
+    # labelled features are checkpointed once so no pass recomputes the joins.
+    ensure_checkpoint_dir(journeys.sparkSession)
     data = (journey_features(journeys, contacts, campaigns)
             .join(bought, ["customer_id", "campaign_id"], "left")
-            .withColumn("label", F.coalesce("label", F.lit(0)).cast("int")))
+            .withColumn("label", F.coalesce("label", F.lit(0)).cast("int"))
+            .checkpoint(eager=True))
     held_out = F.col("customer_id") % HOLDOUT_MODULUS == 0
     numeric = ["opened", "clicked", "known_contact", "clean_campaign", "age", "age_missing", "undated",
                "days_in", "days_left"]
