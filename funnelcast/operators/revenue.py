@@ -41,10 +41,10 @@ def portfolio_totals(performance: DataFrame) -> DataFrame:
 
 def customer_spend(enriched: DataFrame) -> DataFrame:
     """Per buying customer: spend and number of purchases, with clean labels."""
-    return (enriched.groupBy("customer_id")
-            .agg(total_money("amount").alias("spend"), F.count(F.lit(1)).alias("purchases"),
-                 F.first("name").alias("name"), F.first("city").alias("city"),
-                 F.first("segment").alias("segment")))
+    # The labels depend on the customer id alone; grouping by them keeps the
+    # aggregation hash-based (a first() over strings would force sorting).
+    return (enriched.groupBy("customer_id", "name", "city", "segment")
+            .agg(total_money("amount").alias("spend"), F.count(F.lit(1)).alias("purchases")))
 
 
 def top_customers(enriched: DataFrame, k: int = 10) -> DataFrame:
@@ -66,14 +66,12 @@ def customer_purchase_summary(enriched: DataFrame) -> DataFrame:
     Campaign counts come from a first aggregation by (customer, campaign),
     so no distinct aggregate is needed.
     """
-    per_campaign = (enriched.groupBy("customer_id", "campaign_id")
+    labels = ["customer_id", "name", "city", "segment"]
+    per_campaign = (enriched.groupBy(*labels, "campaign_id")
                     .agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("purchases"),
-                         F.min("sale_date").alias("first_purchase"), F.max("sale_date").alias("last_purchase"),
-                         F.first("name").alias("name"), F.first("city").alias("city"),
-                         F.first("segment").alias("segment")))
-    return (per_campaign.groupBy("customer_id")
-            .agg(F.first("name").alias("name"), F.first("city").alias("city"), F.first("segment").alias("segment"),
-                 total_money("spend").alias("spend"), F.sum("purchases").cast("long").alias("purchases"),
+                         F.min("sale_date").alias("first_purchase"), F.max("sale_date").alias("last_purchase")))
+    return (per_campaign.groupBy(*labels)
+            .agg(total_money("spend").alias("spend"), F.sum("purchases").cast("long").alias("purchases"),
                  F.count(F.lit(1)).alias("campaigns"),
                  F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
             .withColumn("avg_ticket", mean_money("spend", "purchases")))
