@@ -51,48 +51,59 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contacts with a key, one per customer, default labels filled and impossible ages blanked."""
     return C.clean_contacts(_raw(spark, source_dir, "contacts"))
 
 
 def clean_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns with a key and a valid window, one per id, with default labels and a normalised channel."""
     return C.clean_campaigns(_raw(spark, source_dir, "campaigns"))
 
 
 def clean_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed interactions with 0/1 flags, one row per customer, campaign and day."""
     return C.clean_interactions(_raw(spark, source_dir, "interactions"))
 
 
 def clean_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid sales (key, date, positive representable amount), one per sale id, amount in cents."""
     return C.clean_purchases(_raw(spark, source_dir, "purchases"))
 
 
 # --- base tables and the scorecard ---------------------------------------------
 
 def customer_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's journey per campaign: ever opened, ever clicked, first interaction day."""
     return FN.customer_journeys(C.normalise_flags(_raw(spark, source_dir, "interactions")))
 
 
 def enriched_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales whose customer and campaign survive cleaning, with their labels and sale month."""
     return _base(spark, source_dir).enriched
 
 
 def campaign_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers reached, opening and clicking per campaign present in the journeys."""
     return FN.campaign_engagement(customer_journeys(spark, source_dir))
 
 
 def campaign_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sales, distinct buyers and average ticket per campaign over enriched sales."""
     return FN.campaign_sales(_base(spark, source_dir).enriched)
 
 
 def campaign_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scorecard: one row per clean campaign with reach, sales and reach-based rates."""
     return performance(_base(spark, source_dir))
 
 
 def campaign_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scorecard with the dense rank by revenue, then conversion rate."""
     return FN.campaign_ranking(campaign_performance(spark, source_dir))
 
 
 def opened_never_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean contacts who opened a campaign but have no enriched sale, by customer id."""
     b = _base(spark, source_dir)
     return FN.opened_never_bought(b.journeys, b.enriched, b.contacts).orderBy("customer_id")
 
@@ -100,75 +111,93 @@ def opened_never_bought(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- revenue -------------------------------------------------------------------
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sales per customer city, highest revenue first."""
     return R.revenue_by_dimension(_base(spark, source_dir).enriched, "city")
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sales per customer segment, highest revenue first."""
     return R.revenue_by_dimension(_base(spark, source_dir).enriched, "segment")
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sales per normalised campaign channel, highest revenue first."""
     return R.revenue_by_dimension(_base(spark, source_dir).enriched, "channel")
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sales and average ticket per month with a sale, oldest first."""
     return R.monthly_sales(_base(spark, source_dir).enriched)
 
 
 def portfolio_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: total revenue and total sales over all clean campaigns."""
     return R.portfolio_totals(campaign_performance(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest spend, ties to the lower id."""
     return R.top_customers(_base(spark, source_dir).enriched)
 
 
 def top_customers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three highest-spending customers of each city."""
     return R.top_customers_per_city(_base(spark, source_dir).enriched)
 
 
 def top_campaigns_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten clean campaigns with the highest revenue, ties to the lower id."""
     return CH.top_campaigns_by_revenue(campaign_performance(spark, source_dir))
 
 
 def top_campaigns_by_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten clean campaigns with the highest conversion rate, ties to the lower id."""
     return CH.top_campaigns_by_conversion(campaign_performance(spark, source_dir))
 
 
 def top_cities_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten cities with the highest revenue."""
     return R.top_dimension_values(revenue_by_city(spark, source_dir), "city")
 
 
 def top_segments_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten segments with the highest revenue."""
     return R.top_dimension_values(revenue_by_segment(spark, source_dir), "segment")
 
 
 def customer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A purchase profile per buying customer: spend, purchases, campaigns, first and last purchase, ticket."""
     return R.customer_purchase_summary(_base(spark, source_dir).enriched)
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with the previous month, growth percentage and running total."""
     return R.monthly_revenue_growth(monthly_sales(spark, source_dir))
 
 
 def city_segment_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sales by city and segment, with city subtotals and a grand total."""
     return R.city_segment_revenue_rollup(_base(spark, source_dir).enriched)
 
 
 def channel_segment_month_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sales for every combination and subtotal of channel, segment and month."""
     return R.channel_segment_month_cube(_base(spark, source_dir).enriched)
 
 
 def channel_month_revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue split into Email, Sms, Push and other channels."""
     return R.channel_month_revenue_pivot(_base(spark, source_dir).enriched)
 
 
 def revenue_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sales and distinct buyers per ten-year band of the buyer's clean age."""
     b = _base(spark, source_dir)
     return R.revenue_by_age_band(b.enriched, b.contacts)
 
 
 def campaign_start_month_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean campaigns grouped by start month with summed reach, buyers, revenue and conversion."""
     b = _base(spark, source_dir)
     return R.campaign_start_month_cohorts(performance(b), b.campaigns)
 
@@ -176,56 +205,68 @@ def campaign_start_month_cohorts(spark: SparkSession, source_dir: str) -> DataFr
 # --- breakdowns ----------------------------------------------------------------
 
 def channel_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign metrics summed per normalised channel, with reach-based rates."""
     return BD.channel_funnel(campaign_performance(spark, source_dir))
 
 
 def segment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys, opens, clicks, conversions and revenue per customer segment, over clean campaigns."""
     b = _base(spark, source_dir)
     return BD.dimension_funnel(b.journeys, b.contacts, b.campaigns, b.enriched, "segment")
 
 
 def city_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys, opens, clicks, conversions and revenue per customer city, over clean campaigns."""
     b = _base(spark, source_dir)
     return BD.dimension_funnel(b.journeys, b.contacts, b.campaigns, b.enriched, "city")
 
 
 def campaign_channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's share of its channel's revenue and its dense rank within the channel."""
     return BD.campaign_channel_share(campaign_performance(spark, source_dir))
 
 
 def top_campaigns_per_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three highest-revenue clean campaigns of each channel."""
     return BD.top_campaigns_per_channel(campaign_performance(spark, source_dir))
 
 
 def channel_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers reached by campaigns of both channels, per channel pair."""
     return BD.channel_overlap(customer_journeys(spark, source_dir), clean_campaigns(spark, source_dir))
 
 
 def monthly_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys started, opened and clicked per month of first interaction, with rates."""
     return BD.monthly_engagement(customer_journeys(spark, source_dir), clean_campaigns(spark, source_dir))
 
 
 def campaign_daily_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers first reached per campaign and day, with cumulative reach."""
     return BD.campaign_daily_reach(customer_journeys(spark, source_dir))
 
 
 # --- attribution ---------------------------------------------------------------
 
 def attributed_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign, sales that followed an interaction or a click, and the revenue split."""
     b = _base(spark, source_dir)
     return AT.attributed_purchases(b.enriched, C.normalise_flags(_raw(spark, source_dir, "interactions")))
 
 
 def first_touch_channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers' revenue credited to the channel of the clean campaign that reached them first."""
     b = _base(spark, source_dir)
     return AT.first_touch_channel_revenue(b.journeys, b.campaigns, b.enriched)
 
 
 def campaign_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers, repeat buyers, their revenue and the repeat share per campaign."""
     return FN.campaign_repeat_buyers(_base(spark, source_dir).enriched)
 
 
 def days_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from first interaction to each sale, summarised per campaign."""
     b = _base(spark, source_dir)
     return AT.days_to_purchase(b.enriched, b.journeys)
 
@@ -233,32 +274,39 @@ def days_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- quality -------------------------------------------------------------------
 
 def rejected_rows_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows removed by cleaning, per source and first failed rule."""
     return Q.rejected_rows_by_rule(S.load_sources(spark, source_dir))
 
 
 def quarantine_invalid_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw sale row cleaning removes, unchanged, with the reason."""
     return Q.quarantine_invalid_purchases(Q.with_row_identity(_raw(spark, source_dir, "purchases", landing_time=True)))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: repeated keys, extra rows and keys whose copies disagree."""
     return Q.duplicate_key_report(S.load_sources(spark, source_dir))
 
 
 def orphan_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales no report counts because their customer or campaign is missing or removed."""
     b = _base(spark, source_dir)
     return Q.orphan_purchases(b.purchases, b.contacts, b.campaigns)
 
 
 def out_of_window_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clean campaign, interactions and sales dated outside its window."""
     b = _base(spark, source_dir)
     return Q.out_of_window_activity(b.campaigns, b.interactions, b.purchases)
 
 
 def conversion_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns with buyers but no reach, or more buyers than customers reached."""
     return Q.conversion_anomalies(campaign_performance(spark, source_dir))
 
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw interaction and sale rows per number of days between the event and its landing."""
     return Q.late_arrivals_report(_raw(spark, source_dir, "interactions", landing_time=True),
                                   _raw(spark, source_dir, "purchases", landing_time=True))
 
@@ -266,16 +314,19 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- chart and dashboard data --------------------------------------------------
 
 def monthly_revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly revenue line as (position, label, value) for plotting."""
     return CH.monthly_revenue_series(monthly_sales(spark, source_dir))
 
 
 def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The points of the five report charts as (chart, position, label, value)."""
     b = _base(spark, source_dir)
     return CH.chart_series(performance(b), R.revenue_by_dimension(b.enriched, "segment"),
                            R.revenue_by_dimension(b.enriched, "city"), R.monthly_sales(b.enriched))
 
 
 def dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dashboard figure as (panel, position, label, value)."""
     b = _base(spark, source_dir)
     return CH.dashboard_figures(performance(b), R.revenue_by_dimension(b.enriched, "segment"),
                                 R.monthly_sales(b.enriched))
@@ -288,18 +339,22 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_contact_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed contact CSV lines read with the contact schema, one row per data line."""
     return parse_feed(_lines(spark, source_dir), "contacts")
 
 
 def parse_campaign_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed campaign CSV lines read with the campaign schema, one row per data line."""
     return parse_feed(_lines(spark, source_dir), "campaigns")
 
 
 def parse_interaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed interaction CSV lines read with the interaction schema, one row per data line."""
     return parse_feed(_lines(spark, source_dir), "interactions")
 
 
 def parse_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed purchase CSV lines read with the sales schema, one row per data line."""
     return parse_feed(_lines(spark, source_dir), "purchases")
 
 
@@ -308,37 +363,44 @@ def parse_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # fresh folder under the session's shared checkpoint folder.
 
 def write_csv_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the scorecard as a CSV folder and return what reads back."""
     path = output_dir or fresh_folder(spark, "campaign_performance_csv")
     return SU.write_report_round_trip(spark, campaign_performance(spark, source_dir), path, "csv")
 
 
 def write_parquet_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the scorecard as a Parquet folder and return what reads back."""
     path = output_dir or fresh_folder(spark, "campaign_performance_parquet")
     return SU.write_report_round_trip(spark, campaign_performance(spark, source_dir), path, "parquet")
 
 
 def export_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the seven reports as CSV and Parquet; row counts read back per report and format."""
     root = output_dir or fresh_folder(spark, "reports")
     return SU.export_from_base(spark, _base(spark, source_dir), root)
 
 
 def clean_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four clean tables; raw and clean row counts per source."""
     raw = S.load_sources(spark, source_dir)
     root = output_dir or fresh_folder(spark, "clean")
     return SU.clean_source_counts(raw, SU.write_clean_tables(spark, raw, root))
 
 
 def report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole job from the source tables: clean tables, seven reports in two formats, read-back counts."""
     raw = S.load_sources(spark, source_dir)
     return SU.run_report_suite(spark, raw, output_dir or fresh_folder(spark, "report_suite"))
 
 
 def csv_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole job from landed CSV lines: parse, clean, derive and export the seven reports."""
     raw = parse_sources(_lines(spark, source_dir))
     return SU.run_report_suite(spark, raw, output_dir or fresh_folder(spark, "csv_report_suite"))
 
 
 def purchases_by_month_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write enriched sales partitioned by month; per month, rows and revenue read back."""
     path = output_dir or fresh_folder(spark, "enriched_by_month")
     return SU.export_by_month(spark, _base(spark, source_dir).enriched, path)
 
@@ -346,31 +408,37 @@ def purchases_by_month_export(spark: SparkSession, source_dir: str, output_dir:
 # --- approximate -----------------------------------------------------------------
 
 def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers reached per campaign (within 10%)."""
     return AP.approx_campaign_reach(C.normalise_flags(_raw(spark, source_dir, "interactions")))
 
 
 def approx_monthly_unique_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sales and estimated distinct buyers per sale month (within 10%)."""
     return AP.approx_monthly_unique_buyers(_base(spark, source_dir).enriched)
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale amount per channel."""
     return AP.approx_purchase_amount_quantiles(_base(spark, source_dir).enriched)
 
 
 # --- incremental -------------------------------------------------------------------
 
 def journeys_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stored journeys kept current by merging daily interaction loads; returns the stored table."""
     return INC.merge_journeys(spark, _raw(spark, source_dir, "interactions", landing_time=True),
                               state_dir or fresh_folder(spark, "journeys_state"))
 
 
 def purchases_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stored clean sales kept current by merging daily purchase loads; returns the stored table."""
     return INC.merge_purchases(spark, _raw(spark, source_dir, "purchases", landing_time=True),
                                state_dir or fresh_folder(spark, "sales_state"))
 
 
 def monthly_sales_incremental_refresh(spark: SparkSession, source_dir: str,
                                       state_dir: str | None = None) -> DataFrame:
+    """Month-partitioned monthly sales refreshed per daily load; returns the stored report."""
     return INC.refresh_monthly_sales(spark, _raw(spark, source_dir, "purchases", landing_time=True),
                                      clean_contacts(spark, source_dir), clean_campaigns(spark, source_dir),
                                      state_dir or fresh_folder(spark, "monthly_state"))
@@ -385,21 +453,25 @@ def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def journeys_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Journeys maintained from interactions read as a stream; returns the stored table."""
     return ST.journeys_stream(spark, _stream(spark, source_dir, "interactions"),
                               state_dir or fresh_folder(spark, "journeys_stream"))
 
 
 def campaign_engagement_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Reach, opens and clicks per campaign maintained from a stream of interactions."""
     return ST.campaign_engagement_stream(spark, _stream(spark, source_dir, "interactions"),
                                          state_dir or fresh_folder(spark, "engagement_stream"))
 
 
 def purchases_stream_dedup(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Sales validated and de-duplicated from a stream of purchases; returns the stored table."""
     return ST.purchases_stream_dedup(spark, _stream(spark, source_dir, "purchases"),
                                      state_dir or fresh_folder(spark, "purchases_stream"))
 
 
 def daily_revenue_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Revenue per sale day from a stream of purchases, with late rows counted per day."""
     return ST.daily_revenue_stream(spark, _stream(spark, source_dir, "purchases"),
                                    state_dir or fresh_folder(spark, "daily_revenue_stream"))
 
@@ -407,10 +479,12 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, state_dir: str |
 # --- models ----------------------------------------------------------------------------
 
 def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out journeys scored by a model of which journeys end in a purchase."""
     b = _base(spark, source_dir)
     return MD.purchase_propensity(b.journeys, b.contacts, b.campaigns, b.enriched)
 
 
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers in four value clusters by recency, frequency and spend."""
     ensure_checkpoint_dir(spark)
     return MD.customer_value_clusters(_base(spark, source_dir).enriched)
