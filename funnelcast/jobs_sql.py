@@ -538,3 +538,22 @@ ALL.update({
     "first_touch_channel_revenue": FIRST_TOUCH_CHANNEL_REVENUE,
     "campaign_repeat_buyers": CAMPAIGN_REPEAT_BUYERS,
 })
+
+QUARANTINE_INVALID_PURCHASES = r"""
+WITH tagged AS (
+  SELECT *, CASE WHEN sale_id IS NULL THEN 'null_key'
+                 WHEN sale_date IS NULL THEN 'null_date'
+                 WHEN amount IS NULL OR isnan(amount) OR amount <= 0
+                      OR TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) IS NULL THEN 'invalid_amount'
+            END AS reason
+  FROM purchases),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY sale_date ASC NULLS LAST, customer_id ASC NULLS LAST,
+                               campaign_id ASC NULLS LAST, amount ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+  FROM tagged WHERE reason IS NULL)
+SELECT sale_id, customer_id, campaign_id, amount, sale_date, loaded_at, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT sale_id, customer_id, campaign_id, amount, sale_date, loaded_at, 'duplicate_key' FROM ranked WHERE rn > 1
+"""
+
+ALL["quarantine_invalid_purchases"] = QUARANTINE_INVALID_PURCHASES
