@@ -24,7 +24,7 @@ from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
 from funnelcast.plans.reports import Base, build_base, performance
 from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder
-from funnelcast.sources.csv_lines import parse_feed, parse_sources
+from funnelcast.sources.csv_lines import load_csv_sources, parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
 
@@ -488,3 +488,11 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers in four value clusters by recency, frequency and spend."""
     ensure_checkpoint_dir(spark)
     return MD.customer_value_clusters(_base(spark, source_dir).enriched)
+
+
+# --- CSV files -------------------------------------------------------------------------
+
+def report_suite_from_csv_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole job over ``<source>.csv`` files (header, comma, UTF-8) instead of Parquet tables."""
+    raw = load_csv_sources(spark, csv_dir)
+    return SU.run_report_suite(spark, raw, output_dir or fresh_folder(spark, "csv_files_report_suite"))

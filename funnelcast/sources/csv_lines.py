@@ -8,11 +8,13 @@ field becomes NULL without dropping the line and no schema is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelcast.sources.schemas import SCHEMAS, Sources
+from funnelcast.sources.schemas import SCHEMAS, SourceError, Sources
 
 FEEDS = ("contacts", "campaigns", "interactions", "purchases")
 
@@ -75,3 +77,30 @@ def parse_sources(lines: DataFrame, check: bool = True) -> Sources:
     if check:
         require_feeds(lines)
     return Sources(**{f: parse_feed(lines, f).drop("file_name", "line_no") for f in FEEDS})
+
+
+def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read CSV files of one source with its fixed schema, permissively.
+
+    The files are comma-separated UTF-8 with a header line whose names are
+    ignored: fields bind by position, missing trailing fields are NULL and
+    extra fields are dropped. Each field is converted with the same rules
+    as landed lines, so a bad field is NULL and the line is kept.
+    """
+    schema = SCHEMAS[feed]
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (spark.read.schema(text).option("header", True).option("encoding", "UTF-8")
+           .option("enforceSchema", True).options(**CSV_OPTIONS).csv(path))
+    return raw.select(*[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def load_csv_sources(spark: SparkSession, folder: str) -> Sources:
+    """The four sources from ``folder/<source>.csv`` (a file or a folder of files)."""
+    root = folder.rstrip("/")
+    out = {}
+    for feed in FEEDS:
+        path = f"{root}/{feed}.csv"
+        if "://" not in path and not os.path.exists(path):
+            raise SourceError(f"{feed}: source not found at {path}")
+        out[feed] = read_csv(spark, path, feed)
+    return Sources(**out)

@@ -101,3 +101,28 @@ def test_missing_feed_fails(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, feed string, line string")
     with pytest.raises(EmptyFeed):
         parse_sources(lines)
+
+
+def test_csv_files_bind_by_position(spark, tmp_path):
+    from funnelcast.sources.csv_lines import load_csv_sources
+    from funnelcast.sources.schemas import SourceError
+    # Made-up files whose headers use other names than the schema.
+    files = {
+        "contacts": 'id,nome,idade,cidade,segmento\n1,"Silva, Ana",30,Recife,Retail\n2,Bia,1.0\n x,y,40,z,w,extra\n',
+        "campaigns": "a,b,c,d,e\n10,Promo, sms ,2024-01-01,2024-13-45\n",
+        "interactions": "a,b,c,d,e\n1,10,1,yes,2024-02-30\n",
+        "purchases": 'a,b,c,d,e\n5,1,10,"1,50",2024-01-01\n6,1,10,1e3,2024-01-02\n7,1,10,NaN,\n',
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    src = load_csv_sources(spark, str(tmp_path))
+    contacts = sorted(tuple(r) for r in src.contacts.collect() if r["customer_id"] is not None)
+    assert contacts == [(1, "Silva, Ana", 30, "Recife", "Retail"), (2, "Bia", None, None, None)]
+    assert src.contacts.count() == 3
+    assert tuple(src.campaigns.first()) == (10, "Promo", " sms ", dt.date(2024, 1, 1), None)
+    assert tuple(src.interactions.first()) == (1, 10, 1, None, None)
+    amounts = {r["sale_id"]: r["amount"] for r in src.purchases.collect()}
+    assert amounts[5] is None and amounts[6] == 1000.0 and math.isnan(amounts[7])
+    (tmp_path / "purchases.csv").unlink()
+    with pytest.raises(SourceError):
+        load_csv_sources(spark, str(tmp_path))

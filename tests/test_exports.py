@@ -115,3 +115,18 @@ def test_csv_suite_matches_suite_over_parsed_feeds(spark, small, scratch):
     assert len(counts) == 14
     assert counts[("campaign_performance", "csv")] == jobs.parse_campaign_lines(spark, small) \
         .where("campaign_id is not null and end_date >= start_date").select("campaign_id").distinct().count()
+
+
+def test_suite_from_csv_files(spark, small, scratch):
+    from funnelcast.plans.suite import run_report_suite, write_report_round_trip
+    from funnelcast.sources.schemas import Sources, load_sources
+    # CSV reads an empty field as NULL, so compare with sources whose empty strings are NULL.
+    raw = load_sources(spark, small)
+    blanked = {}
+    for name, df in raw.items():
+        cols = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+        blanked[name] = df.select(*cols)
+        write_report_round_trip(spark, blanked[name], f"{scratch}/in/{name}.csv", "csv")
+    from_csv = _rows(jobs.report_suite_from_csv_files(spark, f"{scratch}/in", f"{scratch}/out"))
+    expected = _rows(run_report_suite(spark, Sources(**blanked), f"{scratch}/out2"))
+    assert from_csv == expected
