@@ -66,7 +66,8 @@ def require_feeds(lines: DataFrame) -> None:
 
     Runs one small aggregate (a row per feed) on the cluster.
     """
-    present = {r["feed"] for r in lines.groupBy("feed").agg(F.count(F.lit(1))).collect()}
+    known = lines.where(F.col("feed").isin(*FEEDS))
+    present = {r["feed"] for r in known.groupBy("feed").agg(F.count(F.lit(1))).collect()}
     missing = [f for f in FEEDS if f not in present]
     if missing:
         raise EmptyFeed(f"no landed lines for feed(s): {', '.join(missing)}")
