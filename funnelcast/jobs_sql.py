@@ -285,7 +285,7 @@ DAYS_TO_PURCHASE = _with("""
   SELECT e.campaign_id, CAST(e.sale_date - j.first_interaction AS INTEGER) AS days
   FROM enriched e JOIN journeys j USING (customer_id, campaign_id) WHERE j.first_interaction IS NOT NULL)
 SELECT campaign_id, count(*) AS matched_sales, count(*) FILTER (WHERE days < 0) AS before_first_touch,
-       min(days) AS min_days, max(days) AS max_days, avg(days)::DOUBLE AS avg_days
+       min(days) AS min_days, max(days) AS max_days, sum(days)::BIGINT::DOUBLE / count(*) AS avg_days
 FROM matched GROUP BY campaign_id""")
 ORPHAN_PURCHASES = _with("""
 SELECT p.*, CASE WHEN c.customer_id IS NULL AND m.campaign_id IS NULL THEN 'both'
