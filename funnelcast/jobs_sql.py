@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs in ``funnelcast.jobs``, written for DuckDB.
+"""DuckDB SQL stating what the jobs in ``funnelcast.jobs`` return.
 
 Each constant states what one job returns, directly over the raw tables
 registered as views named ``contacts``, ``campaigns``, ``interactions``,
@@ -410,7 +410,7 @@ ALL = {
     "duplicate_key_report": DUPLICATE_KEY_REPORT,
     "monthly_revenue_series": MONTHLY_REVENUE_SERIES,
 }
-"""Reference SQL per job name."""
+"""Expected-result SQL per job name."""
 
 DAILY_REVENUE_STREAM = r"""
 WITH dated AS (SELECT * FROM purchases WHERE sale_date IS NOT NULL),

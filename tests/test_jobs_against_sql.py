@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows, on two sample folders."""
+"""Every job with a SQL statement of its result returns exactly the rows of that SQL, on two sample folders."""
 
 from __future__ import annotations
 
