@@ -166,3 +166,31 @@ def test_portfolio_totals_on_empty_input(spark):
     perf = spark.createDataFrame([], "revenue decimal(38,2), sales bigint")
     row = R.portfolio_totals(perf).collect()
     assert len(row) == 1 and (row[0]["total_revenue"], row[0]["total_sales"]) == (Decimal("0.00"), 0)
+
+
+def test_campaign_and_interaction_cleaning_are_idempotent(spark, data_root):
+    from funnelcast.sources.schemas import read_table
+    folder = f"{data_root}/odd"
+    campaigns = C.clean_campaigns(read_table(spark, folder, "campaigns"))
+    assert campaigns.exceptAll(C.clean_campaigns(campaigns)).count() == 0
+    assert campaigns.count() == C.clean_campaigns(campaigns).count()
+    interactions = C.clean_interactions(read_table(spark, folder, "interactions"))
+    again = C.clean_interactions(interactions)
+    assert interactions.count() == again.count() and interactions.exceptAll(again).count() == 0
+
+
+def test_cleaning_sales_twice_drops_zero_cent_sales(spark):
+    rows = [(1, 1, 1, 0.004, D(2024, 1, 1)), (2, 1, 1, 3.0, D(2024, 1, 1))]
+    once = C.clean_purchases(spark.createDataFrame(rows, PURCHASES))
+    again = C.clean_purchases(once.withColumn("amount", once["amount"].cast("double")))
+    assert once.count() == 2 and [r["sale_id"] for r in again.collect()] == [2]
+
+
+def test_single_file_export(spark, tmp_path):
+    import os
+    from funnelcast.sources.sinks import read_report, write_report
+    df = spark.range(100).repartition(4).selectExpr("id", "cast(id as string) as s")
+    write_report(df, str(tmp_path / "one"), "csv", single_file=True)
+    parts = [f for f in os.listdir(tmp_path / "one") if f.startswith("part-")]
+    assert len(parts) == 1
+    assert read_report(spark, str(tmp_path / "one"), "csv", df.schema).count() == 100
