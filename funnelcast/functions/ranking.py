@@ -32,13 +32,14 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
     Equal values share a rank and ranks have no gaps. The input is
     checkpointed once (cutting the lineage every later branch would
     otherwise recompute) and its largest group is measured. A group of at
-    most ``SINGLE_TASK_ROWS`` rows is ranked by a plain window in one task;
-    beyond that, the distinct score tuples are split into
-    ``buckets`` ranges of the first
-    order column by approximate quantiles (ties always fall in one bucket),
-    ranked range by range in parallel, and offset by the number of distinct
-    tuples in the higher ranges. Only per-bucket counts, at most
-    ``buckets + 1`` rows per group, are ever combined in one place.
+    most ``SINGLE_TASK_ROWS`` rows is ranked by a plain window in one task.
+    Beyond that, the distinct score tuples are split into ``buckets`` ranges
+    of the first order column by approximate quantiles (ties always fall in
+    one bucket), ranked range by range in parallel, and offset by the number
+    of distinct tuples in the higher ranges. Only per-bucket counts, at most
+    ``buckets + 1`` rows per group, are ever combined in one place, and the
+    join back onto the rows is an equi-join that adaptive execution can split
+    when one score is shared by many rows.
     """
     part = list(partition)
     order = list(order)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
-from funnelcast.plans.reports import REPORTS, Base, reports
+from funnelcast.plans.reports import Base, reports
 from funnelcast.plans.storage import refreshed
 from funnelcast.sources.schemas import Sources
 from funnelcast.sources.sinks import FORMATS, check_format, read_report, write_by_month, write_report
@@ -44,13 +44,15 @@ concurrent jobs keep the cluster busy."""
 
 
 def _write_both(df: DataFrame, root: str, name: str, formats: list[str]) -> None:
-    held = df.persist(StorageLevel.MEMORY_AND_DISK) if len(formats) > 1 else df
+    hold = len(formats) > 1
+    if hold:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for fmt in formats:
-            write_report(held, f"{root}/{fmt}/{name}", fmt)
+            write_report(df, f"{root}/{fmt}/{name}", fmt)
     finally:
-        if held is not df:
-            held.unpersist()
+        if hold:
+            df.unpersist()
 
 
 def export_reports(spark: SparkSession, named: dict[str, DataFrame], root: str,
@@ -145,5 +147,5 @@ def export_by_month(spark: SparkSession, enriched: DataFrame, path: str) -> Data
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("revenue")))
 
 
-__all__ = ["REPORTS", "export_reports", "run_report_suite", "write_clean_tables", "clean_source_counts",
+__all__ = ["export_reports", "run_report_suite", "write_clean_tables", "clean_source_counts",
            "write_report_round_trip", "export_by_month", "base_from_clean"]

@@ -130,3 +130,10 @@ def test_suite_from_csv_files(spark, small, scratch):
     from_csv = _rows(jobs.report_suite_from_csv_files(spark, f"{scratch}/in", f"{scratch}/out"))
     expected = _rows(run_report_suite(spark, Sources(**blanked), f"{scratch}/out2"))
     assert from_csv == expected
+
+
+def test_export_releases_held_data(spark, small, scratch):
+    spark.catalog.clearCache()
+    jobs.report_suite(spark, small, f"{scratch}/suite").collect()
+    held = spark.sparkContext._jsc.sc().getPersistentRDDs()
+    assert held.size() == 0
