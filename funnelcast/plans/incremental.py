@@ -15,6 +15,7 @@ at the first unmerged day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,7 +84,12 @@ def _apply_steps(spark: SparkSession, rows: DataFrame, ledger: Ledger, step_fn:
     step = ledger.last_step()
     for i in range(0, len(days), days_per_step):
         chunk = days[i:i + days_per_step]
-        load = rows.where(utc_day(LANDING_TIME).isin(chunk))
+        # The landing-time range reaches the Parquet scan (rows land in
+        # landing order, so most row groups are skipped); the day list is exact.
+        start = dt.datetime.combine(chunk[0], dt.time.min, tzinfo=dt.timezone.utc)
+        end = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time.min, tzinfo=dt.timezone.utc)
+        load = rows.where((F.col(LANDING_TIME) >= F.lit(start)) & (F.col(LANDING_TIME) < F.lit(end))
+                          & utc_day(LANDING_TIME).isin(chunk))
         step_fn(load)
         step += 1
         ledger.record(chunk, step)
