@@ -154,6 +154,11 @@ def daily_revenue_stream(spark: SparkSession, purchases: DataFrame, state_dir: s
     revenue and are counted per sale day in the partition of their batch.
     The highest landing time seen closes every day whose allowance has
     passed (see ``closed_days``).
+
+    Lateness is decided per row from its own sale day and landing time
+    rather than by an event-time watermark, whose progress depends on how
+    rows are split into batches; this keeps the result the same for any
+    batch sizes, stops and restarts.
     """
     root, checkpoint = _paths(state_dir)
     sales = f"{root}/on_time_sales"
