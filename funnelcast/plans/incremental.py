@@ -173,19 +173,23 @@ def _valid_sales(load: DataFrame) -> DataFrame:
                     F.col("amount").alias("raw_amount"), LANDING_TIME, bucket_of("sale_id").alias("bucket")))
 
 
-def merge_sale_rows(spark: SparkSession, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_sale_rows(spark: SparkSession, table: str, rows: DataFrame,
+                    keep_after: bool = True) -> tuple[DataFrame, DataFrame]:
     """Upsert the valid raw purchase ``rows`` into the stored clean sales at ``table``.
 
     An existing sale is replaced only by a row that comes first in the clean
     survivor order. Returns (before, after): the touched buckets' stored
-    rows before and after the merge, both checkpointed.
+    rows before and after the merge. ``before`` is checkpointed (the table
+    it was read from is rewritten); ``after`` is checkpointed too when
+    ``keep_after`` is set, for callers that read it again.
     """
     ensure_checkpoint_dir(spark)
     fresh = _first_per_sale(_valid_sales(rows))
     touched = fresh.select("bucket").distinct()
     before = _stored(spark, table, SALES_STORE).join(touched, "bucket", "left_semi").checkpoint(eager=True)
-    after = _first_per_sale(before.unionByName(fresh)).select(
-        *[f.name for f in SALES_STORE.fields]).checkpoint(eager=True)
+    after = _first_per_sale(before.unionByName(fresh)).select(*[f.name for f in SALES_STORE.fields])
+    if keep_after:
+        after = after.checkpoint(eager=True)
     _overwrite_partitions(after, table, "bucket")
     return before, after
 
@@ -206,7 +210,7 @@ def merge_purchases(spark: SparkSession, purchases: DataFrame, state_dir: str,
     ledger = Ledger(spark, f"{state_dir.rstrip('/')}/sales_ledger")
 
     def step(load: DataFrame) -> None:
-        before, after = merge_sale_rows(spark, table, load)
+        before, after = merge_sale_rows(spark, table, load, keep_after=on_step is not None)
         if on_step is not None:
             on_step(before, after)
 

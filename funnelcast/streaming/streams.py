@@ -114,7 +114,7 @@ def purchases_stream_dedup(spark: SparkSession, purchases: DataFrame, state_dir:
                     .withColumn("batch", F.lit(batch_id).cast("long"))
                     .select(*[f.name for f in QUARANTINE.fields]))
         INC._overwrite_partitions(rejected, quarantine, "batch")
-        INC.merge_sale_rows(spark, table, batch)
+        INC.merge_sale_rows(spark, table, batch, keep_after=False)
 
     run_available(purchases, apply, checkpoint)
     return INC.stored_sales(spark, table)
