@@ -79,3 +79,24 @@ def test_daily_revenue_stream_matches_sql_in_batches(spark, folder, scratch):
     assert_same(got, duck(folder), DAILY_REVENUE_STREAM)
     closed = ST.closed_days(spark, state).count()
     assert 0 < closed <= got.count()
+
+
+def test_daily_revenue_lateness_and_closing(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+    from funnelcast.sources.schemas import PURCHASES
+    # Made-up sales: day 1 gets an on-time sale, a copy landing late and an invalid late row.
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 10)
+    t = dt.datetime
+    first = [(1, 1, 1, 10.0, d1, t(2024, 3, 2, 12)), (2, 1, 1, 5.0, d2, t(2024, 3, 10, 1))]
+    second = [(1, 1, 1, 1.0, d1, t(2024, 3, 5, 0, 0, 1)), (3, 1, 1, -2.0, d1, t(2024, 3, 9)),
+              (4, 1, 1, 7.0, d2, t(2024, 3, 13, 23, 59))]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PURCHASES.fields) + ", loaded_at timestamp"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+    state = f"{scratch}/state"
+    got = {r["sale_date"]: tuple(r)[1:] for r in ST.daily_revenue_stream(
+        spark, ST.read_stream(spark, f"{scratch}/landing/*", "purchases", files_per_batch=1), state).collect()}
+    assert got == {d1: (Decimal("10.00"), 1, 2), d2: (Decimal("12.00"), 2, 0)}
+    # The highest landing time (2024-03-13 23:59) has passed day 1's allowance, not day 10's.
+    assert [r["sale_date"] for r in ST.closed_days(spark, state).collect()] == [d1]
