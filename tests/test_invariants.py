@@ -70,7 +70,11 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", ["campaign_performance", "segment_funnel", "channel_overlap",
                                   "attributed_purchases", "enriched_purchases", "opened_never_bought",
                                   "duplicate_key_report", "rejected_rows_by_rule", "parse_purchase_lines",
-                                  "approx_campaign_reach", "top_customers_per_city"])
+                                  "approx_campaign_reach", "top_customers_per_city", "campaign_ranking",
+                                  "campaign_channel_share", "first_touch_channel_revenue", "campaign_repeat_buyers",
+                                  "customer_purchase_summary", "monthly_engagement", "city_segment_revenue_rollup",
+                                  "channel_segment_month_cube", "out_of_window_activity", "days_to_purchase",
+                                  "quarantine_invalid_purchases", "late_arrivals_report", "chart_series"])
 def test_plans_stay_in_the_jvm_without_cartesian_joins(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
