@@ -18,7 +18,6 @@ pairs whose sets are similar enough become links.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.fingerprints import BYTE_VALUES, Fingerprints, mixed
 from funnelcast.llm.links import by_tile, connected_components, stars, tiled
 from funnelcast.llm.tables import read_table, stored
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+#: Bytes that part words, and what a byte counts for when A to Z are read as a to z.
+BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+LOWER_VALUES = BYTE_VALUES.copy()
+LOWER_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 COORDINATES = 32
 #: At a similarity of 0.8 a pair agrees in 25.6 of 32 coordinates on average, and in fewer than 16 once in 50,000 pairs.
 MATCHES = 16
@@ -45,31 +47,13 @@ OFFSETS = _random.integers(1 << 63, size=COORDINATES, dtype=np.uint64)
 POSITIONS = _random.integers(1 << 63, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective scrambling of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word, of ASCII lower case."""
-    words = WORD.findall(text.translate(LOWER) if text.isascii() is False else text.lower())
-    if not words:
-        return np.empty(0, np.uint64)
-    return pa_hash(words)
-
-
-def pa_hash(words: list[str]) -> np.ndarray:
-    """64-bit hashes of strings from their bytes, taken eight at a time."""
-    data = [w.encode("utf-8", "surrogatepass") for w in words]
-    size = np.array([len(w) for w in data])
-    blocks = (size + 7) // 8
-    padded = b"".join(w.ljust(int(n) * 8, b"\0") for w, n in zip(data, blocks, strict=True))
-    part = np.frombuffer(padded, "<u8")
-    first = np.concatenate([[0], np.cumsum(blocks)[:-1]])
-    place = np.arange(len(part)) - np.repeat(first, blocks)
-    part = mixed(part + mixed((place + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    return mixed(np.add.reduceat(part, first) + size.astype(np.uint64))
+    """One 64-bit hash per word of a whole text, in ASCII lower case."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = BLANK[data]
+    change = np.flatnonzero(space[1:] != space[:-1])
+    return Fingerprints(data, LOWER_VALUES).of(change[::2], change[1::2])
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -86,8 +70,9 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The minimum of the set under each hash function, as 32-bit numbers."""
-    return np.array([((shingles * m + o) >> np.uint64(32)).min() for m, o in zip(MULTIPLIERS, OFFSETS, strict=True)],
-                    np.uint32)
+    lowest = [(part * MULTIPLIERS[:, None] + OFFSETS[:, None]).min(1)
+              for part in np.split(shingles, range(STRIPE, len(shingles), STRIPE))]
+    return (np.min(lowest, 0) >> np.uint64(32)).astype(np.uint32)
 
 
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -171,7 +156,9 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("cluster"),
                                               pa.array(found, pa.binary())], ["doc_id", "cluster", "shingles"])
 
-    members = (docs.select(F.col("doc_id").cast("long"), "text").join(clusters, F.col("doc_id") == F.col("id"))
+    # Clusters grow with the documents; a merge join keeps the plan the same at every size.
+    members = (docs.select(F.col("doc_id").cast("long"), "text")
+               .join(clusters.hint("merge"), F.col("doc_id") == F.col("id"))
                .select("doc_id", "cluster", "text")
                .mapInArrow(shingles, "doc_id long, cluster long, shingles binary"))
     members = tiled(stored(members, "shingles"), ["cluster"], F.col("doc_id"), BLOCK_ROWS)

@@ -31,24 +31,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.fingerprints import BASE, Fingerprints, mixed
 from funnelcast.llm.links import by_tile
-from funnelcast.llm.near_duplicates import mixed
 from funnelcast.llm.tables import read_table, stored
 
 LENGTH = 200
 #: Phrases end at the lowest of any ``REACH`` neighbouring hashes of ``GRAM`` bytes, so none is longer than ``REACH``.
 REACH, GRAM = 32, 8
 DEPTH = 3
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 LEAST_BUCKETS, BUCKET_ENTRIES = 64, 2_000_000
 #: Stands between documents; it never occurs in UTF-8.
 BETWEEN = b"\xff"
 
-_random = np.random.default_rng(7)
-BYTE_VALUES = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
-
 
 class Shard:
     """Documents of one shard as one run of bytes."""
@@ -86,26 +81,6 @@ def cuts(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(over_reach(around, np.maximum) == value)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64."""
-    out = np.ones(1, np.uint64)
-    while len(out) < n:
-        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
-    return out[:n]
-
-
-class Fingerprints:
-    """64-bit fingerprints of any part of a text, from sums of byte values times powers."""
-
-    def __init__(self, text: np.ndarray):
-        self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[text] * powers(BASE, len(text)), out=self.sums[1:])
-        self.back = powers(BASE_INVERSE, len(text) + 1)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
-
-
 class Transform:
     """The Burrows-Wheeler transform of a shard's phrases.
 

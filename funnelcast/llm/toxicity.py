@@ -27,8 +27,8 @@ from funnelcast.llm.tables import read_table, stored
 #: What a character may stand for besides itself.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i"}
-#: Costs in nats: reading a look-alike, dropping a separator, dropping a repeated letter.
-LOOK_COST, DROP_COST, REPEAT_COST = 1.0, 1.5, 1.0
+#: Costs in nats: reading a look-alike, dropping a separator, a repeated character, and one that may be a letter.
+LOOK_COST, DROP_COST, REPEAT_COST, LOST_COST = 1.0, 1.5, 1.0, 8.0
 #: The model is fitted on about so many labelled documents at most.
 SAMPLE_DOCUMENTS = 25_000
 #: Word beginnings of these lengths are features, besides whole words.
@@ -81,7 +81,7 @@ def restore(word: str, model: CharacterModel) -> str:
                     then[letter] = (new, text + letter)
             repeated = at > 0 and char == word[at - 1] and last != "^"
             if repeated or not char.isalpha():
-                new = cost + (REPEAT_COST if repeated else DROP_COST)
+                new = cost + (REPEAT_COST if repeated else LOST_COST if letters else DROP_COST)
                 if last not in then or new < then[last][0]:
                     then[last] = (new, text)
         best = then
