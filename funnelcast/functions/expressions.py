@@ -88,7 +88,9 @@ def signed_percent(num: Column, den: Column) -> Column:
     # Work in integer hundredths of a percent: |n| * 10000 / |d| in exact decimals.
     scaled_n = (F.abs(n) * 1000000).cast("decimal(38,0)")
     scaled_d = (d * 100).cast("decimal(38,0)")
-    magnitude = int_div(scaled_n * 2 + scaled_d, scaled_d * 2)
+    # The quotient can exceed 64 bits, so whole parts are taken with decimals only.
+    top, bottom = scaled_n * 2 + scaled_d, scaled_d * 2
+    magnitude = ((top - top % bottom) / bottom).cast("decimal(38,0)")
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
     return F.when(d > 0, signed / F.lit(100.0))
 

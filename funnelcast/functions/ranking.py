@@ -17,9 +17,6 @@ from funnelcast.plans.storage import ensure_checkpoint_dir
 RANK_BUCKETS = 64
 """Range buckets per ranked group; each bucket is ranked in its own task."""
 
-SINGLE_TASK_ROWS = 2_000_000
-"""Largest ranked group that may be ranked by one task with a plain window."""
-
 
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
@@ -31,9 +28,7 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
 
     Equal values share a rank and ranks have no gaps. The input is
     checkpointed once (cutting the lineage every later branch would
-    otherwise recompute) and its largest group is measured. A group of at
-    most ``SINGLE_TASK_ROWS`` rows is ranked by a plain window in one task.
-    Beyond that, the distinct score tuples are split into ``buckets`` ranges
+    otherwise recompute). The distinct score tuples are split into ``buckets`` ranges
     of the first order column by approximate quantiles (ties always fall in
     one bucket), ranked range by range in parallel, and offset by the number
     of distinct tuples in the higher ranges. Only per-bucket counts, at most
@@ -45,9 +40,6 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
     order = list(order)
     ensure_checkpoint_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
-    if largest_group(df, part) <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*part).orderBy(*[_desc(c) for c in order])
-        return df.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
     scores = df.select(*part, *order).distinct()
     primary = F.col(order[0]).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]
@@ -80,14 +72,6 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
     return df.join(r, cond, "inner").drop(*[f"_r_{c}" for c in keys])
 
 
-def largest_group(df: DataFrame, partition: Sequence[str]) -> int:
-    """Row count of the largest group of ``df`` by ``partition`` (all rows when none)."""
-    if not partition:
-        return df.count()
-    row = df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return row[0] or 0
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in a total order; planned as a per-partition top-k and a merge."""
     return df.orderBy(*order).limit(k)

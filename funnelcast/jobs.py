@@ -23,7 +23,7 @@ from funnelcast.plans import charts as CH
 from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
 from funnelcast.plans.reports import Base, build_base, performance
-from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder
+from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder, refreshed
 from funnelcast.sources.csv_lines import load_csv_sources, parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
@@ -278,9 +278,12 @@ def rejected_rows_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.rejected_rows_by_rule(S.load_sources(spark, source_dir))
 
 
-def quarantine_invalid_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw sale row cleaning removes, unchanged, with the reason."""
-    return Q.quarantine_invalid_purchases(Q.with_row_identity(_raw(spark, source_dir, "purchases", landing_time=True)))
+def quarantine_invalid_purchases(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every raw sale row that cleaning removes to its own table, unchanged, with the reason; return that table."""
+    rows = Q.with_row_identity(_raw(spark, source_dir, "purchases", landing_time=True))
+    path = output_dir or fresh_folder(spark, "quarantine")
+    Q.quarantine_invalid_purchases(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(refreshed(spark, path))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sketch-based estimates: distinct counts with HyperLogLog++ and rank-bounded quantiles.
+"""Sketch-based estimates: distinct counts with HyperLogLog and rank-bounded quantiles.
 
 Both sketches are mergeable aggregation buffers, so they aggregate
 partially on the map side and a hot group costs one sketch per partition.
@@ -9,37 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01
-"""Relative standard deviation of the distinct-count sketch; 10% error is ten deviations."""
-
-EXACT_BELOW = 100
-"""Groups estimated below this many distinct items are recounted exactly.
-
-With a handful of items one hash collision is already a double-digit
-relative error, so small groups are recounted; their rows are few, while the
-large groups, where the sketch is accurate and the rows are many, stay
-sketched.
-"""
+SKETCH_LOG_SIZE = 12
+"""Log2 of the sketch's slots: a relative standard error of about 1.6%, and near-exact counts of small groups."""
 
 QUANTILE_ACCURACY = 10000
 """percentile_approx accuracy: rank error at most 1/accuracy of the group's rows."""
 
 
-def distinct_estimate(df: DataFrame, group: str, item: str, rsd: float = SKETCH_RSD,
-                      exact_below: int = EXACT_BELOW, extra=()) -> DataFrame:
-    """(group, estimate, *extra) with a HyperLogLog++ estimate of distinct ``item`` per group.
-
-    Groups whose estimate is under ``exact_below`` get their exact count
-    from a second, semi-joined pass over their own rows only.
-    """
-    sketched = df.groupBy(group).agg(
-        F.approx_count_distinct(item, rsd).alias("_estimate"), *extra)
-    small = sketched.where(F.col("_estimate") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi").select(group, item).distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketched.join(exact, group, "left")
-            .withColumn("estimate", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double"))
-            .drop("_estimate", "_exact"))
+def distinct_estimate(df: DataFrame, group: str, item: str, extra=()) -> DataFrame:
+    """(group, *extra, estimate): the estimated number of distinct ``item`` per group, in one pass."""
+    sketch = F.hll_sketch_agg(item, SKETCH_LOG_SIZE)
+    return df.groupBy(group).agg(*extra, F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_campaign_reach(interactions: DataFrame) -> DataFrame:

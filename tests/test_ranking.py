@@ -1,4 +1,4 @@
-"""Dense ranking gives the same ranks on both of its paths, and top-k cuts are total orders."""
+"""Dense ranking by ranges gives the ranks of a plain window, and top-k cuts are total orders."""
 
 from __future__ import annotations
 
@@ -15,17 +15,13 @@ def _expected(df, part, order):
 
 
 @pytest.mark.parametrize("part", [[], ["g"]])
-def test_bucketed_rank_equals_window_rank(spark, monkeypatch, part):
+def test_bucketed_rank_equals_window_rank(spark, part):
     df = (spark.range(5000)
           .select(F.col("id"), (F.col("id") % 3).cast("string").alias("g"),
                   (F.col("id") % 97).cast("decimal(38,2)").alias("revenue"),
                   F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") % 7) * 1.5).alias("rate")))
-    monkeypatch.setattr(RK, "SINGLE_TASK_ROWS", 0)
     got = sorted(tuple(r) for r in RK.dense_rank_desc(df, ["revenue", "rate"], part).collect())
     assert got == _expected(df, part, ["revenue", "rate"])
-    monkeypatch.setattr(RK, "SINGLE_TASK_ROWS", 10 ** 9)
-    got_small = sorted(tuple(r) for r in RK.dense_rank_desc(df, ["revenue", "rate"], part).collect())
-    assert got_small == got
 
 
 def test_rank_ties_share_and_leave_no_gap(spark):
