@@ -35,12 +35,13 @@ def enriched_purchases(purchases: DataFrame, contacts: DataFrame, campaigns: Dat
 
     Both joins are plain inner equi-joins; Spark broadcasts the campaign
     dimension when its measured size is under the broadcast threshold and
-    falls back to a sort-merge join otherwise. Skewed customers are split
-    by adaptive skew-join handling.
+    falls back to a sort-merge join otherwise. Campaigns are joined first:
+    a dominant campaign is then split by adaptive skew-join handling, and the
+    rows end up dealt by customer, where aggregates per buyer can use them.
     """
     return (purchases
-            .join(contacts.select("customer_id", "name", "city", "segment"), "customer_id")
             .join(campaigns.select("campaign_id", "campaign_name", "channel"), "campaign_id")
+            .join(contacts.select("customer_id", "name", "city", "segment"), "customer_id")
             .withColumn("sale_month", month_start("sale_date"))
             .select(*ENRICHED_COLUMNS))
 

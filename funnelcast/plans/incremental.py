@@ -1,22 +1,16 @@
 """Incremental maintenance of stored tables from daily loads.
 
 A load is the set of raw rows that landed on one UTC day (``loaded_at``).
-Loads are applied in day order, several days per step; every merge rule
-here is a per-key minimum or maximum, so applying days together or one by
-one, or applying a day twice, gives the same stored table.
-
-Stored tables are Parquet folders partitioned by a hash bucket of their key
-(or by month for the monthly report). A step rewrites only the partitions
-its loads touch, using dynamic partition overwrite, after cutting the
-lineage with a reliable checkpoint in the session's shared folder. A ledger
-folder records which load days each step merged, so a stopped run resumes
-at the first unmerged day.
+A run merges the loads that are new or have grown since they were merged.
+Every merge rule here is a minimum or maximum per key, so the order of loads
+and merging one twice make no difference. Loads are kept as they came (see
+``funnelcast.plans.load_store``) and combined per key when the table is read,
+so a run writes only what landed, and a run that stops loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,85 +19,30 @@ from pyspark.sql import types as T
 from funnelcast.functions.expressions import MONEY_TOTAL, mean_money, money, month_start, utc_day
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
-from funnelcast.plans.storage import ensure_checkpoint_dir, refreshed
+from funnelcast.plans.load_store import LoadStore
 from funnelcast.sources.schemas import LANDING_TIME
 
-BUCKETS = 64
-"""Hash buckets of a stored keyed table; a step rewrites only the buckets it touches."""
 
-DAYS_PER_STEP = 184
-"""Load days merged per step."""
+def pending_loads(rows: DataFrame, store: LoadStore) -> list[tuple]:
+    """(day, rows, latest landing time) of loads not merged as they are now, oldest first.
 
-LEDGER_SCHEMA = T.StructType([T.StructField("load_day", T.DateType()), T.StructField("step", T.IntegerType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-class Ledger:
-    """Which load days have been merged into a stored table, one row per day."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def read(self) -> DataFrame:
-        if _exists(self.spark, self.path):
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(refreshed(self.spark, self.path))
-        return self.spark.createDataFrame([], LEDGER_SCHEMA)
-
-    def last_step(self) -> int:
-        row = self.read().agg(F.max("step")).first()
-        return row[0] if row and row[0] is not None else 0
-
-    def record(self, days: list, step: int) -> None:
-        self.spark.createDataFrame([(d, step) for d in days], LEDGER_SCHEMA) \
-            .write.mode("append").parquet(self.path)
-
-
-def pending_days(rows: DataFrame, ledger: Ledger) -> list:
-    """Load days present in ``rows`` and not yet merged, oldest first.
-
-    Collects only the distinct landing days (bounded by the calendar).
+    A load that was merged before its day was over has more rows by now and
+    is merged again. Only one row per calendar day reaches Spark's driver.
     """
-    days = rows.select(utc_day(LANDING_TIME).alias("load_day")).distinct()
-    todo = days.join(ledger.read(), "load_day", "left_anti").orderBy("load_day")
-    return [r["load_day"] for r in todo.collect()]
-
-
-def bucket_of(*keys: str) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
-
-def _apply_steps(spark: SparkSession, rows: DataFrame, ledger: Ledger, step_fn: Callable[[DataFrame], None],
-                 days_per_step: int) -> None:
-    days = pending_days(rows, ledger)
-    step = ledger.last_step()
-    for i in range(0, len(days), days_per_step):
-        chunk = days[i:i + days_per_step]
-        # The landing-time range reaches the Parquet scan (rows land in
-        # landing order, so most row groups are skipped); the day list is exact.
-        start = dt.datetime.combine(chunk[0], dt.time.min, tzinfo=dt.timezone.utc)
-        end = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time.min, tzinfo=dt.timezone.utc)
-        load = rows.where((F.col(LANDING_TIME) >= F.lit(start)) & (F.col(LANDING_TIME) < F.lit(end))
-                          & utc_day(LANDING_TIME).isin(chunk))
-        step_fn(load)
-        step += 1
-        ledger.record(chunk, step)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    merged = {(x["load_day"], x["row_count"], x["latest"]) for entry in store.entries() for x in entry["loads"]}
+    found = (rows.groupBy(utc_day(LANDING_TIME).alias("load_day"))
+             .agg(F.count(F.lit(1)).alias("row_count"), F.max(F.unix_micros(LANDING_TIME)).alias("latest"))
+             .collect())
+    return sorted(tuple(r) for r in found if tuple(r) not in merged)
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(refreshed(spark, path))
-    return spark.createDataFrame([], schema)
+def rows_of(rows: DataFrame, loads: list[tuple]) -> DataFrame:
+    """The raw rows of some loads; their landing-time range reaches the Parquet scan."""
+    days = [day for day, *_ in loads]
+    start = dt.datetime.combine(days[0], dt.time.min, tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time.min, tzinfo=dt.timezone.utc)
+    return rows.where((F.col(LANDING_TIME) >= F.lit(start)) & (F.col(LANDING_TIME) < F.lit(end))
+                      & utc_day(LANDING_TIME).isin(days))
 
 
 # --- journeys --------------------------------------------------------------------
@@ -111,41 +50,35 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 JOURNEY_STORE = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("campaign_id", T.LongType()),
     T.StructField("opened", T.IntegerType()), T.StructField("clicked", T.IntegerType()),
-    T.StructField("first_interaction", T.DateType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("first_interaction", T.DateType()),
 ])
 
 
-def merge_journey_rows(spark: SparkSession, table: str, rows: DataFrame,
-                       bucket_keys: tuple[str, ...] = ("customer_id", "campaign_id")) -> DataFrame:
-    """Upsert the journeys of raw interaction ``rows`` into the stored table at ``table``.
+def combine_journeys(rows: DataFrame) -> DataFrame:
+    """Highest flags and earliest day per customer and campaign over the journeys of several loads."""
+    return FN.customer_journeys(rows.withColumnRenamed("first_interaction", "interaction_date"))
+
+
+def load_journeys(interactions: DataFrame) -> DataFrame:
+    """The journeys that the raw interactions of one load amount to."""
+    return FN.customer_journeys(C.normalise_flags(interactions))
+
+
+def stored_journeys(store: LoadStore) -> DataFrame:
+    return combine_journeys(store.read("journeys", JOURNEY_STORE))
 
-    Returns the checkpointed new state of the touched buckets.
-    """
-    ensure_checkpoint_dir(spark)
-    fresh = (FN.customer_journeys(C.normalise_flags(rows))
-             .withColumn("bucket", bucket_of(*bucket_keys)))
-    touched = fresh.select("bucket").distinct()
-    current = _stored(spark, table, JOURNEY_STORE).join(touched, "bucket", "left_semi")
-    merged = (current.unionByName(fresh)
-              .groupBy("customer_id", "campaign_id", "bucket")
-              .agg(F.max("opened").alias("opened"), F.max("clicked").alias("clicked"),
-                   F.min("first_interaction").alias("first_interaction"))
-              .select(*[f.name for f in JOURNEY_STORE.fields])).checkpoint(eager=True)
-    _overwrite_partitions(merged, table, "bucket")
-    return merged
-
-
-def merge_journeys(spark: SparkSession, interactions: DataFrame, state_dir: str,
-                   days_per_step: int = DAYS_PER_STEP) -> DataFrame:
-    """Merge every unmerged daily load of raw interactions into the stored journeys.
+
+def merge_journeys(spark: SparkSession, interactions: DataFrame, state_dir: str) -> DataFrame:
+    """Merge every waiting load of raw interactions into the stored journeys.
 
     A new (customer, campaign) pair is inserted; an existing one keeps the
     maximum flags and the earliest non-NULL first interaction.
     """
-    table = f"{state_dir.rstrip('/')}/journeys"
-    ledger = Ledger(spark, f"{state_dir.rstrip('/')}/journeys_ledger")
-    _apply_steps(spark, interactions, ledger, lambda load: merge_journey_rows(spark, table, load), days_per_step)
-    return _stored(spark, table, JOURNEY_STORE).drop("bucket")
+    store = LoadStore(spark, state_dir)
+    if loads := pending_loads(interactions, store):
+        store.append({"journeys": load_journeys(rows_of(interactions, loads))}, loads=loads)
+    store.compact("journeys", JOURNEY_STORE, combine_journeys)
+    return stored_journeys(store)
 
 
 # --- clean sales -----------------------------------------------------------------
@@ -154,12 +87,12 @@ SALES_STORE = T.StructType([
     T.StructField("sale_id", T.LongType()), T.StructField("customer_id", T.LongType()),
     T.StructField("campaign_id", T.LongType()), T.StructField("amount", T.DecimalType(18, 2)),
     T.StructField("sale_date", T.DateType()), T.StructField("raw_amount", T.DoubleType()),
-    T.StructField(LANDING_TIME, T.TimestampType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField(LANDING_TIME, T.TimestampType()),
 ])
 SALE_COLUMNS = ["sale_id", "customer_id", "campaign_id", "amount", "sale_date"]
 
 
-def _first_per_sale(rows: DataFrame) -> DataFrame:
+def first_per_sale(rows: DataFrame) -> DataFrame:
     """One row per sale id: the first in the clean survivor order (raw amount, then landing time)."""
     w = Window.partitionBy("sale_id").orderBy(
         *[F.col(c).asc_nulls_last()
@@ -167,98 +100,81 @@ def _first_per_sale(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _valid_sales(load: DataFrame) -> DataFrame:
-    return (load.where(C.purchases_valid())
-            .select("sale_id", "customer_id", "campaign_id", money("amount").alias("amount"), "sale_date",
-                    F.col("amount").alias("raw_amount"), LANDING_TIME, bucket_of("sale_id").alias("bucket")))
-
+def load_sales(purchases: DataFrame) -> DataFrame:
+    """The valid sales among the raw purchases of one load, one row per sale id."""
+    return first_per_sale(
+        purchases.where(C.purchases_valid())
+        .select("sale_id", "customer_id", "campaign_id", money("amount").alias("amount"), "sale_date",
+                F.col("amount").alias("raw_amount"), LANDING_TIME))
 
-def merge_sale_rows(spark: SparkSession, table: str, rows: DataFrame,
-                    keep_after: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Upsert the valid raw purchase ``rows`` into the stored clean sales at ``table``.
-
-    An existing sale is replaced only by a row that comes first in the clean
-    survivor order. Returns (before, after): the touched buckets' stored
-    rows before and after the merge. ``before`` is checkpointed (the table
-    it was read from is rewritten); ``after`` is checkpointed too when
-    ``keep_after`` is set, for callers that read it again.
-    """
-    ensure_checkpoint_dir(spark)
-    fresh = _first_per_sale(_valid_sales(rows))
-    touched = fresh.select("bucket").distinct()
-    before = _stored(spark, table, SALES_STORE).join(touched, "bucket", "left_semi").checkpoint(eager=True)
-    after = _first_per_sale(before.unionByName(fresh)).select(*[f.name for f in SALES_STORE.fields])
-    if keep_after:
-        after = after.checkpoint(eager=True)
-    _overwrite_partitions(after, table, "bucket")
-    return before, after
 
+def stored_sales(store: LoadStore, up_to: int | None = None) -> DataFrame:
+    return first_per_sale(store.read("sales", SALES_STORE, up_to)).select(*SALE_COLUMNS)
 
-def stored_sales(spark: SparkSession, table: str) -> DataFrame:
-    return _stored(spark, table, SALES_STORE).select(*SALE_COLUMNS)
 
+def merge_purchases(spark: SparkSession, purchases: DataFrame, state_dir: str) -> DataFrame:
+    """Merge every waiting load of raw purchases into the stored clean sales.
 
-def merge_purchases(spark: SparkSession, purchases: DataFrame, state_dir: str,
-                    days_per_step: int = DAYS_PER_STEP, on_step: Callable | None = None) -> DataFrame:
-    """Merge every unmerged daily load of raw purchases into the stored clean sales.
-
-    The stored table always equals cleaning all rows seen so far.
-    ``on_step(before, after)`` receives the touched buckets before and after
-    each step, for dependent reports.
+    The stored table always equals cleaning all rows seen so far: of the rows
+    of a sale id, the first in the clean survivor order stays.
     """
-    table = f"{state_dir.rstrip('/')}/sales"
-    ledger = Ledger(spark, f"{state_dir.rstrip('/')}/sales_ledger")
-
-    def step(load: DataFrame) -> None:
-        before, after = merge_sale_rows(spark, table, load, keep_after=on_step is not None)
-        if on_step is not None:
-            on_step(before, after)
-
-    _apply_steps(spark, purchases, ledger, step, days_per_step)
-    return stored_sales(spark, table)
+    store = LoadStore(spark, state_dir)
+    if loads := pending_loads(purchases, store):
+        store.append({"sales": load_sales(rows_of(purchases, loads))}, loads=loads)
+    store.compact("sales", SALES_STORE, first_per_sale)
+    return stored_sales(store)
 
 
 # --- monthly report ----------------------------------------------------------------
 
-def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Sale days of sales that were added, replaced or moved between two states."""
-    b = before.select(*SALE_COLUMNS)
-    a = after.select(*SALE_COLUMNS)
-    return b.exceptAll(a).unionByName(a.exceptAll(b)).select("sale_date").distinct()
-
-
 MONTHLY_STORE = T.StructType([
     T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("sales", T.LongType()),
-    T.StructField("avg_ticket", T.DecimalType(38, 2)), T.StructField("sale_month", T.DateType()),
+    T.StructField("avg_ticket", T.DecimalType(38, 2)), T.StructField("written", T.LongType()),
+    T.StructField("sale_month", T.DateType()),
 ])
 
 
+def newest_months(rows: DataFrame) -> DataFrame:
+    """The row of each month that was written last."""
+    newest = F.max_by(F.struct("revenue", "sales", "avg_ticket", "written"), "written").alias("newest")
+    return rows.groupBy("sale_month").agg(newest).select("newest.*", "sale_month")
+
+
 def refresh_monthly_sales(spark: SparkSession, purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame,
-                          state_dir: str, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
+                          state_dir: str) -> DataFrame:
     """Keep a month-partitioned monthly sales report current as purchase loads arrive.
 
-    After each step only the months whose enriched sales changed are
-    recomputed and rewritten, including months a replaced sale moved out
-    of. A month left without sales is rewritten as a zero-sales row, which
-    readers skip, so no folder has to be deleted.
+    Only months whose enriched sales differ from those the report was last
+    written from are computed again, including months that a replaced sale
+    moved out of. A month left without sales gets a row of zero sales, which
+    readers skip. A refresh that was cut short is made up for by the next run.
     """
-    report = f"{state_dir.rstrip('/')}/monthly_sales"
-    sales_path = f"{state_dir.rstrip('/')}/sales"
-
-    def refresh(before: DataFrame, after: DataFrame) -> None:
-        months = changed_days(before, after).select(month_start("sale_date").alias("sale_month")).distinct()
-        stored = stored_sales(spark, sales_path)
-        enriched = (FN.enriched_purchases(stored, contacts, campaigns)
-                    .join(months, "sale_month", "left_semi"))
-        fresh = (enriched.groupBy("sale_month")
+    merge_purchases(spark, purchases, state_dir)
+    store = LoadStore(spark, state_dir)
+    reported = store.version("monthly_sales")
+    added = store.added_since("sales", SALES_STORE, reported)
+    if added is not None:
+        touched = added.select("sale_id").distinct()
+
+        def enriched(up_to: int | None) -> DataFrame:
+            return FN.enriched_purchases(stored_sales(store, up_to).join(touched, "sale_id", "left_semi"),
+                                         contacts, campaigns).select("sale_id", "amount", "sale_month")
+
+        before, after = enriched(reported), enriched(None)
+        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("sale_month").distinct()
+        # One value per calendar month reaches Spark's driver.
+        months = [r["sale_month"] for r in changed.collect()]
+        fresh = (FN.enriched_purchases(stored_sales(store).where(month_start("sale_date").isin(months)),
+                                       contacts, campaigns)
+                 .groupBy("sale_month")
                  .agg(F.sum("amount").cast(MONEY_TOTAL).alias("revenue"), F.count(F.lit(1)).alias("sales")))
-        rows = (months.join(fresh, "sale_month", "left")
+        rows = (spark.createDataFrame([(m,) for m in months], "sale_month date").join(fresh, "sale_month", "left")
                 .select(F.coalesce("revenue", F.lit(0).cast(MONEY_TOTAL)).alias("revenue"),
-                        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), "sale_month")
+                        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"), "sale_month",
+                        F.lit(store.version() + 1).cast("long").alias("written"))
                 .withColumn("avg_ticket", mean_money("revenue", "sales"))
-                .select(*[f.name for f in MONTHLY_STORE.fields]))
-        _overwrite_partitions(rows.checkpoint(eager=True), report, "sale_month")
-
-    merge_purchases(spark, purchases, state_dir, days_per_step, on_step=refresh)
-    return (_stored(spark, report, MONTHLY_STORE).where(F.col("sales") > 0)
+                .select(*MONTHLY_STORE.fieldNames()))
+        store.append({"monthly_sales": rows.coalesce(1)}, partition="sale_month")
+    store.compact("monthly_sales", MONTHLY_STORE, newest_months, partition="sale_month")
+    return (newest_months(store.read("monthly_sales", MONTHLY_STORE)).where("sales > 0")
             .select("sale_month", "revenue", "sales", "avg_ticket"))

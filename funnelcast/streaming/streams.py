@@ -1,12 +1,12 @@
 """Continuous maintenance of journeys, engagement, clean sales and daily revenue.
 
-Each stream reads raw rows with Structured Streaming and applies every
-micro-batch with ``foreachBatch`` to stored tables (bucketed Parquet, see
-``funnelcast.plans.incremental``). The stream's checkpoint records progress;
-every batch update is idempotent (per-key minimum or maximum, or a rewrite
-of partitions owned by the batch id), so a batch replayed after a failure
-or restart changes nothing, and the final tables do not depend on how rows
-were split into batches.
+Each stream reads raw rows with Structured Streaming and stores every
+micro-batch as one load (see ``funnelcast.plans.load_store``). The stream's
+checkpoint, kept beside the loads, records progress; a batch that is replayed
+after a restart is recognised by its number and not stored again. Tables are
+combined per key when read, so they do not depend on how rows were split into
+batches. Reports that follow from a table are brought up to date after the
+batches of a run, from whatever was stored since they were last written.
 """
 
 from __future__ import annotations
@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelcast.functions.expressions import MONEY_TOTAL, month_start
+from funnelcast.functions.expressions import MONEY_TOTAL
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.plans import incremental as INC
+from funnelcast.plans.load_store import LoadStore
 from funnelcast.sources.schemas import LANDING_TIME, SCHEMAS
 
 LATENESS_DAYS = 3
 """Days after the sale day during which a sale row still counts as on time."""
 
+BYTES_PER_BATCH = 64 << 30
+"""Input files that one micro-batch takes, in bytes, so that a long backlog is stored step by step."""
+
 
 def source_schema(name: str) -> T.StructType:
     return T.StructType(list(SCHEMAS[name].fields) + [T.StructField(LANDING_TIME, T.TimestampType())])
@@ -33,32 +37,29 @@ def source_schema(name: str) -> T.StructType:
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw rows of one source as a stream from a folder (or file pattern) of Parquet files."""
-    reader = spark.readStream.schema(source_schema(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(source_schema(name)).option(*limit).parquet(path)
 
-def run_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now through ``apply_batch`` and stop."""
-    query = (stream.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
 
+def store_available(stream: DataFrame, store: LoadStore, parts_of: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Store everything available now, one load per micro-batch with the parts made by ``parts_of``, and stop."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not store.has_batch(batch_id):
+            latest = batch.agg(F.max(F.unix_micros(LANDING_TIME))).first()[0]
+            store.append(parts_of(batch), batch=batch_id, latest=latest)
 
-def _paths(state_dir: str) -> tuple[str, str]:
-    root = state_dir.rstrip("/")
-    return root, f"{root}/_stream_checkpoint"
+    (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/stream_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 # --- journeys --------------------------------------------------------------------
 
 def journeys_stream(spark: SparkSession, interactions: DataFrame, state_dir: str) -> DataFrame:
     """Keep stored journeys current from a stream of raw interactions; return the stored table."""
-    root, checkpoint = _paths(state_dir)
-    table = f"{root}/journeys"
-    run_available(interactions, lambda batch, _: INC.merge_journey_rows(spark, table, batch), checkpoint)
-    return INC._stored(spark, table, INC.JOURNEY_STORE).drop("bucket")
+    store = LoadStore(spark, state_dir)
+    store_available(interactions, store, lambda batch: {"journeys": INC.load_journeys(batch)})
+    store.compact("journeys", INC.JOURNEY_STORE, INC.combine_journeys)
+    return INC.stored_journeys(store)
 
 
 # --- engagement ------------------------------------------------------------------
@@ -66,143 +67,119 @@ def journeys_stream(spark: SparkSession, interactions: DataFrame, state_dir: str
 ENGAGEMENT_STORE = T.StructType([
     T.StructField("campaign_id", T.LongType()), T.StructField("reached", T.LongType()),
     T.StructField("opens", T.LongType()), T.StructField("clicks", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 
+def newest_engagement(rows: DataFrame) -> DataFrame:
+    """The newest figures of each campaign; none of the three ever falls, so they are the highest."""
+    return rows.groupBy("campaign_id").agg(*[F.max(c).alias(c) for c in ("reached", "opens", "clicks")])
+
+
 def campaign_engagement_stream(spark: SparkSession, interactions: DataFrame, state_dir: str) -> DataFrame:
     """Live reach, opens and clicks per campaign from a stream of raw interactions.
 
-    Journeys are stored bucketed by campaign, so a batch recomputes the
-    absolute figures of the campaigns it touched from their buckets only.
+    Only the figures of campaigns with new interactions are written anew.
     """
-    root, checkpoint = _paths(state_dir)
-    journeys = f"{root}/journeys_by_campaign"
-    table = f"{root}/engagement"
-
-    def apply(batch: DataFrame, _: int) -> None:
-        merged = INC.merge_journey_rows(spark, journeys, batch, bucket_keys=("campaign_id",))
-        touched = merged.select("bucket").distinct()
-        state = INC._stored(spark, journeys, INC.JOURNEY_STORE).join(touched, "bucket", "left_semi")
-        figures = (FN.campaign_engagement(state).withColumn("bucket", INC.bucket_of("campaign_id"))
-                   .select(*[f.name for f in ENGAGEMENT_STORE.fields]))
-        INC._overwrite_partitions(figures.checkpoint(eager=True), table, "bucket")
-
-    run_available(interactions, apply, checkpoint)
-    return INC._stored(spark, table, ENGAGEMENT_STORE).drop("bucket")
+    store = LoadStore(spark, state_dir)
+    journeys_stream(spark, interactions, state_dir)
+    added = store.added_since("journeys", INC.JOURNEY_STORE, store.version("engagement"))
+    if added is not None:
+        touched = added.select("campaign_id").distinct()
+        figures = FN.campaign_engagement(INC.combine_journeys(
+            store.read("journeys", INC.JOURNEY_STORE).join(touched, "campaign_id", "left_semi")))
+        store.append({"engagement": figures.select(*ENGAGEMENT_STORE.fieldNames())})
+    store.compact("engagement", ENGAGEMENT_STORE, newest_engagement)
+    return newest_engagement(store.read("engagement", ENGAGEMENT_STORE))
 
 
 # --- clean sales with quarantine -----------------------------------------------------
 
-QUARANTINE = T.StructType(list(source_schema("purchases").fields) + [
-    T.StructField("reason", T.StringType()), T.StructField("batch", T.LongType())])
+QUARANTINE = T.StructType([*source_schema("purchases").fields, T.StructField("reason", T.StringType())])
 
 
 def purchases_stream_dedup(spark: SparkSession, purchases: DataFrame, state_dir: str) -> DataFrame:
     """Validated, de-duplicated sales from a stream of raw purchases; return the stored table.
 
-    Invalid rows go to ``<state>/quarantine`` with the first rule they
-    fail, written to the partition of their batch id so a replayed batch
-    replaces rather than repeats them.
+    Invalid rows are set aside with the first rule they fail (see
+    ``quarantined_rows``); they count together with the sales of their batch.
     """
-    root, checkpoint = _paths(state_dir)
-    table = f"{root}/sales"
-    quarantine = f"{root}/quarantine"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rejected = (batch.withColumn("reason", C.purchase_rejection()).where(F.col("reason").isNotNull())
-                    .withColumn("batch", F.lit(batch_id).cast("long"))
-                    .select(*[f.name for f in QUARANTINE.fields]))
-        INC._overwrite_partitions(rejected, quarantine, "batch")
-        INC.merge_sale_rows(spark, table, batch, keep_after=False)
+    def parts(batch: DataFrame) -> dict[str, DataFrame]:
+        rejected = batch.withColumn("reason", C.purchase_rejection()).where(F.col("reason").isNotNull())
+        return {"quarantine": rejected.select(*QUARANTINE.fieldNames()), "sales": INC.load_sales(batch)}
 
-    run_available(purchases, apply, checkpoint)
-    return INC.stored_sales(spark, table)
+    store = LoadStore(spark, state_dir)
+    store_available(purchases, store, parts)
+    store.compact("sales", INC.SALES_STORE, INC.first_per_sale)
+    return INC.stored_sales(store)
 
 
 def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rows the purchase stream set aside, with their reasons."""
-    return INC._stored(spark, f"{state_dir.rstrip('/')}/quarantine", QUARANTINE).drop("batch")
+    return LoadStore(spark, state_dir).read("quarantine", QUARANTINE)
 
 
 # --- daily revenue with lateness -------------------------------------------------------
 
 DAILY_STORE = T.StructType([
     T.StructField("sale_date", T.DateType()), T.StructField("revenue", T.DecimalType(38, 2)),
-    T.StructField("sales", T.LongType()), T.StructField("sale_month", T.DateType()),
+    T.StructField("sales", T.LongType()),
 ])
-LATE_STORE = T.StructType([
-    T.StructField("sale_date", T.DateType()), T.StructField("late_rows", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
-WATERMARK_STORE = T.StructType([T.StructField("batch", T.LongType()),
-                                T.StructField("max_loaded_at", T.TimestampType())])
+LATE_STORE = T.StructType([T.StructField("sale_date", T.DateType()), T.StructField("late_rows", T.LongType())])
+
+
+def deadline(lateness_days: int) -> F.Column:
+    """00:00 UTC of the sale day plus ``lateness_days + 1`` days, in seconds since 1970."""
+    return (F.unix_date(F.col("sale_date")) + (lateness_days + 1)).cast("long") * 86400
+
+
+def daily_figures(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("sale_date").agg(F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
+                                          F.count(F.lit(1)).alias("sales"))
 
 
-def on_time(lateness_days: int = LATENESS_DAYS) -> F.Column:
-    """The row landed before 00:00 UTC of its sale day plus ``lateness_days + 1`` days."""
-    deadline = F.unix_date(F.col("sale_date")) + (lateness_days + 1)
-    return F.unix_seconds(F.col(LANDING_TIME)) < deadline.cast("long") * 86400
+def open_days(store: LoadStore) -> DataFrame:
+    """Figures so far of the sale days that are not closed."""
+    closed = store.read("closed", DAILY_STORE).select("sale_date")
+    return daily_figures(INC.stored_sales(store).join(closed, "sale_date", "left_anti"))
+
+
+def late_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sale_date").agg(F.sum("late_rows").cast("long").alias("late_rows"))
 
 
 def daily_revenue_stream(spark: SparkSession, purchases: DataFrame, state_dir: str,
                          lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Running revenue per sale day from a stream of raw purchases, counting late rows.
 
-    On-time rows are cleaned into their own stored sales; the days of a
-    month are recomputed whenever the month's on-time sales change. Late rows never change
-    revenue and are counted per sale day in the partition of their batch.
-    The highest landing time seen closes every day whose allowance has
-    passed (see ``closed_days``).
+    On-time rows are cleaned into stored sales. Late rows never change revenue
+    and are counted per sale day. Lateness is decided per row from its own
+    sale day and landing time rather than by an event-time watermark, whose
+    progress depends on how rows are split into batches.
 
-    Lateness is decided per row from its own sale day and landing time
-    rather than by an event-time watermark, whose progress depends on how
-    rows are split into batches; this keeps the result the same for any
-    batch sizes, stops and restarts.
+    Rows must arrive in landing order. Once a landing time past a day's
+    allowance was seen, no row can change that day's revenue or move a sale
+    out of it: the day is closed and its figures are written once.
     """
-    root, checkpoint = _paths(state_dir)
-    sales = f"{root}/on_time_sales"
-    daily = f"{root}/daily_revenue"
-    late = f"{root}/late_rows"
-    marks = f"{root}/watermark"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def parts(batch: DataFrame) -> dict[str, DataFrame]:
         dated = batch.where(F.col("sale_date").isNotNull())
-        late_counts = (dated.where(~on_time(lateness_days)).groupBy("sale_date")
-                       .agg(F.count(F.lit(1)).alias("late_rows"))
-                       .withColumn("batch", F.lit(batch_id).cast("long")))
-        INC._overwrite_partitions(late_counts, late, "batch")
-        before, after = INC.merge_sale_rows(spark, sales, dated.where(on_time(lateness_days)))
-        # Days are stored per month, so a batch rewrites whole months it touched.
-        months = INC.changed_days(before, after).select(month_start("sale_date").alias("sale_month")).distinct()
-        stored = (INC.stored_sales(spark, sales).withColumn("sale_month", month_start("sale_date"))
-                  .join(months, "sale_month", "left_semi"))
-        rows = (stored.groupBy("sale_date", "sale_month")
-                .agg(F.sum("amount").cast(MONEY_TOTAL).alias("revenue"), F.count(F.lit(1)).alias("sales"))
-                .select(*[f.name for f in DAILY_STORE.fields]))
-        INC._overwrite_partitions(rows.checkpoint(eager=True), daily, "sale_month")
-        (batch.agg(F.max(LANDING_TIME).alias("max_loaded_at"))
-         .select(F.lit(batch_id).cast("long").alias("batch"), "max_loaded_at")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(marks))
-
-    run_available(purchases, apply, checkpoint)
-    revenue = INC._stored(spark, daily, DAILY_STORE).drop("sale_month")
-    lates = INC._stored(spark, late, LATE_STORE).groupBy("sale_date").agg(
-        F.sum("late_rows").cast("long").alias("late_rows"))
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    return (revenue.join(lates, "sale_date", "full")
-            .select("sale_date", F.coalesce("revenue", zero).alias("revenue"),
+        on_time = F.unix_seconds(F.col(LANDING_TIME)) < deadline(lateness_days)
+        return {"sales": INC.load_sales(dated.where(on_time)),
+                "late": late_counts(dated.where(~on_time).withColumn("late_rows", F.lit(1)))}
+
+    store = LoadStore(spark, state_dir)
+    store_available(purchases, store, parts)
+    store.compact("sales", INC.SALES_STORE, INC.first_per_sale)
+    store.compact("late", LATE_STORE, late_counts)
+    seen = max((r["latest"] for r in store.entries() if r["latest"] is not None), default=None)
+    if seen is not None and store.added_since("sales", INC.SALES_STORE, store.version("closed")) is not None:
+        store.append({"closed": open_days(store).where(deadline(lateness_days) <= seen // 1_000_000)})
+    revenue = store.read("closed", DAILY_STORE).unionByName(open_days(store))
+    return (revenue.join(late_counts(store.read("late", LATE_STORE)), "sale_date", "full")
+            .select("sale_date", F.coalesce("revenue", F.lit(0).cast(MONEY_TOTAL)).alias("revenue"),
                     F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))
 
 
-def closed_days(spark: SparkSession, state_dir: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Sale days whose lateness allowance has passed the highest landing time seen."""
-    root = state_dir.rstrip("/")
-    mark = INC._stored(spark, f"{root}/watermark", WATERMARK_STORE).agg(F.max("max_loaded_at")).first()[0]
-    days = INC._stored(spark, f"{root}/daily_revenue", DAILY_STORE).select("sale_date")
-    if mark is None:
-        return days.where(F.lit(False))
-    deadline = (F.unix_date(F.col("sale_date")) + (lateness_days + 1)).cast("long") * 86400
-    return days.where(F.unix_seconds(F.lit(mark).cast("timestamp")) >= deadline)
+def closed_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Sale days whose figures are final."""
+    return LoadStore(spark, state_dir).read("closed", DAILY_STORE).select("sale_date")

@@ -100,3 +100,18 @@ def test_daily_revenue_lateness_and_closing(spark, scratch):
     assert got == {d1: (Decimal("10.00"), 1, 2), d2: (Decimal("12.00"), 2, 0)}
     # The highest landing time (2024-03-13 23:59) has passed day 1's allowance, not day 10's.
     assert [r["sale_date"] for r in ST.closed_days(spark, state).collect()] == [d1]
+
+
+def test_daily_revenue_is_the_same_in_one_batch_and_in_two(spark, scratch):
+    """Made-up sale that lands dated 1 May, then again dated 30 April."""
+    import datetime as dt
+    from decimal import Decimal
+    schema = "sale_id long, customer_id long, campaign_id long, amount double, sale_date date, loaded_at timestamp"
+    rows = [(1, 1, 1, 10.0, dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 9)),
+            (1, 1, 1, 10.0, dt.date(2024, 4, 30), dt.datetime(2024, 5, 2, 9))]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+    for files in (1, 2):
+        got = ST.daily_revenue_stream(spark, ST.read_stream(spark, f"{scratch}/landing/*", "purchases", files),
+                                      f"{scratch}/state{files}")
+        assert _rows(got) == [(dt.date(2024, 4, 30), Decimal("10.00"), 1, 0)]
