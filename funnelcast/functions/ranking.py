@@ -23,12 +23,12 @@ def _desc(c: str) -> Column:
 
 
 def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (),
-                    rank_col: str = "rank", buckets: int = RANK_BUCKETS) -> DataFrame:
+                    rank_col: str = "rank", buckets: int = RANK_BUCKETS, held: bool = False) -> DataFrame:
     """Add the dense rank of ``order`` (all descending, NULLs last) within ``partition``.
 
     Equal values share a rank and ranks have no gaps. The input is
     checkpointed once (cutting the lineage every later branch would
-    otherwise recompute). The distinct score tuples are split into ``buckets`` ranges
+    otherwise recompute), unless the caller already has it ``held``. The distinct score tuples are split into ``buckets`` ranges
     of the first order column by approximate quantiles (ties always fall in
     one bucket), ranked range by range in parallel, and offset by the number
     of distinct tuples in the higher ranges. Only per-bucket counts, at most
@@ -38,8 +38,9 @@ def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str
     """
     part = list(partition)
     order = list(order)
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    if not held:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     scores = df.select(*part, *order).distinct()
     primary = F.col(order[0]).cast("double")
     fractions = [i / buckets for i in range(1, buckets)]

@@ -22,15 +22,15 @@ from funnelcast.operators import revenue as R
 from funnelcast.plans import charts as CH
 from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
-from funnelcast.plans.reports import Base, build_base, performance
+from funnelcast.plans.reports import SourceBase, performance
 from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder, refreshed
 from funnelcast.sources.csv_lines import load_csv_sources, parse_feed, parse_sources
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
 
 
-def _base(spark: SparkSession, source_dir: str) -> Base:
-    return build_base(S.load_sources(spark, source_dir))
+def _base(spark: SparkSession, source_dir: str) -> SourceBase:
+    return SourceBase(lambda name: S.read_table(spark, source_dir, name))
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str, landing_time: bool = False) -> DataFrame:

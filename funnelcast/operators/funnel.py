@@ -105,13 +105,14 @@ def campaign_performance(campaigns: DataFrame, engagement: DataFrame, sales: Dat
     )
 
 
-def campaign_ranking(performance: DataFrame) -> DataFrame:
+def campaign_ranking(performance: DataFrame, held: bool = False) -> DataFrame:
     """Dense rank of campaigns by revenue, then conversion rate, both descending.
 
     Ties share a rank; the campaign id never breaks them. The rank is
-    computed without a single-partition window (see ``dense_rank_desc``).
+    computed without a single-partition window (see ``dense_rank_desc``, also
+    for ``held``).
     """
-    ranked = dense_rank_desc(performance, ["revenue", "conversion_rate"], rank_col="rank")
+    ranked = dense_rank_desc(performance, ["revenue", "conversion_rate"], rank_col="rank", held=held)
     return ranked.select(*PERFORMANCE_COLUMNS, "rank")
 
 

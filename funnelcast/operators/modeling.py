@@ -114,13 +114,15 @@ def _nearest(centres: list[list[float]], zcols: list[str]) -> F.Column:
     return best
 
 
-def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, max_refinements: int = 50,
-                            seed: int = 7) -> DataFrame:
+def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """Four value clusters of buying customers by standardised recency, frequency and spend.
 
     Spark ML's k-means proposes the partition; Lloyd steps on the cluster
     then run until every customer's nearest cluster mean is its own, so the
-    partition returned is a fixed point of the k-means rule.
+    partition returned is a fixed point of the k-means rule. Each step lowers
+    the distances to the means, so it ends; should rounding ever lead back to
+    means seen before, an error is raised rather than an unstable partition
+    returned.
     """
     cols = ["recency_days", "frequency", "monetary"]
     zcols = [f"z_{c}" for c in cols]
@@ -129,14 +131,18 @@ def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, max_refineme
         assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
         model = KMeans(k=k, seed=seed, tol=0.0, maxIter=100, featuresCol="features").fit(assembled)
         centres = [list(c) for c in model.clusterCenters()]
-        for _ in range(max_refinements):
+        moved, seen = True, set()
+        while moved:
+            state = tuple(x for centre in centres for x in centre)
+            if state in seen:
+                raise RuntimeError("the customer clusters do not settle")
+            seen.add(state)
             assigned = points.withColumn("cluster", _nearest(centres, zcols))
             means = {r["cluster"]: [r[z] for z in zcols]
                      for r in assigned.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in zcols]).collect()}
             updated = [means.get(i, centres[i]) for i in range(len(centres))]
-            if updated == centres:
-                break
-            centres = updated
+            changed = points.where(_nearest(centres, zcols) != _nearest(updated, zcols))
+            moved, centres = not changed.isEmpty(), updated
         result = points.withColumn("cluster", _nearest(centres, zcols).cast("int"))
         return result.select("customer_id", "cluster", "recency_days", "frequency", "monetary") \
             .checkpoint(eager=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,6 @@ from pyspark.sql import functions as F
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import revenue as R
-from funnelcast.plans.storage import ensure_checkpoint_dir
-from funnelcast.sources.schemas import Sources
 
 
 @dataclass(frozen=True)
@@ -26,23 +26,38 @@ class Base:
     enriched: DataFrame
 
 
-def build_base(raw: Sources) -> Base:
-    """Clean the sources and derive journeys and enriched sales (lazily)."""
-    contacts = C.clean_contacts(raw.contacts)
-    campaigns = C.clean_campaigns(raw.campaigns)
-    purchases = C.clean_purchases(raw.purchases)
-    journeys = FN.customer_journeys(C.normalise_flags(raw.interactions))
-    return Base(
-        contacts=contacts,
-        campaigns=campaigns,
-        interactions=C.clean_interactions(raw.interactions),
-        purchases=purchases,
-        journeys=journeys,
-        enriched=FN.enriched_purchases(purchases, contacts, campaigns),
-    )
+class SourceBase:
+    """The tables of ``Base`` derived from raw sources, each read only when first used."""
 
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
 
-def performance(base: Base) -> DataFrame:
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return C.clean_contacts(self._read("contacts"))
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return C.clean_campaigns(self._read("campaigns"))
+
+    @cached_property
+    def interactions(self) -> DataFrame:
+        return C.clean_interactions(self._read("interactions"))
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return C.clean_purchases(self._read("purchases"))
+
+    @cached_property
+    def journeys(self) -> DataFrame:
+        return FN.customer_journeys(C.normalise_flags(self._read("interactions")))
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return FN.enriched_purchases(self.purchases, self.contacts, self.campaigns)
+
+
+def performance(base: Base | SourceBase) -> DataFrame:
     return FN.campaign_performance(base.campaigns, FN.campaign_engagement(base.journeys),
                                    FN.campaign_sales(base.enriched))
 
@@ -52,20 +67,16 @@ REPORTS = ("campaign_performance", "revenue_by_city", "revenue_by_segment", "cam
 """The seven exported reports, in export order."""
 
 
-def reports(base: Base, perf: DataFrame | None = None) -> dict[str, DataFrame]:
+def reports(base: Base | SourceBase, perf: DataFrame) -> dict[str, DataFrame]:
     """The seven exported reports, each in its documented order.
 
-    The scorecard feeds two reports and the ranking, so it is checkpointed
-    once (in the session's shared checkpoint folder) and shared.
+    ``perf`` is the scorecard, held by the caller because two reports read it.
     """
-    if perf is None:
-        ensure_checkpoint_dir(base.campaigns.sparkSession)
-        perf = performance(base).checkpoint(eager=True)
     return {
         "campaign_performance": perf.orderBy(F.col("revenue").desc(), F.col("campaign_id")),
         "revenue_by_city": R.revenue_by_dimension(base.enriched, "city"),
         "revenue_by_segment": R.revenue_by_dimension(base.enriched, "segment"),
-        "campaign_ranking": FN.campaign_ranking(perf).orderBy("rank", "campaign_id"),
+        "campaign_ranking": FN.campaign_ranking(perf, held=True).orderBy("rank", "campaign_id"),
         "top_customers": R.top_customers(base.enriched),
         "opened_never_bought": FN.opened_never_bought(base.journeys, base.enriched, base.contacts)
         .orderBy("customer_id"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
-from funnelcast.plans.reports import Base, reports
+from funnelcast.plans.reports import Base, SourceBase, performance, reports
 from funnelcast.plans.storage import refreshed
 from funnelcast.sources.schemas import Sources
 from funnelcast.sources.sinks import FORMATS, check_format, read_report, write_by_month, write_report
@@ -107,16 +107,19 @@ def base_from_clean(clean: Sources) -> Base:
     )
 
 
-def export_from_base(spark: SparkSession, base: Base, root: str) -> DataFrame:
-    """Derive and write the seven reports, holding journeys and enriched sales meanwhile.
+def export_from_base(spark: SparkSession, base: Base | SourceBase, root: str) -> DataFrame:
+    """Derive and write the seven reports, holding journeys, enriched sales and the scorecard meanwhile.
 
-    The two base tables feed every report, so they are persisted for the
-    duration of the export and released afterwards, also on failure.
+    Several reports read these three, so they are persisted for the duration
+    of the export and released afterwards, also on failure. Nothing but the
+    reports is written to shared storage.
     """
     held = [base.journeys.persist(StorageLevel.MEMORY_AND_DISK),
             base.enriched.persist(StorageLevel.MEMORY_AND_DISK)]
+    scorecard = performance(base).persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(scorecard)
     try:
-        return export_reports(spark, reports(base), root)
+        return export_reports(spark, reports(base, scorecard), root)
     finally:
         for df in held:
             df.unpersist()

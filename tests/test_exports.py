@@ -137,3 +137,24 @@ def test_export_releases_held_data(spark, small, scratch):
     jobs.report_suite(spark, small, f"{scratch}/suite").collect()
     held = spark.sparkContext._jsc.sc().getPersistentRDDs()
     assert held.size() == 0
+
+
+def test_report_suite_leaves_only_its_outputs(spark, small, scratch):
+    import os
+    from funnelcast.plans.storage import shared_root
+
+    def stored():
+        root = shared_root(spark).removeprefix("file:")
+        return {f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names}
+
+    before = stored()
+    jobs.report_suite(spark, small, f"{scratch}/suite").collect()
+    assert stored() == before
+    assert sorted(os.listdir(f"{scratch}/suite")) == ["clean", "csv", "parquet"]
+
+
+def test_a_job_needs_only_the_tables_it_reads(spark, small, scratch):
+    import os
+    for name in ("contacts", "campaigns", "purchases"):
+        os.symlink(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert _rows(jobs.revenue_by_city(spark, scratch)) == _rows(jobs.revenue_by_city(spark, small))

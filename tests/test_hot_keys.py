@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from funnelcast import jobs
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import quality as Q
@@ -34,3 +35,20 @@ def test_hot_campaign_reach(spark):
         FN.customer_journeys(C.normalise_flags(df))).collect()}
     assert got[50001] == (20000, 10000, 5000)
     assert got[2] == (1, 1, 1)
+
+
+def test_buyers_are_not_aggregated_where_a_hot_campaign_is_gathered(spark, data_root):
+    """Without broadcasts, sales per buyer and campaign are summed on rows dealt by customer."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        plan = jobs.campaign_sales(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = plan.splitlines()
+    per_buyer = max(i for i, line in enumerate(lines) if "Aggregate(keys=[campaign_id" in line and "customer_id" in line)
+    join = next(line for line in lines[per_buyer:] if "SortMergeJoin" in line)
+    assert "SortMergeJoin [customer_id" in join
