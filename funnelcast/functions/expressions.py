@@ -95,6 +95,17 @@ def signed_percent(num: Column, den: Column) -> Column:
     return F.when(d > 0, signed / F.lit(100.0))
 
 
+def money_ratio(num: str | Column, den: str | Column) -> Column:
+    """num / den of two non-negative amounts as a double, rounded half up to 2 decimals from the exact fraction.
+
+    NULL when den is 0.
+    """
+    top = (col(num) * 100).cast("decimal(38,0)") * 200
+    cents = (col(den) * 100).cast("decimal(38,0)")
+    top, bottom = top + cents, cents * 2
+    return F.when(col(den) > 0, ((top - top % bottom) / bottom).cast("decimal(38,0)") / F.lit(100.0))
+
+
 def title_channel(c: str | Column) -> Column:
     """Normalised channel: surrounding spaces removed, each word title-cased.
 

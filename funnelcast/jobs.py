@@ -1,6 +1,6 @@
 """Ready-to-run jobs: each takes a session and the folder holding the source
-tables (``contacts``, ``campaigns``, ``interactions``, ``purchases`` and
-``inbound_lines`` as Parquet) and returns the job's result as a DataFrame.
+tables (``contacts``, ``campaigns``, ``interactions``, ``purchases``,
+``inbound_lines`` and ``campaign_costs`` as Parquet) and returns the job's result as a DataFrame.
 
 These are the entry points a scheduler or notebook calls; the building
 blocks they compose live in ``funnelcast.operators`` and ``funnelcast.plans``.
@@ -8,11 +8,14 @@ blocks they compose live in ``funnelcast.operators`` and ``funnelcast.plans``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.operators import approximate as AP
 from funnelcast.operators import attribution as AT
+from funnelcast.operators import behaviour as BH
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
@@ -271,8 +274,71 @@ def days_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return AT.days_to_purchase(b.enriched, b.journeys)
 
 
+# --- behaviour over time and return on spend -----------------------------------
+
+def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers and revenue per sequence of channels that led to the first purchase."""
+    b = _base(spark, source_dir)
+    return BH.conversion_paths(C.normalise_flags(_raw(spark, source_dir, "interactions")), b.campaigns, b.enriched)
+
+
+def customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contact data, engagement, purchases and the furthest stage of every clean contact."""
+    b = _base(spark, source_dir)
+    return BH.customer_profiles(b.contacts, C.normalise_flags(_raw(spark, source_dir, "interactions")), b.enriched)
+
+
+def journey_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days from first interaction to first open and first click, per clean campaign."""
+    return BH.journey_stage_durations(C.normalise_flags(_raw(spark, source_dir, "interactions")),
+                                      clean_campaigns(spark, source_dir))
+
+
+def message_frequency_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opens, clicks and purchases by how many messages a customer got in the 30 days before."""
+    b = _base(spark, source_dir)
+    return BH.message_frequency_response(b.interactions, b.campaigns, b.enriched)
+
+
+def purchase_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month, and for how much."""
+    return BH.purchase_retention_cohorts(_base(spark, source_dir).enriched)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and median days between consecutive purchases of a customer, per segment."""
+    return BH.repeat_purchase_interval(_base(spark, source_dir).enriched)
+
+
+def monthly_revenue_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue was restated as late and corrected sales landed."""
+    b = _base(spark, source_dir)
+    return R.monthly_revenue_revisions(_raw(spark, source_dir, "purchases", landing_time=True), b.contacts, b.campaigns)
+
+
+def campaign_return_on_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per unit of cost for every clean campaign and its channel (also reads ``campaign_costs``)."""
+    costs = R.campaign_costs(spark.read.parquet(S.table_path(source_dir, "campaign_costs")))
+    scored = (campaign_performance(spark, source_dir).select("campaign_id", "channel", "revenue")
+              .join(costs, "campaign_id", "left")
+              .withColumn("cost", F.coalesce("cost", F.lit(0).cast("decimal(38,2)"))))
+    ensure_checkpoint_dir(spark)
+    return R.campaign_return_on_spend(scored.checkpoint())
+
+
 # --- quality -------------------------------------------------------------------
 
+CATALOGUED = ("contacts", "campaigns", "interactions", "purchases", "campaign_costs")
+
+
+def source_catalog(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a catalogue of every source column (type, gaps, distinct values, range) and return that table."""
+    parts = [Q.column_catalog(spark.read.parquet(S.table_path(source_dir, name)), name) for name in CATALOGUED]
+    path = output_dir or fresh_folder(spark, "catalog")
+    reduce(DataFrame.unionByName, parts).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(refreshed(spark, path))
+
+
 def rejected_rows_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows removed by cleaning, per source and first failed rule."""
     return Q.rejected_rows_by_rule(S.load_sources(spark, source_dir))

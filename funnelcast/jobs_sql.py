@@ -2,7 +2,7 @@
 
 Each constant states what one job returns, directly over the raw tables
 registered as views named ``contacts``, ``campaigns``, ``interactions``,
-``purchases`` and ``inbound_lines``. The tests run them with DuckDB and
+``purchases``, ``inbound_lines`` and ``campaign_costs``. The tests run them with DuckDB and
 compare the answers with the Spark jobs. Money is rounded half up from the
 shortest decimal form of each double, and means and rates use integer
 division, exactly as the jobs do.
@@ -557,3 +557,145 @@ SELECT sale_id, customer_id, campaign_id, amount, sale_date, loaded_at, 'duplica
 """
 
 ALL["quarantine_invalid_purchases"] = QUARANTINE_INVALID_PURCHASES
+
+CONVERSION_PATHS = _with("""
+, buyers AS (SELECT customer_id, min(sale_date) AS first_sale, sum(amount) AS spend FROM enriched GROUP BY 1),
+steps AS (
+  SELECT customer_id, interaction_date, m.channel,
+         lag(m.channel) OVER (PARTITION BY customer_id ORDER BY interaction_date, m.channel) AS before
+  FROM clean_interactions i JOIN clean_campaigns m USING (campaign_id) JOIN buyers b USING (customer_id)
+  WHERE interaction_date <= first_sale),
+paths AS (
+  SELECT customer_id, string_agg(channel, ' > ' ORDER BY interaction_date, channel) AS path
+  FROM steps WHERE channel IS DISTINCT FROM before GROUP BY 1)
+SELECT coalesce(path, 'direct') AS path, count(*) AS customers, sum(spend)::DECIMAL(38,2) AS revenue
+FROM buyers LEFT JOIN paths USING (customer_id) GROUP BY 1""")
+
+CUSTOMER_PROFILES = _with("""
+, reach AS (SELECT customer_id, count(*) AS reached, sum(opened) AS opened, sum(clicked) AS clicked
+            FROM journeys GROUP BY 1),
+latest AS (SELECT customer_id, max(interaction_date) AS last_interaction FROM clean_interactions GROUP BY 1),
+sales AS (SELECT customer_id, count(*) AS purchases, sum(amount) AS spend, max(sale_date) AS last_purchase
+          FROM enriched GROUP BY 1)
+SELECT customer_id, name, age, city, segment, coalesce(reached, 0) AS campaigns_reached,
+       coalesce(opened, 0)::BIGINT AS campaigns_opened, coalesce(clicked, 0)::BIGINT AS campaigns_clicked,
+       last_interaction, coalesce(purchases, 0) AS purchases, coalesce(spend, 0)::DECIMAL(38,2) AS spend, last_purchase,
+       CASE WHEN purchases > 0 THEN 'bought' WHEN clicked > 0 THEN 'clicked' WHEN opened > 0 THEN 'opened'
+            WHEN reached > 0 THEN 'reached' ELSE 'none' END AS stage
+FROM clean_contacts LEFT JOIN reach USING (customer_id) LEFT JOIN latest USING (customer_id)
+LEFT JOIN sales USING (customer_id)""")
+
+JOURNEY_STAGE_DURATIONS = _with("""
+, firsts AS (
+  SELECT customer_id, campaign_id, min(interaction_date) AS f,
+         min(interaction_date) FILTER (WHERE opened = 1) AS o, min(interaction_date) FILTER (WHERE clicked = 1) AS c
+  FROM clean_interactions WHERE interaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT campaign_id, channel, count(*) AS journeys, count(o) AS opened_journeys, count(c) AS clicked_journeys,
+       avg(o - f) AS avg_days_to_open, avg(c - f) AS avg_days_to_click
+FROM firsts JOIN clean_campaigns USING (campaign_id) GROUP BY 1, 2""")
+
+MESSAGE_FREQUENCY_RESPONSE = _with(f"""
+, messages AS (
+  SELECT i.*, count(*) OVER (PARTITION BY customer_id ORDER BY interaction_date
+                             RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS recent,
+         EXISTS (SELECT 1 FROM enriched e WHERE e.customer_id = i.customer_id AND e.campaign_id = i.campaign_id
+                 AND e.sale_date >= i.interaction_date) AS bought
+  FROM clean_interactions i SEMI JOIN clean_campaigns USING (campaign_id) WHERE interaction_date IS NOT NULL),
+counts AS (
+  SELECT recent AS recent_messages, count(*) AS messages, sum(opened)::BIGINT AS opens, sum(clicked)::BIGINT AS clicks,
+         count(*) FILTER (WHERE bought) AS converted FROM messages GROUP BY 1)
+SELECT *, {_rate('opens', 'messages')} AS open_rate, {_rate('clicks', 'messages')} AS click_rate,
+       {_rate('converted', 'messages')} AS conversion_rate FROM counts""")
+
+PURCHASE_RETENTION_COHORTS = _with(f"""
+, cohorts AS (SELECT customer_id, min(sale_month) AS cohort_month FROM enriched GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+cells AS (
+  SELECT cohort_month, date_diff('month', cohort_month, sale_month)::INT AS months_since,
+         count(DISTINCT customer_id) AS buyers, sum(amount)::DECIMAL(38,2) AS revenue
+  FROM enriched JOIN cohorts USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, months_since, cohort_size, buyers, revenue, {_rate('buyers', 'cohort_size')} AS retention_rate
+FROM cells JOIN sizes USING (cohort_month)""")
+
+REPEAT_PURCHASE_INTERVAL = _with("""
+, gaps AS (SELECT customer_id, segment, sale_date - lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date)
+             AS days FROM enriched)
+SELECT segment, count(DISTINCT customer_id) AS repeat_customers, count(*) AS intervals, avg(days) AS avg_days,
+       median(days)::DOUBLE AS median_days
+FROM gaps WHERE days IS NOT NULL GROUP BY segment""")
+
+# Builds the state at the end of every month from scratch.
+MONTHLY_REVENUE_REVISIONS = _with("""
+, landings AS (SELECT *, date_trunc('month', loaded_at AT TIME ZONE 'UTC')::DATE AS landed FROM valid_purchases),
+months AS (SELECT DISTINCT landed AS known_month FROM landings),
+states AS (
+  SELECT known_month, customer_id, campaign_id, date_trunc('month', sale_date)::DATE AS sale_month,
+         CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY known_month, sale_id ORDER BY sale_date, customer_id ASC NULLS LAST,
+                                     campaign_id ASC NULLS LAST, amount) AS rn
+        FROM months JOIN landings ON landed <= known_month) WHERE rn = 1),
+figures AS (
+  SELECT sale_month, known_month, sum(amount) AS revenue, count(*) AS sales
+  FROM states SEMI JOIN clean_contacts USING (customer_id) SEMI JOIN clean_campaigns USING (campaign_id) GROUP BY 1, 2),
+complete AS (
+  SELECT sale_month, known_month, coalesce(revenue, 0) AS revenue, coalesce(sales, 0) AS sales
+  FROM (SELECT DISTINCT sale_month FROM figures) CROSS JOIN months LEFT JOIN figures USING (sale_month, known_month)),
+steps AS (
+  SELECT *, revenue - coalesce(lag(revenue) OVER w, 0) AS change, sales - coalesce(lag(sales) OVER w, 0) AS more
+  FROM complete WINDOW w AS (PARTITION BY sale_month ORDER BY known_month))
+SELECT sale_month, known_month, revenue::DECIMAL(38,2) AS revenue, sales, change::DECIMAL(38,2) AS revenue_change
+FROM steps WHERE change <> 0 OR more <> 0""")
+
+
+def _ratio(revenue: str, cost: str) -> str:
+    return (f"CASE WHEN {cost} > 0 THEN (({revenue} * 100)::HUGEINT * 200 + ({cost} * 100)::HUGEINT) "
+            f"// (({cost} * 100)::HUGEINT * 2) / 100.0 END::DOUBLE")
+
+
+CAMPAIGN_RETURN_ON_SPEND = _with(f"""
+, bookings AS (
+  SELECT DISTINCT * FROM campaign_costs
+  WHERE amount > 0 AND NOT isnan(amount) AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) IS NOT NULL),
+costs AS (SELECT campaign_id, sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2))) AS cost FROM bookings GROUP BY 1),
+scored AS (SELECT campaign_id, channel, revenue, coalesce(cost, 0)::DECIMAL(38,2) AS cost
+           FROM performance LEFT JOIN costs USING (campaign_id)),
+channels AS (SELECT channel, sum(revenue)::DECIMAL(38,2) AS channel_revenue, sum(cost)::DECIMAL(38,2) AS channel_cost
+             FROM scored GROUP BY 1),
+returns AS (SELECT *, {_ratio('channel_revenue', 'channel_cost')} AS channel_return FROM channels),
+ranked AS (SELECT *, dense_rank() OVER (ORDER BY channel_return DESC NULLS LAST)::INT AS channel_rank FROM returns)
+SELECT campaign_id, channel, revenue, cost, {_ratio('revenue', 'cost')} AS return_on_spend, channel_revenue,
+       channel_cost, channel_return, channel_rank FROM scored JOIN ranked USING (channel)""")
+
+
+def _column(source: str, name: str, kind: str) -> str:
+    number, day = kind in ("bigint", "int", "double"), kind in ("date", "timestamp")
+    real = f"CASE WHEN NOT isnan({name}::DOUBLE) THEN {name}::DOUBLE END" if number else "NULL"
+    date = f"({name} AT TIME ZONE 'UTC')::DATE" if kind == "timestamp" else name if day else "NULL"
+    return (f"SELECT '{source}' AS source, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
+            f"count(*) - count({name}) AS null_rows, count(DISTINCT {name}) AS distinct_values, "
+            f"min({real})::DOUBLE AS min_number, max({real})::DOUBLE AS max_number, min({date})::DATE AS first_day, "
+            f"max({date})::DATE AS last_day, {f'max(length({name}))' if kind == 'string' else 'NULL'}::INT AS max_length "
+            f"FROM {source}")
+
+
+SOURCE_CATALOG = " UNION ALL ".join(_column(source, *column.split()) for source, columns in {
+    "contacts": "customer_id bigint, name string, age int, city string, segment string",
+    "campaigns": "campaign_id bigint, campaign_name string, channel string, start_date date, end_date date",
+    "interactions": "customer_id bigint, campaign_id bigint, opened int, clicked int, interaction_date date, "
+                    "loaded_at timestamp",
+    "purchases": "sale_id bigint, customer_id bigint, campaign_id bigint, amount double, sale_date date, "
+                 "loaded_at timestamp",
+    "campaign_costs": "cost_id bigint, campaign_id bigint, amount double, cost_date date",
+}.items() for column in columns.split(", "))
+
+ALL.update({
+    "conversion_paths": CONVERSION_PATHS,
+    "customer_profiles": CUSTOMER_PROFILES,
+    "journey_stage_durations": JOURNEY_STAGE_DURATIONS,
+    "message_frequency_response": MESSAGE_FREQUENCY_RESPONSE,
+    "purchase_retention_cohorts": PURCHASE_RETENTION_COHORTS,
+    "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL,
+    "monthly_revenue_revisions": MONTHLY_REVENUE_REVISIONS,
+    "campaign_return_on_spend": CAMPAIGN_RETURN_ON_SPEND,
+    "source_catalog": SOURCE_CATALOG,
+})

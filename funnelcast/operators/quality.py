@@ -199,3 +199,34 @@ def late_arrivals_report(interactions: DataFrame, purchases: DataFrame) -> DataF
 def keyed_only(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key columns are all present."""
     return df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+
+
+def column_catalog(table: DataFrame, source: str) -> DataFrame:
+    """One row per column of ``table``: type, rows, gaps, exact distinct values and range.
+
+    All columns are turned into (column, value) rows and counted per value
+    before the shuffle, so the table is read once and a frequent value costs
+    one row per task. NaN is a value but no part of a range; 0.0 equals -0.0.
+    """
+    def described(name: str, kind: str) -> Column:
+        c, none = F.col(name), F.lit(None)
+        number = c.cast("double") if kind in ("bigint", "int", "double") else none
+        day = c if kind == "date" else utc_day(c) if kind.startswith("timestamp") else none
+        # Adding 0.0 turns -0.0 into 0.0; instants are told apart by their microseconds.
+        exact = c + F.lit(0.0) if kind == "double" else F.unix_micros(c) if kind.startswith("timestamp") else c
+        return F.struct(F.lit(name).alias("column_name"),
+                        F.lit("timestamp" if kind.startswith("timestamp") else kind).alias("data_type"),
+                        exact.cast("string").alias("value"), number.cast("double").alias("number"),
+                        day.cast("date").alias("day"),
+                        (F.length(c) if kind == "string" else none).cast("int").alias("length"))
+
+    values = table.select(F.inline(F.array(*[described(name, kind) for name, kind in table.dtypes])))
+    counted = (values.groupBy("column_name", "data_type", "value", "number", "day", "length")
+               .agg(F.count(F.lit(1)).alias("n")))
+    number = F.when(~F.isnan("number"), F.col("number"))
+    return (counted.groupBy(F.lit(source).alias("source"), "column_name", "data_type")
+            .agg(F.sum("n").alias("row_count"),
+                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                 F.count("value").alias("distinct_values"),
+                 F.min(number).alias("min_number"), F.max(number).alias("max_number"),
+                 F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max("length").alias("max_length")))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.functions.expressions import MONEY_TOTAL, mean_money, month_start, percent, signed_percent, total_money
-from funnelcast.functions.ranking import top_k, top_k_per_group
+from funnelcast.functions.expressions import (MONEY_TOTAL, mean_money, money, money_ratio, month_start, percent,
+                                              signed_percent, total_money, utc_day, valid_amount)
+from funnelcast.functions.ranking import dense_rank_desc, top_k, top_k_per_group
+from funnelcast.operators.cleaning import PURCHASE_ORDER, keep_first, purchases_valid
 
 
 def revenue_by_dimension(enriched: DataFrame, dimension: str) -> DataFrame:
@@ -151,3 +153,56 @@ def campaign_start_month_cohorts(performance: DataFrame, campaigns: DataFrame) -
             .agg(F.count(F.lit(1)).alias("campaigns"), F.sum("reached").cast("long").alias("reached"),
                  F.sum("buyers").cast("long").alias("buyers"), total_money("revenue").alias("revenue"))
             .withColumn("conversion_rate", percent("buyers", "reached")))
+
+
+def campaign_costs(costs: DataFrame) -> DataFrame:
+    """(campaign_id, cost): the valid bookings of each campaign; rows with one cost_id are copies and count once."""
+    return (costs.where(F.col("campaign_id").isNotNull() & valid_amount("amount")).dropDuplicates(["cost_id"])
+            .groupBy("campaign_id").agg(total_money(money("amount")).alias("cost")))
+
+
+def campaign_return_on_spend(scored: DataFrame) -> DataFrame:
+    """Revenue per unit of cost for each campaign and its channel, with the dense rank of the channel.
+
+    ``scored`` has campaign_id, channel, revenue and cost, and is read several
+    times, so the caller should hold it.
+    """
+    channels = (scored.groupBy("channel").agg(total_money("revenue").alias("channel_revenue"),
+                                              total_money("cost").alias("channel_cost"))
+                .withColumn("channel_return", money_ratio("channel_revenue", "channel_cost")))
+    ranked = dense_rank_desc(channels, ["channel_return"], rank_col="channel_rank", held=True)
+    return (scored.join(ranked, "channel")
+            .select("campaign_id", "channel", "revenue", "cost", money_ratio("revenue", "cost").alias("return_on_spend"),
+                    "channel_revenue", "channel_cost", "channel_return", "channel_rank"))
+
+
+def monthly_revenue_revisions(purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How each sale month's revenue changed with every month in which sales landed.
+
+    ``purchases`` are raw rows with their landing time. The copy of a sale that
+    counts can be displaced by a copy that lands later. Each such change takes
+    the old copy's amount from its month and adds the new one's, so only changes
+    are summed and no state of an earlier month is built again.
+    """
+    landed = purchases.where(purchases_valid()).withColumn("known_month", month_start(utc_day("loaded_at")))
+    best = keep_first(landed, ["sale_id", "known_month"], PURCHASE_ORDER)
+    # NULLs sort first in a struct, so a flag before each nullable column puts them last.
+    order = [c for name in PURCHASE_ORDER for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    history = Window.partitionBy("sale_id").orderBy("known_month")
+    standing = F.min(F.struct(*order)).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    changed = (best.select("sale_id", "known_month", standing.alias("new"))
+               .withColumn("old", F.lag("new").over(history)).where(~F.col("new").eqNullSafe(F.col("old"))))
+    steps = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("sale")),
+                    F.struct(F.lit(-1).alias("sign"), F.col("old").alias("sale")))
+    moves = (changed.select("known_month", F.inline(steps)).where(F.col("sale").isNotNull())
+             .select("known_month", "sign", "sale.customer_id", "sale.campaign_id",
+                     month_start("sale.sale_date").alias("sale_month"), money("sale.amount").alias("amount"))
+             .join(campaigns.select("campaign_id"), "campaign_id").join(contacts.select("customer_id"), "customer_id"))
+    monthly = (moves.groupBy("sale_month", "known_month")
+               .agg(total_money(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")))
+                    .alias("revenue_change"), F.sum("sign").alias("sales_change"))
+               .where("revenue_change != 0 or sales_change != 0"))
+    so_far = Window.partitionBy("sale_month").orderBy("known_month")
+    return monthly.select("sale_month", "known_month",
+                          F.sum("revenue_change").over(so_far).cast(MONEY_TOTAL).alias("revenue"),
+                          F.sum("sales_change").over(so_far).alias("sales"), "revenue_change")

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("contacts", "campaigns", "interactions", "purchases", "inbound_lines")
+TABLES = ("contacts", "campaigns", "interactions", "purchases", "inbound_lines", "campaign_costs")
 
 DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                  "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp"}
