@@ -16,6 +16,7 @@ from funnelcast.llm.links import connected_components
 from funnelcast.llm.mixing import mix_sources, repeat_documents, source_targets
 from funnelcast.llm.near_duplicates import link_documents
 from funnelcast.llm.packing import pack_documents, plan_bins
+from funnelcast.llm.repeated_lines import remove_repeated_lines, split_units
 from funnelcast.llm.repeated_passages import remove_repeated_passages
 from funnelcast.llm.toxicity import CharacterModel, document_toxicity, restore, restored_words
 from funnelcast.llm.vectors import link_vectors, nearest_vectors
@@ -74,6 +75,22 @@ def test_short_passages_are_refused(docs):
         remove_repeated_passages(docs, length=100)
 
 
+def test_only_the_first_of_equal_lines_stays(spark):
+    rows = [(2, "Share  this\r\n\nown é\nshare this\nlast"), (1, "first\nSHARE THIS\n\nfirst"), (None, "LAST\nnew"),
+            (3, "twin\n"), (3, "twin\n"), (None, None), (4, "")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), keep_text=True)
+    left = sorted(((r.doc_id or 9, r.text, [tuple(s) for s in r.removed]) for r in got.collect()))
+    assert left == [(1, "first\nSHARE THIS\n\n", [(18, 5)]), (2, "\nown é\nlast", [(0, 13), (21, 11)]),
+                    (3, "", [(0, 5)]), (3, "twin\n", []), (4, "", []), (9, "", []), (9, "new", [(0, 5)])]
+
+
+def test_repeated_paragraphs_go_whole(spark):
+    assert split_units(b"\na\nb\n \n\nc", paragraphs=True) == [b"\n", b"a\nb\n \n\n", b"c"]
+    rows = [(1, "a\nb\n\nc"), (2, "a\n\nA\nb\n\nd")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), paragraphs=True, keep_text=True)
+    assert {r.doc_id: r.text for r in got.collect()} == {1: "a\nb\n\nc", 2: "a\n\nd"}
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_duplicates_equal_brute_force(docs, texts, width):
     def shingles(text):
@@ -226,6 +243,7 @@ def test_archives_round_trip(spark, scratch):
 
 
 def test_empty_tables(spark, nothing, scratch):
+    assert remove_repeated_lines(nothing).count() == 0
     assert remove_repeated_passages(nothing).count() == link_documents(nothing).count() == 0
     assert pack_documents(nothing).count() == mix_sources(nothing).count() == 0
     assert identify_language(nothing, fit_profiles(nothing)).count() == 0
