@@ -8,7 +8,7 @@ a lost executor costs at most the stage in progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.language import UNDETERMINED, fit_profiles, identify_language
@@ -25,25 +25,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0)).select(docs.columns)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A number for each row that does not depend on its doc_id alone; only rows equal in all columns share it."""
+    # Hashing skips NULLs, so their places are hashed too.
+    return F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    dropped = link_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near duplicates: the one with the smallest doc_id, NULL last."""
+    keyed = docs.withColumn("row_key", row_key(docs))
+    classes = (link_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+               .select(F.col("doc_id").alias("linked_key"), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = (keyed.select("row_key", "doc_id").distinct().join(classes, F.col("row_key") == F.col("linked_key"))
+            .groupBy("component_id").agg(first).select(F.col("first.row_key").alias("kept_key")))
+    return (keyed.dropDuplicates(["row_key"]).join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+            .select(docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur more than once out of the texts; documents of which nothing is left go."""
-    left = (remove_repeated_passages(docs, keep_text=True).where("text != ''")
-            .select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text")))
+    # The other columns travel in place of the id, so no row has to be found again by its doc_id.
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    left = remove_repeated_passages(docs.select(others.alias("doc_id"), "text"), keep_text=True).where("text != ''")
     kinds = dict(docs.dtypes)
-    texts = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast(kinds.get("n_chars", "long"))}
-    return (docs.drop("text", "n_chars").join(left, F.col("doc_id") == F.col("left_id"))
-            .select(*(texts.get(c, F.col(c)).alias(c) for c in docs.columns)))
+    texts = {"text": F.col("text"), "n_chars": F.length("text").cast(kinds.get("n_chars", "long"))}
+    return left.select(*(texts.get(c, F.col("doc_id").getField(c)).alias(c) for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its target share of words."""
-    return repeat_documents(docs, mix_sources(docs))
+    # Rows are numbered in a stored copy, as equal rows must be told apart too. What they hold decides the sample.
+    rows = stored(docs.withColumn("row_key", row_key(docs)).withColumn("given_id", F.col("doc_id"))
+                  .withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    mixed = repeat_documents(rows, mix_sources(rows, draw_by="row_key"))
+    return mixed.withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,19 +47,20 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (1
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, draw_by: str = "doc_id") -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies, taken).
 
     ``docs`` needs doc_id, text and source. A document without words is never
     repeated nor left out by chance: it counts no words and gets as many
     whole copies as its source's documents do. The same input and seed give
-    the same mix. The driver holds one number per source, not per document.
+    the same mix. Rows draw their numbers by ``draw_by``. The driver holds one number per source, not per document.
 
     The sample stops before the document that would exceed the target; of the
     documents not taken, one more joins if its size brings the total nearer.
     """
     spark = docs.sparkSession
-    doc = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    doc = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                             F.xxhash64(F.lit(seed), draw_by).alias("draw")), "sizes")
     sizes = {r[0]: r[1] for r in doc.groupBy("source").agg(F.sum("size")).collect()}
     targets = source_targets(sizes, weights, max_repeats)
     plan = []
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
         plan.append((source, sizes[source], target, whole, max(0.0, ratio - whole)))
     plan = spark.createDataFrame(plan, "at string, source_size long, target double, whole int, chance double")
 
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) + F.lit(0.5)) / F.lit(float(1 << 40))
+    u = (F.pmod("draw", F.lit(1 << 40)) + F.lit(0.5)) / F.lit(float(1 << 40))
     ranked = (doc.join(plan, doc.source.eqNullSafe(plan["at"]))
               .withColumn("u", u)
               .withColumn("rank", F.when(F.col("chance") > 0, (F.col("u") / (1 - F.col("u")))

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from funnelcast.llm.fingerprints import BASE, Fingerprints, mixed
 from funnelcast.llm.links import by_tile
@@ -192,27 +193,29 @@ def shard_documents(docs: DataFrame) -> DataFrame:
 
         def packed() -> pa.RecordBatch:
             body = BETWEEN.join([*texts, b""])
+            each = pa.concat_arrays(ids)
             return pa.RecordBatch.from_arrays(
-                [pa.array([int.from_bytes(os.urandom(8)) >> 1]), pa.array([ids], pa.list_(pa.int64())),
+                [pa.array([int.from_bytes(os.urandom(8)) >> 1]), pa.ListArray.from_arrays([0, len(each)], each),
                  pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
                  pa.array([[hashlib.sha256(t).digest() for t in texts]], pa.list_(pa.binary())),
                  pa.array([len(body)]), pa.array([pa.compress(body, "zstd", asbytes=True)], pa.binary())],
                 ["shard", "doc_ids", "sizes", "digests", "size", "body"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for i, text in enumerate(batch.column("text")):
                 text = text.as_buffer().to_pybytes() if text.is_valid else b""
                 if texts and held + len(text) > SHARD_BYTES:
                     yield packed()
                     ids, texts, held = [], [], 0
-                ids.append(doc_id)
+                ids.append(batch.column("doc_id").slice(i, 1))
                 texts.append(text)
                 held += len(text)
         if texts:
             yield packed()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        gather, "shard long, doc_ids array<long>, sizes array<long>, digests array<binary>, size long, body binary")
+    schema = StructType().add("shard", "long").add("doc_ids", ArrayType(docs.schema["doc_id"].dataType))
+    rest = StructType.fromDDL("sizes array<long>, digests array<binary>, size long, body binary")
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(gather, StructType([*schema, *rest]))
 
 
 def equal_documents(shards: DataFrame, length: int) -> DataFrame:
@@ -232,9 +235,11 @@ def equal_documents(shards: DataFrame, length: int) -> DataFrame:
                  .alias("copies")))
 
 
-def each_shard(df: DataFrame, work: Callable[[dict, Shard], Iterator[tuple]], schema: str) -> DataFrame:
+def each_shard(df: DataFrame, work: Callable[[dict, Shard], Iterator[tuple]],
+               schema: str | StructType) -> DataFrame:
     """Apply ``work`` to every row of a table of shards and its unpacked text."""
-    names = [part.split()[0] for part in schema.split(", ")]
+    parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = parsed.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -250,9 +255,6 @@ def each_shard(df: DataFrame, work: Callable[[dict, Shard], Iterator[tuple]], sc
                         [pa.array(column, arrow.field(name).type) for column, name in zip(out, names, strict=True)],
                         names)
 
-    from pyspark.sql.types import StructType
-
-    parsed = StructType.fromDDL(schema)
     return df.mapInArrow(run, parsed)
 
 
@@ -271,7 +273,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_text: b
     of ``docs`` (doc_id, text), where ``removed`` lists (start, size) of the removed
     runs in bytes of the original text; with ``keep_text`` also the text left,
     without characters that a removal cut apart. Passages are judged on the
-    input, may overlap, and do not cross documents. A NULL text is empty. Ids may be NULL or repeated.
+    input, may overlap, and do not cross documents. A NULL text is empty. Ids may be NULL,
+    repeated and of any type: they are only passed on.
 
     ``length`` must be at least 190, so that every passage holds ``DEPTH`` common phrases.
     """
@@ -324,9 +327,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_text: b
                                  zip([0, *end], [*begin, b - a], strict=True))) if keep_text else out
 
     checked = passages.select(F.col("of"), F.col("found").alias("checked"))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,size:long>>"
-    return each_shard(known.join(checked, F.col("shard") == F.col("of"), "left").drop("of"), cut_out,
-                      schema + ", text string" * keep_text)
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(
+        "n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,size:long>>"
+        + ", text string" * keep_text)])
+    return each_shard(known.join(checked, F.col("shard") == F.col("of"), "left").drop("of"), cut_out, schema)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

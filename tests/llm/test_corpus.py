@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from funnelcast.llm.language import document_languages, fit_profiles, identify_language
 from funnelcast.llm.links import connected_components
 from funnelcast.llm.mixing import mix_sources, repeat_documents, source_targets
@@ -242,6 +243,21 @@ def test_archives_round_trip(spark, scratch):
         assert capture.response.body == ("" if again else html or "")
 
 
+def test_stages_keep_rows_with_repeated_or_missing_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 90) for _ in range(4))
+    rows = [(1, a, "x", 0), (1, a, "x", 0), (2, b, "x", 0), (2, c, "y", 0), (None, d, "x", 0), (None, d, "y", 0), (7, a, "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "").localCheckpoint()
+    assert Counter((r.doc_id, r.text) for r in once.collect()) == Counter([(1, a), (2, b), (2, c), (None, d)])
+    left = corpus_pipeline.drop_repeated_passages(spark, once, "")
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(str(r.asDict() and type(r)(**r.asDict() | {"n_chars": len(r.text)}))
+                                                      for r in once.collect())
+    equal = spark.createDataFrame([(None, "one two", "x", 7)] * 3 + [(5, "one two", "x", 7)] * 2, docs.schema)
+    assert Counter(r.doc_id for r in corpus_pipeline.mix_by_source(spark, equal, "").collect()) == {None: 3, 5: 2}
+
+
 def test_empty_tables(spark, nothing, scratch):
     assert remove_repeated_lines(nothing).count() == 0
     assert remove_repeated_passages(nothing).count() == link_documents(nothing).count() == 0
