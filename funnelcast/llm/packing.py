@@ -11,6 +11,7 @@ each length and looks up the place of every number in the plan.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -37,18 +38,23 @@ _encoders: dict = {}
 
 
 def token_encoder(tokenizer_dir: str):
-    """A function from text to the ids of the 50k byte-level vocabulary; special-token strings are plain text."""
+    """A function from text to the ids of the 50k byte-level vocabulary; added tokens in a text get their own ids."""
     if tokenizer_dir not in _encoders:
         import tiktoken
 
         with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        general, fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+            added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+        general, fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                          for name, pattern in (("general", SPLIT), ("fast", SPLIT_SINGLE_SPACES)))
         two_spaces = re.compile(r"[\s\x1c-\x1f\x85]{2}")
 
         def encode(text: str) -> list[int]:
-            return (general if two_spaces.search(text) else fast).encode_ordinary(text)
+            encoding = general if two_spaces.search(text) else fast
+            if any(token in text for token in added):
+                return encoding.encode(text, allowed_special="all")
+            return encoding.encode_ordinary(text)
 
         _encoders[tokenizer_dir] = encode
     return _encoders[tokenizer_dir]

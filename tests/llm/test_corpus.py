@@ -10,13 +10,14 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from funnelcast.llm.language import document_languages, fit_profiles, identify_language
 from funnelcast.llm.links import connected_components
 from funnelcast.llm.mixing import mix_sources, repeat_documents, source_targets
 from funnelcast.llm.near_duplicates import link_documents
-from funnelcast.llm.packing import pack_documents, plan_bins
+from funnelcast.llm.packing import pack_documents, plan_bins, token_encoder
 from funnelcast.llm.repeated_lines import remove_repeated_lines, split_units
 from funnelcast.llm.repeated_passages import remove_repeated_passages
 from funnelcast.llm.toxicity import CharacterModel, document_toxicity, restore, restored_words
@@ -126,6 +127,16 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, texts):
         assert held.ids.iloc[-1][-1] == 0
 
 
+def test_added_tokens_in_texts_get_their_own_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    encode = token_encoder(folder)
+    assert encode("<|endoftext|>") == [50256]
+    for text in ("a <|endoftext|> b", "a  <|endoftext|>  b\n\n", "<|endoftext|><|endoftext|>é", "x\n<|endoftext|>'s",
+                 "<|endoftext|", "<<|endoftext|>>", "<|ENDOFTEXT|> 12  ", "tail <|endoftext|> "):
+        assert encode(text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_every_piece_and_pairs_large_ones():
     counts = {60: 5, 40: 5, 35: 2, 33: 7, 10: 13, 1: 4}
     used: Counter = Counter()
