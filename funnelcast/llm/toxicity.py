@@ -29,7 +29,7 @@ LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i"}
 #: Costs in nats: reading a look-alike, dropping a separator, a repeated character, and one that may be a letter.
 LOOK_COST, DROP_COST, REPEAT_COST, LOST_COST = 1.0, 1.5, 1.0, 8.0
-#: The model is fitted on about so many labelled documents at most.
+#: The rules are fitted on about so many labelled documents at most.
 SAMPLE_DOCUMENTS = 25_000
 #: Word beginnings of these lengths are features, besides whole words.
 BEGINNINGS = (4, 5, 6, 7)
@@ -128,21 +128,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_
             .select("text", F.col("toxic").cast("int").alias("toxic")))
 
 
-def fit_characters(sample: DataFrame) -> CharacterModel:
-    """Letter pairs of all plain words of the sample. The driver gets one row per pair, of the 5000 most frequent."""
+def fit_characters(docs: DataFrame) -> CharacterModel:
+    """Letter pairs of the different plain words of every document.
+
+    Each batch counts its words before their pairs, and Spark adds up the
+    counts. The driver gets one row per pair, which the alphabets in use bound.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs: dict[tuple[str, str], int] = {}
+            words: Counter[str] = Counter()
             for text in batch.column("text"):
-                for word in set(PLAIN.findall(text.as_py().lower())):
-                    for pair in zip("^" + word, word + "$", strict=True):
-                        pairs[pair] = pairs.get(pair, 0) + 1
+                words.update(set(PLAIN.findall((text.as_py() or "").lower())))
+            pairs: dict[tuple[str, str], int] = {}
+            for word, n in words.items():
+                for pair in zip("^" + word, word + "$", strict=True):
+                    pairs[pair] = pairs.get(pair, 0) + n
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in pairs], pa.string()),
                                               pa.array([b for _, b in pairs], pa.string()),
                                               pa.array(list(pairs.values()), pa.int64())], ["a", "b", "n"])
 
-    pairs = (sample.select("text").mapInArrow(count, "a string, b string, n long")
-             .groupBy("a", "b").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "a", "b").limit(5000))
+    pairs = (docs.select("text").mapInArrow(count, "a string, b string, n long")
+             .groupBy("a", "b").agg(F.sum("n").alias("n")))
     return CharacterModel({(r["a"], r["b"]): r["n"] for r in pairs.collect()})
 
 
@@ -202,7 +208,7 @@ def choose_rules(toxic: list[set[str]], clean: dict[str, int]) -> dict[str, floa
 def fit_rules(words: DataFrame) -> dict[str, float]:
     """Rules from the stored sample of restored words. The driver gets what the bounded sample's toxic rows hold."""
     toxic = words.where("toxic > 0")
-    often = feature_counts(toxic).where(F.col("n") >= LEAST_GAIN).orderBy(F.desc("n"), "feature").limit(200_000)
+    often = feature_counts(toxic).where(F.col("n") >= LEAST_GAIN)
     total = {r[0]: r[1] for r in often.collect()}
     clean = {r[0]: r[1] for r in feature_counts(words.where("toxic = 0"), frozenset(total)).collect()}
     telling = frozenset(name for name, n in total.items() if n > CLEAN_COST * clean.get(name, 0))
@@ -234,7 +240,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out(4, 2))
     sample = stored(labelled_sample(docs, labels), "labelled")
-    model = fit_characters(sample)
+    model = fit_characters(docs)
     rules = fit_rules(stored(with_words(sample, model), "words"))
     return (score_toxicity(docs, model, rules)
             .select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted"))

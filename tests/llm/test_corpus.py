@@ -20,7 +20,7 @@ from funnelcast.llm.near_duplicates import link_documents
 from funnelcast.llm.packing import pack_documents, plan_bins, token_encoder
 from funnelcast.llm.repeated_lines import remove_repeated_lines, split_units
 from funnelcast.llm.repeated_passages import remove_repeated_passages
-from funnelcast.llm.toxicity import CharacterModel, document_toxicity, restore, restored_words
+from funnelcast.llm.toxicity import CharacterModel, document_toxicity, fit_characters, restore, restored_words
 from funnelcast.llm.vectors import link_vectors, nearest_vectors
 from funnelcast.llm.warc import assemble_captures, read_records, write_archives
 
@@ -195,6 +195,13 @@ def test_disguised_words_are_restored():
     assert restored_words("", str) == restored_words(" ... ", str) == set()
 
 
+def test_every_letter_pair_counts(spark):
+    letters = [chr(0x4E00 + i) for i in range(6000)]
+    rows = [(a + b,) for a, b in zip(letters, letters[1:], strict=False)] + [(None,), ("...",)]
+    model = fit_characters(spark.createDataFrame(rows, "text string"))
+    assert all(pair in model.cost for pair in zip(letters, letters[1:], strict=False))
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = document_toxicity(spark, folder).where("held_out").toPandas()
