@@ -1,23 +1,14 @@
-"""Removing passages that occur more than once, from merged Burrows-Wheeler transforms of shards.
-
-A transform over single bytes would need one refinement per byte of the
-passage length. Texts are therefore first cut into phrases at places that
-their own bytes determine, so that equal passages are cut alike, and the
-transform is built over phrases:
-
-1. Each shard of documents gets the Burrows-Wheeler transform of its phrases.
-2. Refinement extends the common prefix of every row by one phrase: a row's
-   block and the phrase before it give the block of the row it maps to. After
-   k steps rows lie in one block if they share their first k phrases.
-3. Merging interleaves the shards' blocks. Each shard sends one entry per
-   block, not per row, and a block whose interleaved size is above one is a
-   repeated interval. No shard's suffixes are sorted again, and no frequent
-   passage gathers in one task.
-
-Every passage of ``length`` bytes holds ``DEPTH`` whole phrases that any copy
-has too, so each repeated passage starts in a repeated interval. What starts
-there is then checked byte by byte: passages of the full length are compared
-by 64-bit fingerprints, again one entry per shard and passage.
+"""Removing passages that occur more than once, found by hashes of phrases and confirmed by fingerprints.
+
+1. Texts are cut into phrases at places that their own bytes determine, so
+   that equal passages are cut alike.
+2. Every place where a phrase starts gets a hash of its next ``DEPTH`` phrases.
+   Each shard of documents sends its different hashes once, so no frequent
+   passage gathers in one task, and a hash that occurs twice is repeated.
+3. Every passage of ``length`` bytes holds ``DEPTH`` whole phrases that any copy
+   has too, so only passages at repeated hashes need a check. They are
+   compared over their full length by 64-bit fingerprints, again one entry
+   per shard and passage.
 """
 
 from __future__ import annotations
@@ -82,50 +73,21 @@ def cuts(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(over_reach(around, np.maximum) == value)
 
 
-class Transform:
-    """The Burrows-Wheeler transform of a shard's phrases.
-
-    ``rows`` lists the suffixes in order, ``before`` the phrase before each
-    (the transform) and ``moved`` the row that starts with that phrase.
-    """
-
-    def __init__(self, phrases: np.ndarray):
-        order = np.unique(phrases, return_inverse=True)[1].astype(np.int64)
-        width, n = 1, len(phrases)
-        while width < 2 * DEPTH:
-            after = np.concatenate([order[width:], np.full(min(width, n), -1)]) + 1
-            order = np.unique(order * (n + 1) + after, return_inverse=True)[1]
-            width *= 2
-        self.rows = np.argsort(order, kind="stable")
-        row_of = np.empty(n, np.int64)
-        row_of[self.rows] = np.arange(n)
-        self.before = phrases[self.rows - 1]
-        self.moved = row_of[self.rows - 1]
-
-    def blocks(self, depth: int) -> np.ndarray:
-        """A number per suffix that is equal for those that share their first ``depth`` phrases."""
-        block = np.zeros(len(self.rows), np.uint64)
-        for _ in range(depth):
-            refined = np.empty_like(block)
-            refined[self.moved] = mixed(block * np.uint64(BASE) + self.before)
-            block = refined
-        by_place = np.empty_like(block)
-        by_place[self.rows] = block
-        return by_place
-
-
-def phrase_blocks(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases start in a shard, and the block of each at the full depth."""
+def phrase_hashes(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases start in a shard, and a hash of the next ``DEPTH`` phrases from each."""
     at = cuts(shard.text)
     if len(at) <= DEPTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     phrases = Fingerprints(shard.text).of(at, np.append(at[1:], len(shard.text)))
     # The last phrases of a shard wrap around; no passage holds them whole.
-    return at, Transform(phrases).blocks(DEPTH)
+    hashes = np.zeros(len(at), np.uint64)
+    for _ in range(DEPTH):
+        hashes = mixed(np.roll(hashes, -1) * np.uint64(BASE) + phrases)
+    return at, hashes
 
 
 def passages_to_check(shard: Shard, at: np.ndarray, repeated: np.ndarray, skip: np.ndarray, length: int) -> np.ndarray:
-    """Starts of passages whose common phrases lie in a repeated interval, outside documents to ``skip``."""
+    """Starts of passages whose common phrases are repeated, outside documents to ``skip``."""
     good = shard.passage_starts(length)
     for i in np.flatnonzero(skip):
         good[shard.starts[i]:shard.ends[i]] = False
@@ -150,8 +112,8 @@ def deal(shard_id: int, entries: np.ndarray, buckets: int) -> Iterator[tuple[int
 DEALT = "bucket int, shard long, entries binary, several binary"
 
 
-def interleave(dealt: DataFrame) -> DataFrame:
-    """(shard, found): per shard, the entries of each bucket whose interleaved size is above one."""
+def merge_entries(dealt: DataFrame) -> DataFrame:
+    """(shard, found): per shard, the entries of each bucket that occur more than once in all shards."""
     def merge(bucket: pa.Table) -> pa.RecordBatch | None:
         parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in bucket.column("entries")]
         several = [p[np.unpackbits(np.frombuffer(s.as_buffer(), np.uint8), count=len(p)).astype(bool)]
@@ -286,22 +248,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_text: b
     while buckets * BUCKET_ENTRIES * REACH // 2 < total:
         buckets *= 2
 
-    def send_blocks(row: dict, shard: Shard) -> Iterator[tuple]:
-        yield from deal(row["shard"], phrase_blocks(shard)[1], buckets)
+    def send_hashes(row: dict, shard: Shard) -> Iterator[tuple]:
+        yield from deal(row["shard"], phrase_hashes(shard)[1], buckets)
 
-    blocks = stored(interleave(each_shard(shards.drop("digests", "doc_ids"), send_blocks, DEALT)), "blocks")
+    phrases = stored(merge_entries(each_shard(shards.drop("digests", "doc_ids"), send_hashes, DEALT)), "phrases")
     copies = stored(equal_documents(shards, length), "copies")
-    known = (shards.drop("digests").join(blocks, F.col("shard") == F.col("of"), "left").drop("of")
+    known = (shards.drop("digests").join(phrases, F.col("shard") == F.col("of"), "left").drop("of")
              .join(copies, F.col("shard") == F.col("copied"), "left").drop("copied"))
 
     def candidates(row: dict, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Passages to check with their fingerprints; which documents are copies, and which stand for theirs."""
-        at, block = phrase_blocks(shard)
+        at, hashes = phrase_hashes(shard)
         copy, first = np.zeros((2, len(shard.starts)), bool)
         for c in row["copies"] or []:
             copy[c["place"]] = True
             first[c["place"]] = c["first"]
-        start = passages_to_check(shard, at, repeated_entries(block, row["found"], buckets), copy & ~first, length)
+        start = passages_to_check(shard, at, repeated_entries(hashes, row["found"], buckets), copy & ~first, length)
         return start, Fingerprints(shard.text).of(start, start + length), copy, first
 
     def send_passages(row: dict, shard: Shard) -> Iterator[tuple]:
@@ -310,7 +272,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_text: b
         again = np.repeat(first, shard.ends - shard.starts + 1)[start]
         yield from deal(row["shard"], np.concatenate([print_, print_[again]]), buckets)
 
-    passages = stored(interleave(each_shard(known.drop("doc_ids"), send_passages, DEALT)), "passages")
+    passages = stored(merge_entries(each_shard(known.drop("doc_ids"), send_passages, DEALT)), "passages")
 
     def cut_out(row: dict, shard: Shard) -> Iterator[tuple]:
         start, print_, copy, _ = candidates(row, shard)
