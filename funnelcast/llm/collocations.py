@@ -6,8 +6,8 @@ frequent ones of a level are numbered by falling frequency, texts become
 sequences of these numbers, and neighbouring numbers are counted as pairs.
 
 Texts are turned into chunks of number sequences once. Each chunk has its own
-small numbering of what it holds; the numbers of frequent phrases are joined to
-it, so no task needs the whole vocabulary. Inside a chunk, the grid of number
+small numbering of what it holds, and gets back the numbers of those phrases that
+are frequent in all chunks together, so no task needs the whole vocabulary. Inside a chunk, the grid of number
 pairs is split into tiles. The frequent numbers are low, so most pairs fall
 into a few tiles, which are counted by direct addressing; all sparse tiles are
 counted by sorting their coordinates. Spark adds up the counts of the chunks.
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelcast.llm.tables import read_table, stored
 
@@ -130,17 +131,38 @@ def pair_chunks(chunks: DataFrame) -> DataFrame:
         pairs, "chunk long, sequence binary, keys array<long>, counts array<long>")
 
 
-def frequency_ranked(counts: DataFrame) -> DataFrame:
-    """``counts`` with an ``id``: 0, 1, ... by falling ``a``. Only sizes of partitions are numbered in one task."""
-    others = [c for c in counts.columns if c != "a"]
-    placed = stored(counts.repartitionByRange(F.desc("a"), *others).sortWithinPartitions(F.desc("a"), *others)
-                    .withColumn("place", F.monotonically_increasing_id()), "ranked")
-    part = F.shiftright("place", 33)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
-              .select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
-    return (placed.withColumn("part", part).join(starts, "part")
-            .withColumn("id", F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)).drop("part", "place", "start"))
+def frequent_entries(entries: DataFrame, by: list[str], min_count: int) -> DataFrame:
+    """The chunks' ``entries`` (chunk, place, n) whose key ``by`` occurs ``min_count`` times in all chunks together.
+
+    Adds ``a``, the occurrences of the key, ``id``, its number by falling ``a``
+    from 0 on, and ``first``, true for one entry of each key. The driver holds one
+    number per partition.
+    """
+    total = F.sum("n").over(Window.partitionBy(*by))
+    kept = entries.withColumn("a", total).where(F.col("a") >= min_count).select("chunk", "place", *by, "a")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, rank = None, -1
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in by]
+            first = np.zeros(batch.num_rows, bool)
+            for key in keys:
+                first[1:] |= key[1:] != key[:-1]
+            first[0] = last != tuple(key[0] for key in keys)
+            ranks = rank + np.cumsum(first)
+            last, rank = tuple(key[-1] for key in keys), ranks[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks), pa.array(first)], names)
+
+    ranged = (kept.repartitionByRange(F.desc("a"), *by).sortWithinPartitions(F.desc("a"), *by)
+              .withColumn("part", F.spark_partition_id()))
+    schema = StructType([*ranged.schema]).add("rank", "long").add("first", "boolean")
+    names = schema.names
+    ranked = stored(ranged.mapInArrow(number, schema), "frequent")
+    sizes = dict(ranked.groupBy("part").agg(F.max("rank") + 1).collect())
+    starts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0)))]).tolist()
+    return ranked.withColumn("id", F.get(F.lit(starts), F.col("part")) + F.col("rank")).drop("part", "rank")
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -154,28 +176,23 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
         return (chunks.select("chunk", *by, F.posexplode(F.arrays_zip("keys", "counts")).alias("place", "entry"))
                 .select("chunk", *by, "place", F.col("entry.keys").alias("key"), F.col("entry.counts").alias("n")))
 
-    def frequent(found: DataFrame, *by: str) -> DataFrame:
-        counts = found.groupBy(*by).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-        return stored(frequency_ranked(counts), "frequent")
-
     chunks = stored(word_chunks(docs), "words")
-    found = entries(chunks, "lang")
-    totals = found.groupBy("lang").agg(F.sum("n").alias("n"))
-    by = ["lang", "key"]
-    known = frequent(found, *by)
-    phrases = known.select("lang", F.col("key").alias("phrase"), F.lit(1).alias("n_words"), "a", "id",
-                           F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"))
+    words = entries(chunks, "lang")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    found = frequent_entries(words, ["lang", "key"], min_count)
+    phrases = found.where("first").select(
+        "lang", F.col("key").alias("phrase"), F.lit(1).alias("n_words"), "a", "id",
+        F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"))
     levels = [phrases]
     for n_words in range(2, max_words + 1):
         local = F.shiftleft(F.col("place").cast("long") + 1, 32).bitwiseOR(F.col("id"))
-        ids = found.join(known, by).groupBy("chunk").agg(F.collect_list(local).alias("ids"))
+        ids = found.groupBy("chunk").agg(F.collect_list(local).alias("ids"))
         chunks = stored(pair_chunks(chunks.select("chunk", "sequence").join(ids, "chunk")), "pairs")
-        found, by = entries(chunks), ["key"]
-        known = frequent(found, *by)
+        found = frequent_entries(entries(chunks), ["key"], min_count)
         first = phrases.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("begin"))
         last = phrases.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("end"))
-        phrases = stored(known.select("id", "a", F.shiftright("key", 32).alias("left"),
-                                      F.col("key").bitwiseAND(0xFFFFFFFF).alias("right"))
+        phrases = stored(found.where("first").select("id", "a", F.shiftright("key", 32).alias("left"),
+                                                     F.col("key").bitwiseAND(0xFFFFFFFF).alias("right"))
                          .join(first, "left").join(last, "right")
                          .select("lang", F.concat_ws(" ", "begin", "end").alias("phrase"), F.lit(n_words).alias("n_words"),
                                  "a", "id", "left", "right"), "phrases")
