@@ -14,63 +14,50 @@ from pyspark.sql import functions as F
 
 from funnelcast.plans.storage import ensure_checkpoint_dir
 
-RANK_BUCKETS = 64
-"""Range buckets per ranked group; each bucket is ranked in its own task."""
+RANGES_PER_DOUBLING = 8
+"""Ranges into which the values between a number and its double are split; each range is ranked in its own task."""
 
 
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
-def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (),
-                    rank_col: str = "rank", buckets: int = RANK_BUCKETS, held: bool = False) -> DataFrame:
-    """Add the dense rank of ``order`` (all descending, NULLs last) within ``partition``.
+def value_range(value: Column) -> Column:
+    """A number that never falls as ``value`` grows, equal for values of similar size; NULL is lowest, NaN highest."""
+    x = value.cast("double")
+    size = F.floor(F.log2(F.abs(x) + 1) * RANGES_PER_DOUBLING)
+    return (F.when(x.isNull(), F.lit(-(1 << 20))).when(F.isnan(x), F.lit(1 << 20))
+            .otherwise(F.signum(x).cast("int") * F.least(size, F.lit(1 << 19)).cast("int")))
 
-    Equal values share a rank and ranks have no gaps. The input is
-    checkpointed once (cutting the lineage every later branch would
-    otherwise recompute), unless the caller already has it ``held``. The distinct score tuples are split into ``buckets`` ranges
-    of the first order column by approximate quantiles (ties always fall in
-    one bucket), ranked range by range in parallel, and offset by the number
-    of distinct tuples in the higher ranges. Only per-bucket counts, at most
-    ``buckets + 1`` rows per group, are ever combined in one place, and the
-    join back onto the rows is an equi-join that adaptive execution can split
-    when one score is shared by many rows.
+
+def dense_rank_desc(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (), rank_col: str = "rank",
+                    then: Sequence[str] = (), held: bool = False) -> DataFrame:
+    """Add the dense rank of ``order`` (descending, then ``then`` ascending, NULLs last) within ``partition``.
+
+    Equal values share a rank and ranks have no gaps. The input is checkpointed
+    once, so that it is not computed for the scores and again for the rows, unless
+    the caller already has it ``held``. The distinct scores are split into ranges of the first order column, which must be a number, ranked
+    range by range in parallel, and offset by the number of scores in the higher
+    ranges. Only the sizes of the ranges, a few hundred per group, are ever
+    combined in one place. The join back onto the rows is an equi-join that
+    adaptive execution can split when many rows share one score.
     """
-    part = list(partition)
-    order = list(order)
+    part, keys = list(partition), [*partition, *order, *then]
     if not held:
         ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    scores = df.select(*part, *order).distinct()
-    primary = F.col(order[0]).cast("double")
-    fractions = [i / buckets for i in range(1, buckets)]
-    quantiles = F.percentile_approx(primary, fractions, 1000)
-    if part:
-        bounds = scores.groupBy(*part).agg(quantiles.alias("_bounds"))
-        scored = scores.join(bounds, part)
-        cut = F.col("_bounds")
-    else:
-        # One global list of at most ``buckets - 1`` boundaries.
-        found = scores.agg(quantiles.alias("_bounds")).first()["_bounds"] or []
-        scored = scores
-        cut = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast("array<double>")
-    bucketed = scored.withColumn(
-        "_bucket", F.when(primary.isNull(), F.lit(buckets)).otherwise(F.size(F.filter(cut, lambda b: b > primary))))
-    if part:
-        bucketed = bucketed.drop("_bounds")
-    group = part or []
-    local = bucketed.withColumn(
-        "_local_rank",
-        F.dense_rank().over(Window.partitionBy(*group, "_bucket").orderBy(*[_desc(c) for c in order])))
-    sizes = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = (local.join(offsets, [*group, "_bucket"])
-              .select(*part, *order, (F.col("_offset") + F.col("_local_rank")).cast("int").alias(rank_col)))
-    keys = [*part, *order]
-    r = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in keys], rank_col)
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
-    return df.join(r, cond, "inner").drop(*[f"_r_{c}" for c in keys])
+        df = df.checkpoint()
+    scores = df.select(*keys).distinct().withColumn("_range", value_range(F.col(order[0])))
+    in_order = [*map(_desc, order), *(F.col(c).asc_nulls_last() for c in then)]
+    local = scores.withColumn("_local_rank", F.dense_rank().over(Window.partitionBy(*part, "_range").orderBy(*in_order)))
+    sizes = scores.groupBy(*part, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*part).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*(F.col(c).alias(f"_o_{c}") for c in part), F.col("_range").alias("_o_range"),
+                           F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_offset"))
+    same_range = [F.col("_range") == F.col("_o_range"), *(F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in part)]
+    ranks = local.join(offsets, same_range).select(
+        *(F.col(c).alias(f"_r_{c}") for c in keys), (F.col("_offset") + F.col("_local_rank")).cast("int").alias(rank_col))
+    return (df.join(ranks, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys])
+            .drop(*(f"_r_{c}" for c in keys)))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.functions.ranking import top_k
+from funnelcast.functions.ranking import dense_rank_desc, top_k
 from funnelcast.operators import revenue as R
 
 
@@ -17,8 +17,9 @@ def metric_series(df: DataFrame, label: Column, value: Column, order: list[Colum
                   limit: int | None = None) -> DataFrame:
     """Project a report to (position, label, value) in ``order``, NULL values as 0.0.
 
-    ``limit`` of None or 0 keeps every row. Positioning runs on the limited
-    or already aggregated table only.
+    ``limit`` of None or 0 keeps every row. All rows are numbered in one task, so
+    without a limit the table must be small by nature, such as one row per month;
+    see ``revenue_series`` for any other.
     """
     src = top_k(df, order, limit) if limit else df
     w = Window.orderBy(*order)
@@ -27,6 +28,13 @@ def metric_series(df: DataFrame, label: Column, value: Column, order: list[Colum
                       F.coalesce(value.cast("double"), F.lit(0.0)).alias("value"))
 
 
+def revenue_series(by_label: DataFrame, label: str) -> DataFrame:
+    """Revenue of every value of ``label``, highest first and then by label, numbered range by range in parallel."""
+    numbered = dense_rank_desc(by_label.select(label, "revenue"), ["revenue"], rank_col="position", then=[label])
+    return numbered.select("position", F.col(label).alias("label"),
+                           F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("value"))
+
+
 def monthly_revenue_series(monthly: DataFrame) -> DataFrame:
     """The monthly revenue line: yyyy-mm-dd labels and double values, oldest first."""
     return metric_series(monthly, F.date_format("sale_month", "yyyy-MM-dd"), F.col("revenue"),
@@ -81,9 +89,7 @@ def dashboard_figures(performance: DataFrame, by_segment: DataFrame, monthly: Da
                       F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("value")),
         totals.select(F.lit("total_sales").alias("panel"), *one,
                       F.coalesce(F.col("total_sales").cast("double"), F.lit(0.0)).alias("value")),
-        _tag(metric_series(by_segment, F.col("segment"), F.col("revenue"),
-                           [F.col("revenue").desc(), F.col("segment").asc_nulls_last()]),
-             "segment_revenue", "panel"),
+        _tag(revenue_series(by_segment, "segment"), "segment_revenue", "panel"),
         _tag(monthly_revenue_series(monthly), "monthly_revenue", "panel"),
         _tag(metric_series(performance, F.col("campaign_name"), F.col("revenue"),
                            [F.col("revenue").desc(), F.col("campaign_id").asc()], k),

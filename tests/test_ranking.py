@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions import ranking as RK
+from funnelcast.plans import charts as CH
 
 
 def _expected(df, part, order):
@@ -36,3 +37,18 @@ def test_top_k_per_group_breaks_ties_by_key(spark):
     top = RK.top_k_per_group(df, ["city"], [F.col("spend").desc(), F.col("id").asc()], 3)
     got = sorted((r["city"], r["position"], r["id"]) for r in top.collect())
     assert got == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 9)]
+
+
+def test_rank_orders_odd_numbers_and_breaks_ties_by_label(spark):
+    values = [None, float("nan"), float("inf"), -float("inf"), -3.5, -0.2, 0.0, 0.1, 1e300, 7.0, 7.0]
+    df = spark.createDataFrame([(v, None if i == 9 else f"l{i}") for i, v in enumerate(values)], "v double, label string")
+    ranked = RK.dense_rank_desc(df, ["v"], rank_col="position", then=["label"])
+    w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("label").asc_nulls_last())
+    expected = df.withColumn("position", F.row_number().over(w))
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_every_segment_is_numbered_outside_a_single_task(spark):
+    df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", 9.0), (None, 1.0)], "segment string, revenue double")
+    got = sorted(map(tuple, CH.revenue_series(df, "segment").collect()))
+    assert got == [(1, "c", 9.0), (2, "a", 5.0), (3, "b", 5.0), (4, None, 1.0)]
