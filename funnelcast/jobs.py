@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.operators import approximate as AP
 from funnelcast.operators import attribution as AT
+from funnelcast.operators import audiences as AU
 from funnelcast.operators import behaviour as BH
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import cleaning as C
@@ -27,7 +28,7 @@ from funnelcast.plans import incremental as INC
 from funnelcast.plans import suite as SU
 from funnelcast.plans.reports import SourceBase, performance
 from funnelcast.plans.storage import ensure_checkpoint_dir, fresh_folder, refreshed
-from funnelcast.sources.csv_lines import load_csv_sources, parse_feed, parse_sources
+from funnelcast.sources.csv_lines import FEEDS, load_csv_sources, parse_feed, parse_sources, unreadable_fields as lost_fields
 from funnelcast.sources import schemas as S
 from funnelcast.streaming import streams as ST
 
@@ -274,6 +275,40 @@ def days_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return AT.days_to_purchase(b.enriched, b.journeys)
 
 
+def last_touch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue credited to the campaign of the last message before each sale."""
+    b = _base(spark, source_dir)
+    return AT.last_touch_revenue(b.enriched, C.normalise_flags(_raw(spark, source_dir, "interactions")), b.campaigns)
+
+
+def channel_removal_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of a sale and the revenue left if a channel were dropped."""
+    b = _base(spark, source_dir)
+    return BH.channel_removal_effect(C.normalise_flags(_raw(spark, source_dir, "interactions")), b.campaigns, b.enriched)
+
+
+def matched_campaign_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers each campaign reached against what alike customers it did not reach suggest."""
+    b = _base(spark, source_dir)
+    return AU.matched_campaign_lift(b.contacts, b.campaigns, C.normalise_flags(_raw(spark, source_dir, "interactions")),
+                                    b.enriched)
+
+
+# --- audiences -----------------------------------------------------------------
+
+def audience_set_reach(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every clean campaign's audience; the exact reach of every run of campaign months."""
+    b = _base(spark, source_dir)
+    path = output_dir or fresh_folder(spark, "audiences")
+    AU.campaign_audiences(b.journeys, b.campaigns).write.mode("overwrite").parquet(path)
+    return AU.audience_set_reach(spark.read.parquet(refreshed(spark, path)), b.campaigns)
+
+
+def campaigns_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of campaigns that share at least five buyers, with their lift."""
+    return AU.campaigns_bought_together(_base(spark, source_dir).enriched)
+
+
 # --- behaviour over time and return on spend -----------------------------------
 
 def conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,6 +335,18 @@ def message_frequency_response(spark: SparkSession, source_dir: str) -> DataFram
     return BH.message_frequency_response(b.interactions, b.campaigns, b.enriched)
 
 
+def time_to_purchase_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, the share of customers still without a purchase so many days after its first message."""
+    b = _base(spark, source_dir)
+    return BH.time_to_purchase_survival(b.contacts, C.normalise_flags(_raw(spark, source_dir, "interactions")),
+                                        b.campaigns, b.enriched)
+
+
+def revenue_outlier_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with unusually high or low revenue for their weekday."""
+    return R.revenue_outlier_days(_base(spark, source_dir).enriched)
+
+
 def purchase_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by month of first purchase: how many buy again in each later month, and for how much."""
     return BH.purchase_retention_cohorts(_base(spark, source_dir).enriched)
@@ -380,6 +427,22 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                   _raw(spark, source_dir, "purchases", landing_time=True))
 
 
+def daily_load_checks(spark: SparkSession, source_dir: str, alerts_dir: str | None = None) -> DataFrame:
+    """Status of every day's load of interactions and sales; those not ``ok`` are written as alerts."""
+    checks = Q.daily_load_checks(_raw(spark, source_dir, "interactions", landing_time=True),
+                                 _raw(spark, source_dir, "purchases", landing_time=True))
+    path = alerts_dir or fresh_folder(spark, "load_alerts")
+    checks.where("status != 'ok'").coalesce(1).write.mode("overwrite").parquet(path)
+    return checks
+
+
+def unreadable_fields(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every landed CSV value that the fixed schemas lose to a table of its own; return that table."""
+    lines, path = _lines(spark, source_dir), output_dir or fresh_folder(spark, "unreadable_fields")
+    reduce(DataFrame.unionByName, (lost_fields(lines, feed) for feed in FEEDS)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(refreshed(spark, path))
+
+
 # --- chart and dashboard data --------------------------------------------------
 
 def monthly_revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:

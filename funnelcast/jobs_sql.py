@@ -699,3 +699,111 @@ ALL.update({
     "campaign_return_on_spend": CAMPAIGN_RETURN_ON_SPEND,
     "source_catalog": SOURCE_CATALOG,
 })
+
+LAST_TOUCH_REVENUE = _with("""
+, messages AS (
+  SELECT customer_id, interaction_date AS day, min(campaign_id) AS credited
+  FROM clean_interactions SEMI JOIN clean_campaigns USING (campaign_id) WHERE interaction_date IS NOT NULL GROUP BY 1, 2),
+credits AS (
+  SELECT e.campaign_id, e.amount, m.credited
+  FROM enriched e ASOF LEFT JOIN messages m ON e.customer_id = m.customer_id AND e.sale_date >= m.day)
+SELECT credited AS campaign_id, count(*) AS sales, sum(amount)::DECIMAL(38,2) AS revenue,
+       count(*) FILTER (WHERE campaign_id = credited) AS own_sales
+FROM credits GROUP BY 1""")
+
+# Compares every reached customer with every contact.
+MATCHED_CAMPAIGN_LIFT = _with("""
+, pairs AS (
+  SELECT m.campaign_id, m.start_date, c.customer_id, c.city, c.segment, max(i.customer_id) IS NOT NULL AS touched,
+         coalesce(bool_or(i.interaction_date BETWEEN m.start_date AND m.start_date + 29), false) AS reached
+  FROM clean_campaigns m CROSS JOIN clean_contacts c
+  LEFT JOIN clean_interactions i ON i.campaign_id = m.campaign_id AND i.customer_id = c.customer_id
+  GROUP BY ALL),
+states AS (
+  SELECT p.campaign_id, p.city, p.segment, p.customer_id, touched, reached,
+         coalesce(bool_or(sale_date BETWEEN start_date - 90 AND start_date - 1), false) AS before,
+         coalesce(bool_or(sale_date BETWEEN start_date AND start_date + 29), false)::INT AS buys
+  FROM pairs p LEFT JOIN enriched e ON e.customer_id = p.customer_id
+  GROUP BY ALL),
+cells AS (
+  SELECT campaign_id, count(*) FILTER (WHERE reached) AS customers, sum(buys) FILTER (WHERE reached) AS buyers,
+         avg(buys) FILTER (WHERE NOT touched) AS share
+  FROM states GROUP BY campaign_id, city, segment, before)
+SELECT campaign_id, sum(customers)::BIGINT AS customers, sum(buyers)::BIGINT AS buyers,
+       sum(customers * share) AS expected_buyers,
+       CASE WHEN sum(customers * share) > 0 THEN sum(buyers) / sum(customers * share) END AS lift
+FROM cells WHERE customers > 0 AND share IS NOT NULL GROUP BY campaign_id""")
+
+AUDIENCE_SET_REACH = _with("""
+, started AS (
+  SELECT campaign_id, channel, date_trunc('month', start_date)::DATE AS month FROM clean_campaigns
+  UNION ALL SELECT campaign_id, NULL, date_trunc('month', start_date)::DATE FROM clean_campaigns),
+months AS (SELECT DISTINCT channel, month FROM started),
+runs AS (SELECT a.channel, a.month AS from_month, b.month AS to_month
+         FROM months a JOIN months b ON a.channel IS NOT DISTINCT FROM b.channel AND a.month <= b.month)
+SELECT r.channel, from_month, to_month, count(DISTINCT s.campaign_id) AS campaigns,
+       count(DISTINCT j.customer_id) AS reached, count(DISTINCT j.customer_id) FILTER (WHERE opened = 1) AS opened
+FROM runs r JOIN started s ON s.channel IS NOT DISTINCT FROM r.channel AND s.month BETWEEN from_month AND to_month
+LEFT JOIN journeys j ON j.campaign_id = s.campaign_id GROUP BY ALL""")
+
+TIME_TO_PURCHASE_SURVIVAL = _with("""
+, first_sales AS (SELECT customer_id, min(sale_date) AS sold FROM enriched GROUP BY 1),
+begins AS (
+  SELECT channel, customer_id, min(interaction_date) AS begin
+  FROM clean_interactions JOIN clean_campaigns USING (campaign_id) SEMI JOIN clean_contacts USING (customer_id)
+  WHERE interaction_date IS NOT NULL GROUP BY 1, 2),
+waits AS (
+  SELECT channel, sold, coalesce(sold, (SELECT max(sale_date) FROM enriched)) - begin AS days
+  FROM begins LEFT JOIN first_sales USING (customer_id)),
+ends AS (SELECT channel, days, count(*) AS purchases FROM waits WHERE days >= 0 AND sold IS NOT NULL GROUP BY 1, 2),
+risks AS (SELECT e.*, (SELECT count(*) FROM waits w WHERE w.channel = e.channel AND w.days >= e.days) AS at_risk FROM ends e)
+SELECT channel, days::INT AS days, at_risk, purchases,
+       product(1 - purchases / at_risk) OVER (PARTITION BY channel ORDER BY days) AS share_waiting
+FROM risks""")
+
+REVENUE_OUTLIER_DAYS = _with("""
+, days AS (
+  SELECT day::DATE AS day, coalesce(sum(amount), 0)::DECIMAL(38,2) AS revenue
+  FROM (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS day FROM enriched)
+  LEFT JOIN enriched ON sale_date = day GROUP BY 1),
+near AS (
+  SELECT a.day, a.revenue, b.revenue AS other
+  FROM days a JOIN days b ON abs(a.day - b.day) <= 91 AND (a.day - b.day) % 7 = 0),
+centres AS (SELECT day, revenue, median(other::DECIMAL(18,4)) AS expected FROM near GROUP BY 1, 2),
+spreads AS (
+  SELECT day, revenue, expected, median(abs(other - expected)::DECIMAL(18,4)) AS spread
+  FROM near JOIN centres USING (day, revenue) GROUP BY 1, 2, 3)
+SELECT day AS sale_date, revenue, expected::DOUBLE AS expected, spread::DOUBLE AS spread,
+       CASE WHEN revenue > expected THEN 'high' ELSE 'low' END AS kind
+FROM spreads WHERE abs(revenue - expected) > 5 * spread""")
+
+DAILY_LOAD_CHECKS = """
+WITH landed AS (
+  SELECT 'interactions' AS source, (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date,
+         customer_id IS NULL OR campaign_id IS NULL AS invalid FROM interactions
+  UNION ALL
+  SELECT 'purchases', (loaded_at AT TIME ZONE 'UTC')::DATE,
+         NOT coalesce(sale_id IS NOT NULL AND sale_date IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+                      AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) IS NOT NULL, false) FROM purchases),
+calendar AS (
+  SELECT source, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+  FROM landed GROUP BY source),
+loads AS (
+  SELECT source, load_date, count(invalid) AS row_count, count(*) FILTER (WHERE invalid) AS invalid_rows
+  FROM calendar LEFT JOIN landed USING (source, load_date) GROUP BY 1, 2),
+compared AS (
+  SELECT a.*, (SELECT median(b.row_count) FROM loads b WHERE b.source = a.source
+               AND b.load_date BETWEEN a.load_date - 28 AND a.load_date - 1) AS usual FROM loads a)
+SELECT source, load_date, row_count, invalid_rows,
+       CASE WHEN row_count = 0 THEN 'missing' WHEN invalid_rows * 20 > row_count THEN 'invalid'
+            WHEN row_count < usual / 2 THEN 'small' ELSE 'ok' END AS status
+FROM compared"""
+
+ALL.update({
+    "last_touch_revenue": LAST_TOUCH_REVENUE,
+    "matched_campaign_lift": MATCHED_CAMPAIGN_LIFT,
+    "audience_set_reach": AUDIENCE_SET_REACH,
+    "time_to_purchase_survival": TIME_TO_PURCHASE_SURVIVAL,
+    "revenue_outlier_days": REVENUE_OUTLIER_DAYS,
+    "daily_load_checks": DAILY_LOAD_CHECKS,
+})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import MONEY_TOTAL, total_money
@@ -72,3 +72,26 @@ def first_touch_channel_revenue(journeys: DataFrame, campaigns: DataFrame, enric
             .groupBy("channel")
             .agg(F.count(F.lit(1)).alias("customers"), total_money("revenue").alias("revenue"),
                  F.sum("sales").cast("long").alias("sales")))
+
+
+def last_touch_revenue(enriched: DataFrame, interactions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Sales and revenue credited to the campaign of the buyer's latest message on or before the sale day.
+
+    Messages are reduced to one per customer and day (the lowest campaign id)
+    and sales to one row per customer, day and campaign. Both are then sorted
+    together and the last message is carried forward, so no sale is paired with
+    the messages before it. Sales without a message go to a NULL campaign.
+    """
+    messages = (interactions.where(F.col("interaction_date").isNotNull())
+                .join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+                .groupBy("customer_id", F.col("interaction_date").alias("day"))
+                .agg(F.min("campaign_id").alias("message")))
+    sales = (enriched.groupBy("customer_id", F.col("sale_date").alias("day"), "campaign_id")
+             .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue")))
+    earlier = (Window.partitionBy("customer_id").orderBy("day", F.col("message").isNull())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    own = F.when(F.col("campaign_id") == F.col("credited"), F.col("sales")).otherwise(0)
+    return (messages.unionByName(sales, allowMissingColumns=True)
+            .withColumn("credited", F.last("message", ignorenulls=True).over(earlier)).where(F.col("sales").isNotNull())
+            .groupBy(F.col("credited").alias("campaign_id"))
+            .agg(F.sum("sales").alias("sales"), total_money("revenue").alias("revenue"), F.sum(own).alias("own_sales")))

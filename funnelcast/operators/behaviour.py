@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +15,21 @@ def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count)
 
 
+def channel_path() -> Column:
+    """The channels of a group's messages by day and then channel, equal neighbours once.
+
+    Only distinct (interaction_date, channel) pairs are gathered, so a path is
+    bounded by the calendar, not by the number of messages.
+    """
+    ordered = F.transform(F.array_sort(F.collect_set(F.struct("interaction_date", "channel"))), lambda t: t["channel"])
+    return F.filter(ordered, lambda step, i: (i == 0) | (step != F.get(ordered, i - 1)))
+
+
 def conversion_paths(interactions: DataFrame, campaigns: DataFrame, enriched: DataFrame) -> DataFrame:
     """Buyers and their revenue per sequence of channels that led to the first purchase.
 
     A buyer's path holds the channels of dated interactions in clean campaigns
-    up to the day of the first sale, by day and then channel, equal neighbours
-    once; without any it is ``direct``. Only distinct (day, channel) pairs are
-    gathered per buyer, so a path is bounded by the calendar, not by the
-    number of messages.
+    up to the day of the first sale; without any it is ``direct``.
     """
     buyers = (enriched.groupBy("customer_id")
               .agg(F.min("sale_date").alias("first_sale"), F.sum("amount").alias("spend")))
@@ -27,10 +37,7 @@ def conversion_paths(interactions: DataFrame, campaigns: DataFrame, enriched: Da
                .select("customer_id", "interaction_date", "channel")
                .join(buyers.select("customer_id", "first_sale"), "customer_id")
                .where(F.col("interaction_date") <= F.col("first_sale")))
-    ordered = F.transform(F.array_sort(F.collect_set(F.struct("interaction_date", "channel"))), lambda t: t["channel"])
-    paths = touches.groupBy("customer_id").agg(ordered.alias("steps"))
-    changes = F.filter("steps", lambda step, i: (i == 0) | (step != F.get("steps", i - 1)))
-    paths = paths.select("customer_id", F.concat_ws(" > ", changes).alias("path"))
+    paths = touches.groupBy("customer_id").agg(F.concat_ws(" > ", channel_path()).alias("path"))
     return (buyers.join(paths, "customer_id", "left")
             .groupBy(F.coalesce("path", F.lit("direct")).alias("path"))
             .agg(F.count(F.lit(1)).alias("customers"), total_money("spend").alias("revenue")))
@@ -145,3 +152,77 @@ def repeat_purchase_interval(enriched: DataFrame) -> DataFrame:
             .agg(F.sum("repeats").alias("repeat_customers"), F.sum("n").alias("intervals"),
                  _mean(F.sum(F.col("days") * F.col("n")), F.sum("n")).alias("avg_days"),
                  ((low + high) / F.lit(2.0)).alias("median_days")))
+
+
+def removal_shares(moves: np.ndarray, sales: np.ndarray, losses: np.ndarray) -> np.ndarray:
+    """For every point of a chain, the share of the chance of a sale that is left if steps into it are lost.
+
+    ``moves`` counts steps between points, the first of which is the start;
+    ``sales`` and ``losses`` count the paths that end after each point. A point
+    takes away the chance of ever getting there times the chance of a sale from there.
+    """
+    leaving = np.maximum(moves.sum(1) + sales + losses, 1)
+    visits = np.linalg.inv(np.eye(len(moves)) - moves / leaving[:, None])
+    chance = visits @ (sales / leaving)
+    return 1 - visits[0] / visits.diagonal() * chance / chance[0]
+
+
+def channel_removal_effect(interactions: DataFrame, campaigns: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per channel: customers whose path holds it, and the sales chance and revenue left without it.
+
+    Paths of buyers end on the day of their first sale, all others without one;
+    buyers whom no message reached before have none. The steps of all paths are
+    counted on the cluster. The driver solves the chain of channels, which has a
+    point per channel.
+    """
+    spark = enriched.sparkSession
+    buyers = enriched.groupBy("customer_id").agg(F.min("sale_date").alias("first_sale"), F.sum("amount").alias("spend"))
+    touches = (interactions.where(F.col("interaction_date").isNotNull())
+               .join(campaigns.select("campaign_id", "channel"), "campaign_id")
+               .select("customer_id", "interaction_date", "channel").join(buyers, "customer_id", "left")
+               .where(F.col("first_sale").isNull() | (F.col("interaction_date") <= F.col("first_sale"))))
+    outside = F.array(F.lit(None).cast("string"))
+    ends = F.arrays_zip(F.concat(outside, "path").alias("source"), F.concat("path", outside).alias("target"))
+    steps = (touches.groupBy("customer_id").agg(channel_path().alias("path"), F.max("spend").alias("spend"))
+             .select("path", "spend", F.posexplode(ends).alias("place", "step"))
+             .groupBy("step.source", "step.target", F.col("spend").isNotNull().alias("sold"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("spend").alias("spend"),
+                  F.count_if(F.array_position("path", F.col("step.target")) == F.col("place") + 1).alias("customers"))
+             .collect())
+    points = [None, *sorted({r["target"] for r in steps} - {None})]
+    moves, ended = np.zeros((len(points), len(points))), {True: np.zeros(len(points)), False: np.zeros(len(points))}
+    for r in steps:
+        if r["target"] is None:
+            ended[r["sold"]][points.index(r["source"])] += r["n"]
+        else:
+            moves[points.index(r["source"]), points.index(r["target"])] += r["n"]
+    rows = []
+    if ended[True].any():
+        revenue = float(sum(r["spend"] for r in steps if r["sold"] and r["target"] is None))
+        left = removal_shares(moves, ended[True], ended[False])
+        rows = [(channel, sum(r["customers"] for r in steps if r["target"] == channel), float(share), float(share) * revenue)
+                for channel, share in zip(points[1:], left[1:], strict=True)]
+    return spark.createDataFrame(rows, "channel string, customers long, remaining_share double, remaining_revenue double")
+
+
+def time_to_purchase_survival(contacts: DataFrame, interactions: DataFrame, campaigns: DataFrame,
+                              enriched: DataFrame) -> DataFrame:
+    """Per channel, the share of customers still without a purchase so many days after its first message.
+
+    The Kaplan-Meier estimate: customers who never bought count as waiting up
+    to the last day with any sale. Those who bought before the first message, or
+    got it after that day, are left out. One date is read on the driver.
+    """
+    first_sale = enriched.groupBy("customer_id").agg(F.min("sale_date").alias("first_sale"))
+    last_day = enriched.agg(F.max("sale_date")).first()[0] or dt.date.min
+    waits = (interactions.where(F.col("interaction_date").isNotNull())
+             .join(campaigns.select("campaign_id", "channel"), "campaign_id")
+             .groupBy("channel", "customer_id").agg(F.min("interaction_date").alias("begin"))
+             .join(contacts.select("customer_id"), "customer_id", "left_semi").join(first_sale, "customer_id", "left")
+             .withColumn("days", F.datediff(F.coalesce("first_sale", F.lit(last_day)), "begin")).where("days >= 0"))
+    lengths = waits.groupBy("channel", "days").agg(F.count(F.lit(1)).alias("ended"), F.count("first_sale").alias("purchases"))
+    longer = Window.partitionBy("channel").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("channel").orderBy("days")
+    return (lengths.withColumn("at_risk", F.sum("ended").over(longer)).where("purchases > 0")
+            .select("channel", "days", "at_risk", "purchases",
+                    F.product(1 - F.col("purchases") / F.col("at_risk")).over(shorter).alias("share_waiting")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import utc_day
@@ -230,3 +230,28 @@ def column_catalog(table: DataFrame, source: str) -> DataFrame:
                  F.count("value").alias("distinct_values"),
                  F.min(number).alias("min_number"), F.max(number).alias("max_number"),
                  F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max("length").alias("max_length")))
+
+
+def daily_load_checks(interactions: DataFrame, purchases: DataFrame, days: int = 28) -> DataFrame:
+    """Every day's load of both sources with its rows, invalid rows and status.
+
+    A load is what landed on one UTC day; days without rows are loads too. The
+    status is the first that applies: ``missing``, ``invalid`` (over 5% of the
+    rows), ``small`` (under half the median of the ``days`` days before), ``ok``.
+    """
+    faults = {"interactions": (interactions, ~C.interactions_have_keys()),
+              "purchases": (purchases, C.purchase_rejection().isNotNull())}
+    loads = reduce(DataFrame.unionByName, (
+        rows.groupBy(F.lit(source).alias("source"), utc_day(LANDING_TIME).alias("load_date"))
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(fault).alias("invalid_rows"))
+        for source, (rows, fault) in faults.items()))
+    calendar = loads.groupBy("source").agg(F.explode(F.sequence(F.min("load_date"), F.max("load_date"))).alias("load_date"))
+    before = F.array_sort(F.collect_list("row_count").over(
+        Window.partitionBy("source").orderBy("load_date").rowsBetween(-days, -1)))
+    n = F.size("before")
+    middle = F.get("before", F.floor((n - 1) / 2).cast("int")) + F.get("before", F.floor(n / 2).cast("int"))
+    status = (F.when(F.col("row_count") == 0, "missing").when(F.col("invalid_rows") * 20 > F.col("row_count"), "invalid")
+              .when((n > 0) & (F.col("row_count") * 4 < middle), "small").otherwise("ok"))
+    return (calendar.join(loads, ["source", "load_date"], "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("row_count", "invalid_rows")}).withColumn("before", before)
+            .select("source", "load_date", "row_count", "invalid_rows", status.alias("status")))

@@ -206,3 +206,32 @@ def monthly_revenue_revisions(purchases: DataFrame, contacts: DataFrame, campaig
     return monthly.select("sale_month", "known_month",
                           F.sum("revenue_change").over(so_far).cast(MONEY_TOTAL).alias("revenue"),
                           F.sum("sales_change").over(so_far).alias("sales"), "revenue_change")
+
+
+def revenue_outlier_days(enriched: DataFrame, weeks: int = 13, factor: int = 5) -> DataFrame:
+    """Days whose revenue is far from what their weekday brings in the ``weeks`` weeks before and after.
+
+    ``expected`` is the median revenue of those days and ``spread`` the median
+    distance from it. A day is listed if it is more than ``factor`` spreads away.
+    Sales are summed per day first; from there on there is a row per calendar day.
+    """
+    daily = enriched.groupBy("sale_date").agg(total_money("amount").alias("revenue"))
+    calendar = daily.agg(F.min("sale_date").alias("a"), F.max("sale_date").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("sale_date"))
+    day = F.unix_date("sale_date")
+    near = Window.partitionBy(F.dayofweek("sale_date")).orderBy(day).rangeBetween(-7 * weeks, 7 * weeks)
+
+    def twice_median(values: Column) -> Column:
+        """The sum of the two middle values, which stays exact."""
+        values, n = F.array_sort(values), F.size(values)
+        return F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))
+
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(30,2)")
+    found = (calendar.join(daily, "sale_date", "left").withColumn("revenue", revenue)
+             .withColumn("values", F.collect_list("revenue").over(near))
+             .withColumn("middle", twice_median(F.col("values")))
+             .withColumn("apart", twice_median(F.transform("values", lambda v: F.abs(v * 2 - F.col("middle"))))))
+    return (found.where(F.abs(F.col("revenue") * 2 - F.col("middle")) * 2 > F.col("apart") * factor)
+            .select("sale_date", F.col("revenue").cast(MONEY_TOTAL).alias("revenue"),
+                    (F.col("middle").cast("double") / 2).alias("expected"), (F.col("apart").cast("double") / 4).alias("spread"),
+                    F.when(F.col("revenue") * 2 > F.col("middle"), "high").otherwise("low").alias("kind")))

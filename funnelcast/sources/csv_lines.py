@@ -61,6 +61,29 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
                          *[typed_field(F.col(f"_f.{f.name}"), f.dataType).alias(f.name) for f in schema.fields])
 
 
+def unreadable_fields(lines: DataFrame, feed: str) -> DataFrame:
+    """Every non-empty field of a feed's data lines that ``parse_feed`` turns into NULL or leaves out.
+
+    Returns (file_name, line_no, field_no, feed, column_name, value); the column
+    is NULL for fields beyond the last one. The most separators in any line, a
+    single number, are read first, so that no field is missed.
+    """
+    columns = SCHEMAS[feed].fields
+    data = lines.where((F.col("feed") == feed) & (F.col("line_no") > 1) & (F.col("line") != ""))
+    most = data.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","))))).first()[0] or 0
+    width = max(len(columns), most + 1)
+    split = F.from_csv("line", ", ".join(f"f{i} STRING" for i in range(width)), CSV_OPTIONS).alias("f")
+    fields = []
+    for i in range(width):
+        text, column = F.col(f"f.f{i}"), columns[i] if i < len(columns) else None
+        lost = text != "" if column is None else (text != "") & typed_field(text, column.dataType).isNull()
+        fields.append(F.when(lost, F.struct(F.lit(i + 1).alias("field_no"), F.lit(column and column.name).cast("string")
+                                            .alias("column_name"), text.alias("value"))))
+    return (data.select("file_name", "line_no", "feed", split)
+            .select("file_name", "line_no", "feed", F.explode(F.array_compact(F.array(*fields))).alias("lost"))
+            .select("file_name", "line_no", "lost.field_no", "feed", "lost.column_name", "lost.value"))
+
+
 def require_feeds(lines: DataFrame) -> None:
     """Fail when a feed has no line, before anything is derived or written.
 
