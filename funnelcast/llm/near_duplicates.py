@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.fingerprints import BYTE_VALUES, Fingerprints, mixed
-from funnelcast.llm.links import by_tile, connected_components, stars, tiled
+from funnelcast.llm.links import by_tile, connected_components, linked_in_groups, stars
 from funnelcast.llm.tables import read_table, stored
 
 #: Bytes that part words, and what a byte counts for when A to Z are read as a to z.
@@ -101,9 +101,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     posted = (sets.select("doc_id", F.explode(posts).alias("post"))
               .select("doc_id", F.xxhash64("post.coordinate", "post.value").alias("posting"),
                       F.col("post.coordinate").alias("coordinate")))
-    shared = tiled(posted, ["posting"], F.col("doc_id"), BLOCK_ROWS).select("doc_id", "coordinate", "tile", "side")
     signatures = sets.select(F.col("doc_id").alias("signed"), "signature")
-    shared = shared.join(signatures, F.col("doc_id") == F.col("signed")).drop("signed")
 
     def count(posting: pa.Table) -> pa.RecordBatch | None:
         ids, side = posting.column("doc_id").to_numpy(), posting.column("side").to_numpy()
@@ -127,7 +125,11 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         root, member = stars(near)
         return pa.RecordBatch.from_arrays([pa.array(ids[root]), pa.array(ids[member])], ["a", "b"])
 
-    return by_tile(shared, ["tile"], count, "a long, b long")
+    def compare(shared: DataFrame) -> DataFrame:
+        signed = shared.select("doc_id", "coordinate", "tile", "side").join(signatures, F.col("doc_id") == F.col("signed"))
+        return by_tile(signed.drop("signed"), ["tile"], count, "a long, b long")
+
+    return linked_in_groups(posted, "posting", BLOCK_ROWS, compare)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -161,7 +163,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
                .join(clusters.hint("merge"), F.col("doc_id") == F.col("id"))
                .select("doc_id", "cluster", "text")
                .mapInArrow(shingles, "doc_id long, cluster long, shingles binary"))
-    members = tiled(stored(members, "shingles"), ["cluster"], F.col("doc_id"), BLOCK_ROWS)
+    members = stored(members, "shingles")
 
     def confirm(cluster: pa.Table) -> pa.RecordBatch | None:
         ids = cluster.column("doc_id").to_numpy()
@@ -171,7 +173,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
         root, member = stars(similar_sets(sets, percent))
         return pa.RecordBatch.from_arrays([pa.array(ids[root]), pa.array(ids[member])], ["a", "b"])
 
-    return by_tile(members.select("doc_id", "shingles", "tile"), ["tile"], confirm, "a long, b long")
+    def compare(shared: DataFrame) -> DataFrame:
+        return by_tile(shared.select("doc_id", "shingles", "tile"), ["tile"], confirm, "a long, b long")
+
+    return linked_in_groups(members, "cluster", BLOCK_ROWS, compare)
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

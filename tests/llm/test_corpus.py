@@ -283,3 +283,28 @@ def test_empty_tables(spark, nothing, scratch):
     assert identify_language(nothing, fit_profiles(nothing)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_vectors(vectors).count() == nearest_vectors(vectors, vectors.vec_id % 50 == 0).count() == 0
+
+
+def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
+    """Groups of many blocks: one of near copies, one of texts that share half their words, and pairs in between."""
+    from funnelcast.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
+    rng = random.Random(12)
+    base, half = words(rng, 120).split(), words(rng, 60)
+    rows = []
+    for i in range(60):
+        copy = list(base)
+        copy[rng.randrange(120)] = f"edit{i}"
+        rows.append(" ".join(copy))
+    for i in range(30):
+        own = f"{half} {words(rng, 60)}"
+        rows += [own, own + " more"]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in rows]
+    reach = list(range(len(sets)))
+    for _ in range(3):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    reach[i] = min(reach[i], reach[j])
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in link_documents(docs).collect()} == dict(enumerate(reach))
