@@ -1,4 +1,4 @@
-"""Removing lines or paragraphs that an earlier document, or the same one, already holds.
+"""Removing lines, sentences or paragraphs that an earlier document, or the same one, already holds.
 
 Texts are split into units, and each unit is reduced to a digest of its
 normalised form. Every task reduces the digests it holds to their earliest
@@ -9,6 +9,7 @@ back to their documents and cut out of the original bytes.
 from __future__ import annotations
 
 import hashlib
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -20,9 +21,17 @@ from pyspark.sql.types import StructType
 from funnelcast.llm.tables import read_table, stored
 
 
-def split_units(text: bytes, paragraphs: bool = False) -> list[bytes]:
-    """Lines with their line breaks, or paragraphs with the blank lines after them; joined they are the text."""
+SENTENCE = re.compile(rb".*?[.!?]+\s+|.+", re.DOTALL)
+
+
+def split_units(text: bytes, paragraphs: bool = False, sentences: bool = False) -> list[bytes]:
+    """Lines with their line breaks, their sentences, or paragraphs with the blank lines after them.
+
+    Joined they are the text.
+    """
     lines = text.splitlines(keepends=True)
+    if sentences:
+        return [sentence for line in lines for sentence in SENTENCE.findall(line)]
     if not paragraphs:
         return lines
     units: list[list[bytes]] = []
@@ -44,14 +53,14 @@ def unit_digest(unit: bytes) -> bytes | None:
     return hashlib.blake2b(" ".join(words).encode("utf-8", "surrogateescape"), digest_size=16).digest()
 
 
-def unit_digests(rows: DataFrame, paragraphs: bool) -> DataFrame:
+def unit_digests(rows: DataFrame, paragraphs: bool, sentences: bool) -> DataFrame:
     """(row, doc_id, version, digest): every different unit of each row once."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, digests = [], []
             for i, text in enumerate(batch.column("text")):
                 if text.is_valid:
-                    found = set(map(unit_digest, split_units(text.as_buffer().to_pybytes(), paragraphs))) - {None}
+                    found = set(map(unit_digest, split_units(text.as_buffer().to_pybytes(), paragraphs, sentences))) - {None}
                     source += [i] * len(found)
                     digests += found
             held = batch.select(["row", "doc_id", "version"]).take(pa.array(source, pa.int64()))
@@ -62,11 +71,17 @@ def unit_digests(rows: DataFrame, paragraphs: bool) -> DataFrame:
     return given.mapInArrow(split, StructType(given.schema.fields[:3]).add("digest", "binary"))
 
 
-def remove_repeated_lines(docs: DataFrame, paragraphs: bool = False, keep_text: bool = False) -> DataFrame:
-    """Remove every line, or paragraph, that occurred before.
+def remove_repeated_lines(docs: DataFrame, paragraphs: bool = False, keep_text: bool = False,
+                          sentences: bool = False, min_words: int = 0) -> DataFrame:
+    """Remove every line, sentence or paragraph that occurred before.
+
+    Neighbouring units that occurred before form a run, which is removed only if
+    it holds ``min_words`` words in all. So common short sentences can stay while
+    copied passages go.
 
     Documents count in the order of doc_id, NULL last, and units in the order
-    of the text; the first occurrence stays. Blank units always stay. Returns
+    of the text; the first occurrence stays. Blank units stay, except inside runs of
+    at least one word that ``min_words`` asks for. Returns
     (doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed) per row of
     ``docs`` (doc_id, text), where ``removed`` lists (start, size) of the removed
     runs in bytes of the original text; with ``keep_text`` also the text left.
@@ -74,7 +89,7 @@ def remove_repeated_lines(docs: DataFrame, paragraphs: bool = False, keep_text:
     """
     rows = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                   .withColumn("row", F.monotonically_increasing_id()), "rows")
-    units = stored(unit_digests(rows, paragraphs), "units")
+    units = stored(unit_digests(rows, paragraphs, sentences), "units")
     # The version makes the order of rows that share a doc_id independent of how they are stored.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "row")
     earliest = (units.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -87,18 +102,25 @@ def remove_repeated_lines(docs: DataFrame, paragraphs: bool = False, keep_text:
             found = []
             for text, later in zip(batch.column("text"), batch.column("later"), strict=True):
                 text = text.as_buffer().to_pybytes() if text.is_valid else b""
-                seen, removed, kept, at = set(later.as_py() or []), [], [], 0
-                for unit in split_units(text, paragraphs):
-                    digest = unit_digest(unit)
-                    if digest not in seen:
+                seen, removed, kept, run, at = set(later.as_py() or []), [], [], [], 0
+                for unit in [*split_units(text, paragraphs, sentences), None]:
+                    digest = unit and unit_digest(unit)
+                    # A blank unit belongs to the run around it, but does not start one.
+                    if unit is not None and (digest in seen or run and digest is None and min_words):
+                        run.append(unit)
+                        continue
+                    if run:
+                        size = sum(map(len, run))
+                        if sum(len(u.split()) for u in run) >= min_words:
+                            removed.append({"start": at, "size": size})
+                        else:
+                            kept += run
+                        at, run = at + size, []
+                    if unit is not None:
                         kept.append(unit)
-                    elif removed and removed[-1]["start"] + removed[-1]["size"] == at:
-                        removed[-1]["size"] += len(unit)
-                    else:
-                        removed.append({"start": at, "size": len(unit)})
-                    if digest is not None:
-                        seen.add(digest)
-                    at += len(unit)
+                        at += len(unit)
+                        if digest is not None:
+                            seen.add(digest)
                 left = b"".join(kept)
                 found.append((len(text), len(text) - len(left), len(removed), hashlib.sha256(left).hexdigest(),
                               removed, left.decode("utf-8", "replace"))[:5 + keep_text])
@@ -117,5 +139,5 @@ def remove_repeated_lines(docs: DataFrame, paragraphs: bool = False, keep_text:
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that occurred before."""
-    return remove_repeated_lines(read_table(spark, folder, "documents"))
+    """All documents without runs of sentences that occurred before and hold 30 words or more."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"), sentences=True, min_words=30)

@@ -93,6 +93,15 @@ def test_repeated_paragraphs_go_whole(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: "a\nb\n\nc", 2: "a\n\nd"}
 
 
+def test_only_long_runs_of_repeated_sentences_go(spark):
+    run = "One two three four. Five six seven!\nEight nine ten eleven twelve? "
+    rows = [(1, f"Own start. {run}End one."), (2, f"Another {run}Last words."), (3, "Five six seven! Alone."), (4, run * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs, sentences=True, min_words=8, keep_text=True).collect()}
+    assert split_units(b"A b. C!? \nd", sentences=True) == [b"A b. ", b"C!? \n", b"d"]
+    assert got == {1: rows[0][1], 2: "Another One two three four. Last words.", 3: rows[2][1], 4: ""}
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_duplicates_equal_brute_force(docs, texts, width):
     def shingles(text):
