@@ -54,6 +54,8 @@ def word_chunks(docs: DataFrame) -> DataFrame:
 
         def flushed() -> Iterator[pa.RecordBatch]:
             for lang, (numbers, parts) in held.items():
+                if len(numbers) == 1:
+                    continue
                 sequence = np.concatenate(parts)
                 words = [word.decode("utf-8", "replace") for word in numbers][1:]
                 counts = np.bincount(sequence, minlength=len(numbers))[1:]
