@@ -576,6 +576,14 @@ def monthly_sales_incremental_refresh(spark: SparkSession, source_dir: str,
                                      state_dir or fresh_folder(spark, "monthly_state"))
 
 
+def metric_layer_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One table of engagement and sales by campaign, city, segment and month, kept current per daily load."""
+    return INC.refresh_metric_layer(spark, _raw(spark, source_dir, "interactions", landing_time=True),
+                                    _raw(spark, source_dir, "purchases", landing_time=True),
+                                    clean_contacts(spark, source_dir), clean_campaigns(spark, source_dir),
+                                    state_dir or fresh_folder(spark, "metric_layer"))
+
+
 # --- streaming -----------------------------------------------------------------------
 # Each stream job reads the raw table as a stream and processes what is available.
 
@@ -596,6 +604,12 @@ def campaign_engagement_stream(spark: SparkSession, source_dir: str, state_dir:
                                          state_dir or fresh_folder(spark, "engagement_stream"))
 
 
+def inactive_customer_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Customers who opened nothing for more than 90 days, and when they returned, from a stream of interactions."""
+    return ST.inactive_customer_stream(spark, _stream(spark, source_dir, "interactions"),
+                                       state_dir or fresh_folder(spark, "inactive_customers"))
+
+
 def purchases_stream_dedup(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Sales validated and de-duplicated from a stream of purchases; returns the stored table."""
     return ST.purchases_stream_dedup(spark, _stream(spark, source_dir, "purchases"),

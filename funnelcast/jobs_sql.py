@@ -807,3 +807,30 @@ ALL.update({
     "revenue_outlier_days": REVENUE_OUTLIER_DAYS,
     "daily_load_checks": DAILY_LOAD_CHECKS,
 })
+
+METRIC_LAYER_REFRESH = _with("""
+, reach AS (
+  SELECT campaign_id, city, segment, date_trunc('month', interaction_date)::DATE AS month,
+         count(DISTINCT customer_id) AS reached, count(DISTINCT customer_id) FILTER (WHERE opened = 1) AS opened,
+         count(DISTINCT customer_id) FILTER (WHERE clicked = 1) AS clicked
+  FROM clean_interactions JOIN clean_contacts USING (customer_id) SEMI JOIN clean_campaigns USING (campaign_id)
+  WHERE interaction_date IS NOT NULL GROUP BY ALL),
+sold AS (
+  SELECT campaign_id, city, segment, sale_month AS month, count(DISTINCT customer_id) AS buyers, count(*) AS sales,
+         sum(amount) AS revenue
+  FROM enriched GROUP BY ALL)
+SELECT campaign_id, city, segment, month, coalesce(reached, 0) AS reached, coalesce(opened, 0) AS opened,
+       coalesce(clicked, 0) AS clicked, coalesce(buyers, 0) AS buyers, coalesce(sales, 0) AS sales,
+       coalesce(revenue, 0)::DECIMAL(38,2) AS revenue
+FROM reach FULL JOIN sold USING (campaign_id, city, segment, month)""")
+
+INACTIVE_CUSTOMER_STREAM = _with("""
+, active AS (
+  SELECT customer_id, interaction_date AS last_open,
+         lead(interaction_date) OVER (PARTITION BY customer_id ORDER BY interaction_date) AS returned_on
+  FROM (SELECT DISTINCT customer_id, interaction_date FROM clean_interactions
+        WHERE opened = 1 AND interaction_date IS NOT NULL))
+SELECT * FROM active
+WHERE coalesce(returned_on, (SELECT max((loaded_at AT TIME ZONE 'UTC')::DATE) FROM interactions)) - last_open > 90""")
+
+ALL.update({"metric_layer_refresh": METRIC_LAYER_REFRESH, "inactive_customer_stream": INACTIVE_CUSTOMER_STREAM})

@@ -140,6 +140,23 @@ def newest_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sale_month").agg(newest).select("newest.*", "sale_month")
 
 
+def changed_sale_months(store: LoadStore, reported: int, added: DataFrame, contacts: DataFrame,
+                        campaigns: DataFrame) -> list[dt.date]:
+    """Months whose enriched sales differ from those of version ``reported``, given the rows ``added`` since.
+
+    One value per calendar month reaches Spark's driver.
+    """
+    touched = added.select("sale_id").distinct()
+
+    def enriched(up_to: int | None) -> DataFrame:
+        return FN.enriched_purchases(stored_sales(store, up_to).join(touched, "sale_id", "left_semi"),
+                                     contacts, campaigns).select("sale_id", "customer_id", "campaign_id", "amount", "sale_month")
+
+    before, after = enriched(reported), enriched(None)
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("sale_month").distinct()
+    return [r["sale_month"] for r in changed.collect()]
+
+
 def refresh_monthly_sales(spark: SparkSession, purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame,
                           state_dir: str) -> DataFrame:
     """Keep a month-partitioned monthly sales report current as purchase loads arrive.
@@ -154,16 +171,7 @@ def refresh_monthly_sales(spark: SparkSession, purchases: DataFrame, contacts: D
     reported = store.version("monthly_sales")
     added = store.added_since("sales", SALES_STORE, reported)
     if added is not None:
-        touched = added.select("sale_id").distinct()
-
-        def enriched(up_to: int | None) -> DataFrame:
-            return FN.enriched_purchases(stored_sales(store, up_to).join(touched, "sale_id", "left_semi"),
-                                         contacts, campaigns).select("sale_id", "amount", "sale_month")
-
-        before, after = enriched(reported), enriched(None)
-        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("sale_month").distinct()
-        # One value per calendar month reaches Spark's driver.
-        months = [r["sale_month"] for r in changed.collect()]
+        months = changed_sale_months(store, reported, added, contacts, campaigns)
         fresh = (FN.enriched_purchases(stored_sales(store).where(month_start("sale_date").isin(months)),
                                        contacts, campaigns)
                  .groupBy("sale_month")
@@ -178,3 +186,87 @@ def refresh_monthly_sales(spark: SparkSession, purchases: DataFrame, contacts: D
     store.compact("monthly_sales", MONTHLY_STORE, newest_months, partition="sale_month")
     return (newest_months(store.read("monthly_sales", MONTHLY_STORE)).where("sales > 0")
             .select("sale_month", "revenue", "sales", "avg_ticket"))
+
+
+# --- metric layer --------------------------------------------------------------------
+
+MESSAGE_STORE = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("campaign_id", T.LongType()),
+    T.StructField("month", T.DateType()), T.StructField("opened", T.IntegerType()),
+    T.StructField("clicked", T.IntegerType()),
+])
+METRIC_COUNTS = ("reached", "opened", "clicked", "buyers", "sales")
+METRIC_STORE = T.StructType([
+    T.StructField("campaign_id", T.LongType()), T.StructField("city", T.StringType()),
+    T.StructField("segment", T.StringType()), *[T.StructField(c, T.LongType()) for c in METRIC_COUNTS],
+    T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("written", T.LongType()),
+    T.StructField("messages_version", T.LongType()), T.StructField("sales_version", T.LongType()),
+    T.StructField("month", T.DateType()),
+])
+"""``written`` is the version that a month was last written in; the other two say which loads it holds."""
+
+
+def combine_messages(rows: DataFrame) -> DataFrame:
+    """Highest flags per customer, campaign and month."""
+    return rows.groupBy("customer_id", "campaign_id", "month").agg(F.max("opened").alias("opened"),
+                                                                  F.max("clicked").alias("clicked"))
+
+
+def newest_metrics(rows: DataFrame) -> DataFrame:
+    """The rows of each month that were written last."""
+    newest = rows.groupBy("month").agg(F.max("written").alias("written"))
+    return rows.join(newest, ["month", "written"], "left_semi")
+
+
+def metric_rows(messages: DataFrame, enriched: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Engagement and sales by campaign, city, segment and month; sales are first summed per customer."""
+    keys = ["campaign_id", "city", "segment", "month"]
+    engagement = (messages.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+                  .join(contacts.select("customer_id", "city", "segment"), "customer_id").groupBy(*keys)
+                  .agg(F.count(F.lit(1)).alias("reached"), F.sum("opened").alias("opened"), F.sum("clicked").alias("clicked")))
+    bought = (enriched.withColumnRenamed("sale_month", "month").groupBy(*keys, "customer_id")
+              .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("revenue")).groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("buyers"), F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue")))
+    return (engagement.unionByName(bought, allowMissingColumns=True).groupBy(*keys)
+            .agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in METRIC_COUNTS),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue")))
+
+
+def refresh_metric_layer(spark: SparkSession, interactions: DataFrame, purchases: DataFrame, contacts: DataFrame,
+                         campaigns: DataFrame, state_dir: str) -> DataFrame:
+    """Keep one month-partitioned table of engagement and sales current as loads of both sources arrive.
+
+    Waiting loads are merged first. Only months with new interactions or with
+    changed sales are then written anew, each with a row without a campaign that
+    marks it as written even if nothing is left in it. Every row says which loads
+    it was made from, so a run that was cut short is made up for by the next one.
+    """
+    root = state_dir.rstrip("/")
+    messages, sales, metrics = (LoadStore(spark, f"{root}/{part}") for part in ("messages", "sales", "metrics"))
+    if loads := pending_loads(interactions, messages):
+        landed = C.normalise_flags(rows_of(interactions, loads)).where(F.col("interaction_date").isNotNull())
+        monthly = combine_messages(landed.withColumn("month", month_start("interaction_date")))
+        messages.append({"messages": monthly}, loads=loads)
+    messages.compact("messages", MESSAGE_STORE, combine_messages)
+    merge_purchases(spark, purchases, sales.root)
+
+    known = metrics.read("metrics", METRIC_STORE).agg(F.max("messages_version"), F.max("sales_version")).first()
+    seen_messages, seen_sales = (version or 0 for version in known)
+    months: set[dt.date] = set()
+    if (added := messages.added_since("messages", MESSAGE_STORE, seen_messages)) is not None:
+        months |= {r["month"] for r in added.select("month").distinct().collect()}
+    if (added := sales.added_since("sales", SALES_STORE, seen_sales)) is not None:
+        months |= set(changed_sale_months(sales, seen_sales, added, contacts, campaigns))
+    if months:
+        fresh = metric_rows(
+            combine_messages(messages.read("messages", MESSAGE_STORE).where(F.col("month").isin(list(months)))),
+            FN.enriched_purchases(stored_sales(sales).where(month_start("sale_date").isin(list(months))), contacts, campaigns),
+            contacts, campaigns)
+        marks = spark.createDataFrame([(m,) for m in sorted(months)], "month date")
+        versions = {"written": metrics.version() + 1, "messages_version": messages.version(), "sales_version": sales.version()}
+        rows = (fresh.unionByName(marks, allowMissingColumns=True)
+                .withColumns({name: F.lit(version).cast("long") for name, version in versions.items()}))
+        metrics.append({"metrics": rows.select(*METRIC_STORE.fieldNames()).repartition("month")}, partition="month")
+    metrics.compact("metrics", METRIC_STORE, newest_metrics, partition="month")
+    return (newest_metrics(metrics.read("metrics", METRIC_STORE)).where(F.col("campaign_id").isNotNull())
+            .select("campaign_id", "city", "segment", "month", *METRIC_COUNTS, "revenue"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +92,74 @@ def campaign_engagement_stream(spark: SparkSession, interactions: DataFrame, sta
     return newest_engagement(store.read("engagement", ENGAGEMENT_STORE))
 
 
+# --- quiet customers -------------------------------------------------------------
+
+QUIET_DAYS = 90
+"""Days without an open after which a customer counts as quiet."""
+
+ACTIVITY_STORE = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("active_day", T.DateType())])
+SPELL_STORE = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("spells", T.ArrayType(T.StructType([
+        T.StructField("last_open", T.DateType()), T.StructField("returned_on", T.DateType())]))),
+    T.StructField("written", T.LongType()),
+])
+
+
+def active_days(interactions: DataFrame) -> DataFrame:
+    """The days on which customers opened a message."""
+    opened = C.normalise_flags(interactions).where((F.col("opened") == 1) & F.col("interaction_date").isNotNull())
+    return opened.select("customer_id", F.col("interaction_date").alias("active_day")).distinct()
+
+
+def quiet_spells(activity: DataFrame, today: F.Column, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """(customer_id, spells): every customer's quiet spells; one that still lasts has no ``returned_on``."""
+    following = F.lead("active_day").over(Window.partitionBy("customer_id").orderBy("active_day"))
+    gap = F.datediff(F.coalesce("returned_on", today), F.col("active_day"))
+    spell = F.when(gap > quiet_days, F.struct(F.col("active_day").alias("last_open"), "returned_on"))
+    return (activity.distinct().withColumn("returned_on", following)
+            .groupBy("customer_id").agg(F.array_sort(F.collect_list(spell)).alias("spells")))
+
+
+def newest_spells(rows: DataFrame) -> DataFrame:
+    """The spells of each customer that were written last."""
+    newest = F.max_by(F.struct("spells", "written"), "written").alias("newest")
+    return rows.groupBy("customer_id").agg(newest).select("customer_id", "newest.*")
+
+
+def inactive_customer_stream(spark: SparkSession, interactions: DataFrame, state_dir: str,
+                             quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """Customers who opened nothing for more than ``quiet_days`` days, from a stream of raw interactions.
+
+    Today is the latest landing day read so far. Spells are written anew for
+    customers with new opens and for those whose last open has become old enough
+    since, even if nothing of theirs arrived. A late open can shorten, split or
+    remove a spell. Returns (customer_id, last_open, returned_on).
+    """
+    store = LoadStore(spark, state_dir)
+    store_available(interactions, store, lambda batch: {"activity": active_days(batch)})
+    store.compact("activity", ACTIVITY_STORE, DataFrame.distinct)
+    reported = store.version("spells")
+    added = store.added_since("activity", ACTIVITY_STORE, reported)
+    if added is not None:
+        def landed(up_to: int | None) -> F.Column:
+            latest = max((r["latest"] for r in store.entries() if r["latest"] is not None
+                          and (up_to is None or r["version"] <= up_to)), default=0)
+            return F.date_from_unix_date(F.lit(latest // 86_400_000_000).cast("int"))
+
+        activity = store.read("activity", ACTIVITY_STORE)
+        quiet_since = F.date_add("last_open", quiet_days)
+        due = (activity.groupBy("customer_id").agg(F.max("active_day").alias("last_open"))
+               .where((quiet_since >= landed(reported)) & (quiet_since < landed(None))))
+        touched = added.select("customer_id").unionByName(due.select("customer_id")).distinct()
+        spells = quiet_spells(activity.join(touched, "customer_id", "left_semi"), landed(None), quiet_days)
+        written = F.lit(store.version() + 1).cast("long").alias("written")
+        store.append({"spells": spells.select("customer_id", "spells", written)})
+    store.compact("spells", SPELL_STORE, newest_spells)
+    return (newest_spells(store.read("spells", SPELL_STORE))
+            .select("customer_id", F.explode("spells").alias("spell")).select("customer_id", "spell.*"))
+
+
 # --- clean sales with quarantine -----------------------------------------------------
 
 QUARANTINE = T.StructType([*source_schema("purchases").fields, T.StructField("reason", T.StringType())])

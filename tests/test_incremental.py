@@ -73,3 +73,20 @@ def test_month_that_a_sale_moves_out_of(spark, scratch):
     for rows, month in ((first, dt.date(2024, 5, 1)), (second, dt.date(2024, 4, 1))):
         got = INC.refresh_monthly_sales(spark, spark.createDataFrame(rows, schema), contacts, campaigns, scratch)
         assert [(r["sale_month"], r["sales"]) for r in got.collect()] == [(month, 1)]
+
+
+def test_metric_layer_rewrites_changed_months_only(spark, folder, scratch, monkeypatch):
+    monkeypatch.setattr(load_store, "COMPACT_AFTER", 1)
+    sales, messages = (read_table(spark, folder, name, ("loaded_at",)) for name in ("purchases", "interactions"))
+    contacts, campaigns = jobs.clean_contacts(spark, folder), jobs.clean_campaigns(spark, folder)
+    INC.refresh_metric_layer(spark, _first_half(messages), _first_half(sales), contacts, campaigns, scratch)
+    store = LoadStore(spark, f"{scratch}/metrics")
+    first = store.version()
+    got = _rows(INC.refresh_metric_layer(spark, messages, sales, contacts, campaigns, scratch))
+    assert got == _rows(jobs.metric_layer_refresh(spark, folder, f"{scratch}/whole"))
+    written = {r[0] for r in store.added_since("metrics", INC.METRIC_STORE, first).select("month").distinct().collect()}
+    known = {r[3] for r in got}
+    assert written & known and known - written
+    last = store.version()
+    assert _rows(INC.refresh_metric_layer(spark, messages, sales, contacts, campaigns, scratch)) == got
+    assert store.version() == last

@@ -30,7 +30,8 @@ def con(folder):
 WRITES = {"write_csv_report", "write_parquet_report", "export_reports", "report_suite", "clean_sources",
           "purchases_by_month_export", "journeys_incremental_merge", "purchases_incremental_merge",
           "monthly_sales_incremental_refresh", "journeys_stream", "campaign_engagement_stream",
-          "purchases_stream_dedup", "daily_revenue_stream", "source_catalog", "audience_set_reach", "daily_load_checks"}
+          "purchases_stream_dedup", "daily_revenue_stream", "source_catalog", "audience_set_reach", "daily_load_checks",
+          "metric_layer_refresh", "inactive_customer_stream"}
 
 
 @pytest.mark.parametrize("name", sorted(ALL))

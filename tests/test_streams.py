@@ -115,3 +115,30 @@ def test_daily_revenue_is_the_same_in_one_batch_and_in_two(spark, scratch):
         got = ST.daily_revenue_stream(spark, ST.read_stream(spark, f"{scratch}/landing/*", "purchases", files),
                                       f"{scratch}/state{files}")
         assert _rows(got) == [(dt.date(2024, 4, 30), Decimal("10.00"), 1, 0)]
+
+
+def test_quiet_customers_in_pieces_and_all_at_once(spark, folder, scratch):
+    months = _months(spark, folder, "interactions")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    for upto, batch in ((len(months) // 3, 4), (len(months) // 2, 2), (len(months), 50)):
+        path = _land(spark, folder, "interactions", landing, months[:upto])
+        got = ST.inactive_customer_stream(spark, ST.read_stream(spark, path, "interactions", files_per_batch=batch), state)
+    assert _rows(got) == _rows(jobs.inactive_customer_stream(spark, folder, f"{scratch}/whole"))
+
+
+def test_a_customer_turns_quiet_without_a_row_of_their_own(spark, scratch):
+    def land(name, rows):
+        table = spark.createDataFrame(rows, "customer_id long, day string, landed string").selectExpr(
+            "customer_id", "1L as campaign_id", "1 as opened", "0 as clicked", "date(day) as interaction_date",
+            "timestamp(landed) as loaded_at")
+        table.coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        stream = ST.read_stream(spark, f"{scratch}/in/*", "interactions")
+        found = ST.inactive_customer_stream(spark, stream, f"{scratch}/state").collect()
+        return sorted((r.customer_id, str(r.last_open), str(r.returned_on)) for r in found)
+
+    assert land("a", [(1, "2025-01-01", "2025-01-02"), (2, "2025-01-01", "2025-01-02")]) == []
+    assert land("b", [(2, "2025-03-30", "2025-04-01")]) == []
+    assert land("c", [(2, "2025-04-01", "2025-04-02")]) == [(1, "2025-01-01", "None")]
+    assert land("d", [(1, "2025-04-20", "2025-04-21")]) == [(1, "2025-01-01", "2025-04-20")]
+    # A late row splits the gap into two short ones.
+    assert land("e", [(1, "2025-02-15", "2025-04-22")]) == []
