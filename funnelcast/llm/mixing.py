@@ -111,8 +111,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it. Expects unique doc_id values."""
     copies = mix.select(F.col("doc_id").alias("mixed_id"), "copies").where("copies > 0")
-    return (docs.join(copies, docs.doc_id == copies.mixed_id)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    return (docs.select(F.struct(*docs.columns).alias("doc")).join(copies, F.col("doc.doc_id") == F.col("mixed_id"))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

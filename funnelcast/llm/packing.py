@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from funnelcast.llm.tables import read_table, stored
 
@@ -49,8 +50,13 @@ def token_encoder(tokenizer_dir: str):
         general, fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                          for name, pattern in (("general", SPLIT), ("fast", SPLIT_SINGLE_SPACES)))
         two_spaces = re.compile(r"[\s\x1c-\x1f\x85]{2}")
+        # tiktoken fails on several 100,000 blanks in a row; the slower library with the same ids does not.
+        long_blank = re.compile(r"[\s\x1c-\x1f\x85]{100000}")
+        patient = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
 
         def encode(text: str) -> list[int]:
+            if len(text) >= 100_000 and long_blank.search(text):
+                return patient.encode(text, add_special_tokens=False).ids
             encoding = general if two_spaces.search(text) else fast
             if any(token in text for token in added):
                 return encoding.encode(text, allowed_special="all")

@@ -146,6 +146,20 @@ def test_added_tokens_in_texts_get_their_own_ids():
         assert encode(text) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_tokenised():
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    text = f"a b{' ' * 2_000_000}c\n"
+    assert token_encoder(folder)(text) == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_repeated_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 7, 8), (2, "c", "y", 9, 0)],
+                                 "doc_id long, text string, source string, copies int, mixed_id int")
+    mix = spark.createDataFrame([(1, 2), (2, 0)], "doc_id long, copies int")
+    assert list(map(tuple, repeat_documents(docs, mix).collect())) == [(1, "a b", "x", 7, 8)] * 2
+
+
 def test_plan_uses_every_piece_and_pairs_large_ones():
     counts = {60: 5, 40: 5, 35: 2, 33: 7, 10: 13, 1: 4}
     used: Counter = Counter()
