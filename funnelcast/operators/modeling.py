@@ -104,8 +104,12 @@ def _standardised(points: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
+def _distances(centres: list[list[float]], zcols: list[str]) -> list[F.Column]:
+    return [sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(zcols)) for c in centres]
+
+
 def _nearest(centres: list[list[float]], zcols: list[str]) -> F.Column:
-    dists = [sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(zcols)) for c in centres]
+    dists = _distances(centres, zcols)
     best = F.lit(0)
     best_d = dists[0]
     for k in range(1, len(dists)):
@@ -119,7 +123,9 @@ def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, seed: int =
 
     Spark ML's k-means proposes the partition; Lloyd steps on the cluster
     then run until every customer's nearest cluster mean is its own, so the
-    partition returned is a fixed point of the k-means rule. Each step lowers
+    partition returned is a fixed point of the k-means rule. While a cluster is
+    empty, its centre goes to the customer farthest from any, so there are ``k``
+    clusters if there are as many different customers. Each step lowers
     the distances to the means, so it ends; should rounding ever lead back to
     means seen before, an error is raised rather than an unstable partition
     returned.
@@ -131,6 +137,8 @@ def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, seed: int =
         assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
         model = KMeans(k=k, seed=seed, tol=0.0, maxIter=100, featuresCol="features").fit(assembled)
         centres = [list(c) for c in model.clusterCenters()]
+        # A centre that occurs twice draws no one, and is placed anew below.
+        centres += centres[:1] * (k - len(centres))
         moved, seen = True, set()
         while moved:
             state = tuple(x for centre in centres for x in centre)
@@ -141,6 +149,11 @@ def customer_value_clusters(enriched: DataFrame, k: int = CLUSTERS, seed: int =
             means = {r["cluster"]: [r[z] for z in zcols]
                      for r in assigned.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in zcols]).collect()}
             updated = [means.get(i, centres[i]) for i in range(len(centres))]
+            if len(means) < k:
+                apart = F.least(*_distances(updated, zcols)).alias("apart")
+                farthest = points.select(apart, *zcols).orderBy(F.desc("apart"), *zcols).first()
+                if farthest["apart"] > 0:
+                    updated[min(set(range(k)) - set(means))] = list(farthest[1:])
             changed = points.where(_nearest(centres, zcols) != _nearest(updated, zcols))
             moved, centres = not changed.isEmpty(), updated
         result = points.withColumn("cluster", _nearest(centres, zcols).cast("int"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from funnelcast import jobs
+from funnelcast.operators import modeling as MD
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +60,12 @@ def test_clusters_are_a_stable_four_means_partition(spark, folder):
     for p, k in zip(z, clusters):
         own = d(p, centre[k])
         assert all(own <= d(p, centre[o]) + 1e-9 for o in centre)
+
+
+@pytest.mark.parametrize("spends, clusters", [([1] * 300 + [1_000, 1_000_000, 1_000_000_000], 4), ([5] * 9 + [7] * 3, 2)])
+def test_no_cluster_is_empty_while_customers_differ(spark, spends, clusters):
+    """Made-up spends of very different size, and fewer different customers than clusters."""
+    rows = [(i, spend, dt.date(2025, 1, 1)) for i, spend in enumerate(spends)]
+    sales = spark.createDataFrame(rows, "customer_id long, amount long, sale_date date")
+    found = MD.customer_value_clusters(sales).collect()
+    assert len({r["cluster"] for r in found}) == len({(r["monetary"], r["cluster"]) for r in found}) == clusters
