@@ -33,33 +33,50 @@ def tiled(df: DataFrame, group: list[str], row_id: Column, block_rows: int) -> D
             .drop("block", "blocks", *(f"group_{i}" for i in range(len(group)))))
 
 
-def linked_in_groups(df: DataFrame, group: str, block_rows: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links (a, b) that join the rows of ``df`` as all pairs linked within a ``group`` do, for groups of any size.
+def group_components(df: DataFrame, group: str, block_rows: int, compare: Callable[[DataFrame, int], DataFrame],
+                     split: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """(id, component_id) of the rows (doc_id, ...) of ``df`` that pairs linked within a ``group`` join, for groups of any size.
 
-    ``compare`` links rows (doc_id, ...) that share a ``tile``, those of ``side``
-    0 with those of side 1, or all if there is one side. First every row meets its own block
+    ``compare`` links rows that share a ``tile``, those of ``side`` 0 with those
+    of side 1, or all if there is one side. First every row meets its own block
     of the group and one row that all blocks hold. In a group of near copies this
-    joins nearly all rows. Only pairs that are not joined by then are compared
-    afterwards: rows outside the group's largest component with all others.
+    joins nearly all rows. What is left are groups of several blocks that are not
+    yet one component. ``split`` may deal their rows to smaller groups that keep
+    each linked pair together; ``compare`` is told so by level 2. In these, rows
+    outside the largest component meet all others.
     """
     block = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.col("blocks")).cast("int")
-
-    def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        return rows.join(groups.withColumnRenamed(group, "of_group"), F.col(group) == F.col("of_group")).drop("of_group")
-
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
-    sizes = sizes.select(group, "pivot", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
     own = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    first = (with_groups(df, sizes).withColumn("at", F.explode(own)).withColumn("tile", F.xxhash64(group, "at"))
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
+    sizes = stored(sizes.select(group, "pivot", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")), "groups")
+    first = (df.join(sizes, group).withColumn("at", F.explode(own)).withColumn("tile", F.xxhash64(group, "at"))
              .withColumn("side", F.lit(0)).drop("pivot", "blocks", "at"))
-    found = stored(compare(first), "first-links")
-
-    joined = connected_components(found).select(F.col("id").alias("joined_id"), "component_id")
-    rows = (df.join(joined, F.col("doc_id") == F.col("joined_id"), "left")
+    links = stored(compare(first, 1), "found")
+    joined = connected_components(links)
+    large = stored(sizes.where("blocks > 1").select(group), "large-groups")
+    if large.isEmpty():
+        return joined
+    names = joined.select(F.col("id").alias("joined_id"), "component_id")
+    rows = (df.join(large, group, "left_semi").join(names, F.col("doc_id") == F.col("joined_id"), "left")
             .withColumn("joined", F.coalesce("component_id", "doc_id")).drop("joined_id", "component_id"))
-    parts = rows.groupBy(group, "joined").agg(F.count(F.lit(1)).alias("n"))
-    groups = (parts.groupBy(group).agg(F.sum("n").alias("rows"), F.max(F.struct("n", "joined")).alias("largest"))
-              .where(F.col("rows") > F.greatest(F.col("largest.n"), F.lit(block_rows))))
+    rows = stored(several_components(rows, group), "open-groups")
+    if rows.isEmpty():
+        return joined
+    if split is not None:
+        rows = stored(several_components(split(rows), group), "split-groups")
+    return connected_components(links.unionByName(compare(outside_with_all(rows, group, block_rows), 1 if split is None else 2)))
+
+
+def several_components(df: DataFrame, group: str) -> DataFrame:
+    """The rows of groups that hold more than one component (``joined``)."""
+    several = df.groupBy(group).agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+    return df.join(several.select(group), group, "left_semi")
+
+
+def outside_with_all(df: DataFrame, group: str, block_rows: int) -> DataFrame:
+    """Tiles in which the rows outside each group's largest component (``joined``) meet all rows of the group."""
+    parts = df.groupBy(group, "joined").agg(F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy(group).agg(F.sum("n").alias("rows"), F.max(F.struct("n", "joined")).alias("largest"))
     inner = F.ceil(F.col("largest.n") / block_rows).cast("int")
     outer = F.ceil((F.col("rows") - F.col("largest.n")) / block_rows).cast("int")
     groups = groups.select(group, F.col("largest.joined").alias("main"), inner.alias("inner"), outer.alias("outer"))
@@ -67,11 +84,10 @@ def linked_in_groups(df: DataFrame, group: str, block_rows: int, compare: Callab
     spread = F.xxhash64(F.lit("block"), "doc_id")
     at = F.when(inside, F.pmod(spread, F.col("inner"))).otherwise(F.col("inner") + F.pmod(spread, F.col("outer")))
     others = F.sequence(F.when(inside, F.col("inner")).otherwise(F.lit(0)), F.col("inner") + F.col("outer") - 1)
-    rest = (with_groups(rows, groups).withColumn("at", at.cast("int")).withColumn("other", F.explode(others))
+    return (df.join(groups, group).withColumn("at", at.cast("int")).withColumn("other", F.explode(others))
             .withColumn("side", (F.col("at") > F.col("other")).cast("int"))
             .withColumn("tile", F.xxhash64(group, F.least("at", "other"), F.greatest("at", "other")))
             .drop("joined", "main", "inner", "outer", "at", "other"))
-    return found.unionByName(compare(rest))
 
 
 def by_tile(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.RecordBatch | None],

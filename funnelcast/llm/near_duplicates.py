@@ -11,6 +11,10 @@ least ``m`` of ``n`` coordinates agrees in one of the first n - m + 1, so only
 those are posted. Skip: a pair counts only in the posting of its first
 agreeing coordinate.
 
+A frequent shingle can bring many unlike documents under one posting. Such a
+posting is split by the second agreeing coordinate, to which both rules apply
+again, so that documents with little else in common are not compared.
+
 Pairs above the match threshold join documents into clusters of candidates.
 The full shingle sets of a cluster's members are then compared, and only
 pairs whose sets are similar enough become links.
@@ -22,11 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.fingerprints import BYTE_VALUES, Fingerprints, mixed
-from funnelcast.llm.links import by_tile, connected_components, linked_in_groups, stars
+from funnelcast.llm.links import by_tile, group_components, stars
 from funnelcast.llm.tables import read_table, stored
 
 #: Bytes that part words, and what a byte counts for when A to Z are read as a to z.
@@ -36,7 +40,6 @@ LOWER_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 COORDINATES = 32
 #: At a similarity of 0.8 a pair agrees in 25.6 of 32 coordinates on average, and in fewer than 16 once in 50,000 pairs.
 MATCHES = 16
-POSTED = COORDINATES - MATCHES + 1
 BLOCK_ROWS = 512
 #: Columns of the membership matrix of shingles that are multiplied at once.
 STRIPE = 8192
@@ -94,30 +97,38 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, print binary, signature binary")
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """(a, b): links that join the documents of every pair agreeing in at least ``MATCHES`` coordinates."""
-    posts = F.transform(F.sequence(F.lit(0), F.lit(POSTED - 1)), lambda c: F.struct(
-        c.alias("coordinate"), F.substring(F.col("signature"), c * 4 + 1, F.lit(4)).alias("value")))
-    posted = (sets.select("doc_id", F.explode(posts).alias("post"))
+def candidate_clusters(sets: DataFrame) -> DataFrame:
+    """(id, component_id): clusters that join the documents of every pair agreeing in at least ``MATCHES`` coordinates."""
+    def posts(first: Column, last: int) -> Column:
+        return F.explode(F.transform(F.sequence(first, F.lit(last)), lambda c: F.struct(
+            c.alias("coordinate"), F.substring(F.col("signature"), c * 4 + 1, F.lit(4)).alias("value")))).alias("post")
+
+    posted = (sets.select("doc_id", posts(F.lit(0), COORDINATES - MATCHES))
               .select("doc_id", F.xxhash64("post.coordinate", "post.value").alias("posting"),
                       F.col("post.coordinate").alias("coordinate")))
     signatures = sets.select(F.col("doc_id").alias("signed"), "signature")
 
-    def count(posting: pa.Table) -> pa.RecordBatch | None:
+    def split(rows: DataFrame) -> DataFrame:
+        """Post again under each coordinate that can be a pair's second agreeing one."""
+        return (rows.join(signatures, F.col("doc_id") == F.col("signed"))
+                .select("doc_id", "joined", "posting", posts(F.col("coordinate") + 1, COORDINATES - MATCHES + 1))
+                .select("doc_id", "joined", F.xxhash64("posting", "post.coordinate", "post.value").alias("posting"),
+                        F.col("post.coordinate").alias("coordinate")))
+
+    def count(posting: pa.Table, level: int) -> pa.RecordBatch | None:
         ids, side = posting.column("doc_id").to_numpy(), posting.column("side").to_numpy()
         if len(ids) < 2:
             return None
         lines = np.frombuffer(b"".join(posting.column("signature").to_pylist()), "<u4").reshape(len(ids), -1)
         coordinate = posting.column("coordinate")[0].as_py()
         first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        if not len(second):
-            second = first
-        agree, skipped = np.zeros((len(first), len(second)), np.uint8), np.zeros((len(first), len(second)), bool)
+        if not len(first) or not len(second):
+            first = second = np.arange(len(ids))
+        agree = np.zeros((len(first), len(second)), np.uint8)
         for c in range(COORDINATES):
-            equal = lines[first, c][:, None] == lines[second, c]
-            agree += equal
-            if c < coordinate:
-                skipped |= equal
+            if c == coordinate:
+                skipped = agree >= level
+            agree += lines[first, c][:, None] == lines[second, c]
         near = np.zeros((len(ids), len(ids)), bool)
         near[np.ix_(first, second)] = (agree >= MATCHES) & ~skipped
         near |= near.T
@@ -125,11 +136,11 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         root, member = stars(near)
         return pa.RecordBatch.from_arrays([pa.array(ids[root]), pa.array(ids[member])], ["a", "b"])
 
-    def compare(shared: DataFrame) -> DataFrame:
+    def compare(shared: DataFrame, level: int) -> DataFrame:
         signed = shared.select("doc_id", "coordinate", "tile", "side").join(signatures, F.col("doc_id") == F.col("signed"))
-        return by_tile(signed.drop("signed"), ["tile"], count, "a long, b long")
+        return by_tile(signed.drop("signed"), ["tile"], lambda posting: count(posting, level), "a long, b long")
 
-    return linked_in_groups(posted, "posting", BLOCK_ROWS, compare)
+    return group_components(posted, "posting", BLOCK_ROWS, compare, split)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -150,8 +161,8 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return near
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b): links that join the documents of every pair with similar sets inside a cluster (id, cluster)."""
+def confirmed_components(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, component_id) of documents joined by pairs with similar sets inside a cluster (id, cluster)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
@@ -173,10 +184,10 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, words: int, percent: i
         root, member = stars(similar_sets(sets, percent))
         return pa.RecordBatch.from_arrays([pa.array(ids[root]), pa.array(ids[member])], ["a", "b"])
 
-    def compare(shared: DataFrame) -> DataFrame:
+    def compare(shared: DataFrame, level: int) -> DataFrame:
         return by_tile(shared.select("doc_id", "shingles", "tile"), ["tile"], confirm, "a long, b long")
 
-    return linked_in_groups(members, "cluster", BLOCK_ROWS, compare)
+    return group_components(members, "cluster", BLOCK_ROWS, compare)
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,9 +206,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = usable.groupBy("print").agg(F.min("doc_id").alias("class_id"))
     chosen = stored(usable.join(classes, (usable.print == classes.print) & (F.col("doc_id") == F.col("class_id")))
                     .select("doc_id", "signature").dropDuplicates(["doc_id", "signature"]), "classes")
-    clusters = connected_components(candidate_links(chosen)).withColumnRenamed("component_id", "cluster")
-    links = confirmed_links(docs, clusters, words, percent)
-    linked = connected_components(links).select(F.col("id").alias("linked_id"), "component_id")
+    clusters = candidate_clusters(chosen).withColumnRenamed("component_id", "cluster")
+    linked = confirmed_components(docs, clusters, words, percent).select(F.col("id").alias("linked_id"), "component_id")
     reached = (classes.join(linked, F.col("class_id") == F.col("linked_id"), "left")
                .select(F.col("print").alias("of"), F.coalesce("component_id", "class_id").alias("reached")))
     component = F.coalesce("reached", "doc_id")
