@@ -63,8 +63,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and place them in sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Tokenise the texts and place their token ids in sequences of 2048 tokens."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
