@@ -194,6 +194,24 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert repeat_documents(docs, mix_sources(docs)).count() == mix.copies.sum()
 
 
+@pytest.mark.parametrize("seed", [1, 4, 9])
+def test_a_document_that_does_not_fit_is_passed_over(spark, seed):
+    """One source holds a document of half its words; the target is met without it or around it."""
+    rows = [(i, "w " * n, "a") for i, n in enumerate([5000, *[7] * 700, *[1] * 100])] + [(9000 + i, "w " * 50, "b") for i in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for _, held in mix_sources(docs, seed=seed).toPandas().groupby("source"):
+        assert held.taken.sum() == pytest.approx(held.target.iloc[0], rel=0.01)
+
+
+def test_the_pipeline_packs_token_ids_that_give_the_texts_back(spark):
+    texts = {1: "some words, é", 2: "again and again " * 900, 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values("start")
+    whole = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    got = {i: [int(x) for ids in held.ids for x in ids] for i, held in pieces.groupby("doc_id")}
+    assert {i: whole.decode(ids[:-1]) for i, ids in got.items()} == texts and {ids[-1] for ids in got.values()} == {0}
+
+
 def test_language_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     found = document_languages(spark, folder).where("held_out").toPandas()
@@ -272,6 +290,9 @@ def test_archives_round_trip(spark, scratch):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     write_archives(table, f"{scratch}/archives", "made-up-marker")
     captures = assemble_captures(read_records(spark, f"{scratch}/archives", "made-up-marker")).collect()
+    lines = [r.value for r in spark.read.text(f"{scratch}/archives").collect()]
+    for header in ("WARC-Date: 2", "Content-Type: "):
+        assert sum(line.startswith(header) for line in lines) == 3 * len(pages)
     got = {int(c.metadata.body.split()[-1]): c for c in captures}
     assert set(got) == set(range(1, 8))
     for page_id, _, html in pages:
