@@ -23,11 +23,20 @@ from funnelcast.plans.storage import fresh_folder
 
 MIN_SHARED_BYTES = 100
 CRLF = "\r\n"
+#: The profile that marks a revisit record whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+#: Media type of each kind of record's content. Payloads are archived as pages, without the server's own headers.
+CONTENT_TYPES = {"request": "application/http; msgtype=request", "response": "text/html; charset=utf-8",
+                 "revisit": "text/html; charset=utf-8", "metadata": "application/warc-fields"}
 
 
 def _record(kind: str, headers: list[tuple[str, Column]], body: Column) -> Column:
-    """One record without its closing blank lines. A header whose value is NULL is left out."""
-    lines = [F.lit(f"WARC-Type: {kind}")]
+    """One record, dated now, without its closing blank lines. A header whose value is NULL is left out."""
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    lines = [F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Date: "), now),
+             F.lit(f"Content-Type: {CONTENT_TYPES[kind]}")]
     lines += [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in headers]
     lines.append(F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string")))
     return F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF * 2), body)
@@ -74,6 +83,7 @@ def write_archives(pages: DataFrame, path: str, marker: str, id_column: str = "p
                ("X-Payload-Length", F.octet_length("body"))]
     response = _record("response", [("WARC-Record-ID", capture), target, *payload], F.col("body"))
     again = _record("revisit", [("WARC-Record-ID", capture), target, *payload,
+                                ("WARC-Profile", F.lit(SAME_PAYLOAD)),
                                 ("WARC-Refers-To", urn("capture", F.col("first_id")))], F.lit(""))
     request = _record("request", [("WARC-Record-ID", urn("request", F.col("id"))), target,
                                   ("WARC-Concurrent-To", capture)],
