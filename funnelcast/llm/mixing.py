@@ -65,7 +65,8 @@ def last_fitting(open_docs: DataFrame, gaps: dict[str | None, float]) -> DataFra
     inside = (Window.partitionBy("at").orderBy("rank", "doc_id", "size")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.col("last.words_before") + F.sum("size").over(inside)
-    return (fitting.join(last, F.col("at").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("last.bucket")))
+    # One row per source, as many as the driver holds already.
+    return (fitting.join(F.broadcast(last), F.col("at").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("last.bucket")))
             .withColumn("total", total).groupBy("at", "gap", "last")
             .agg(F.max(F.when(F.col("total") <= F.col("gap"), F.struct("rank", "doc_id", "size", "total"))).alias("cut"))
             .select("at", "gap", "last.bucket", "last.words_before", "cut", F.lit(False).alias("single")))
@@ -92,7 +93,7 @@ def with_sample(ranked: DataFrame, fills: DataFrame) -> DataFrame:
             (F.col("bucket") == rule["bucket"]) & rule["cut"].isNotNull() & (place <= cut))
         return F.when(rule["single"], place == cut).otherwise((F.col("size") <= rule["gap"]) & upto)
 
-    return (ranked.join(rules, F.col("source").eqNullSafe(F.col("at")), "left")
+    return (ranked.join(F.broadcast(rules), F.col("source").eqNullSafe(F.col("at")), "left")
             .withColumn("sampled", (F.col("chance") > 0) & F.coalesce(F.exists("rules", takes), F.lit(False)))
             .drop("at", "rules"))
 
@@ -159,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
             .join(room, F.col("source").eqNullSafe(F.col("at"))).where(miss < F.col("room"))
             .groupBy("at").agg(F.min(F.struct(miss.alias("miss"), "rank", "doc_id")).alias("last")))
     joins = F.col("last").isNotNull() & F.col("last.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("last.rank") == F.col("rank"))
-    return (sampled.join(last, F.col("source").eqNullSafe(F.col("at")), "left")
+    return (sampled.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("at")), "left")
             .withColumn("copies", F.col("whole") + (F.col("sampled") | F.coalesce(joins, F.lit(False))).cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
