@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.functions.expressions import month_start
+from funnelcast.plans.storage import fresh_folder
+
+PURCHASES_PER_TASK = 250_000
+"""Campaigns bought from, over all customers, that one task pairs with each other."""
 
 
 def campaign_audiences(journeys: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -58,24 +63,50 @@ def audience_set_reach(audiences: DataFrame, campaigns: DataFrame) -> DataFrame:
             .agg(total("campaigns"), total("reached"), total("opened")))
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written once to a folder of their own and read from there."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def campaigns_bought_together(enriched: DataFrame, min_buyers: int = 5) -> DataFrame:
     """Sets of two or more campaigns that at least ``min_buyers`` customers all bought from, and their lift.
 
-    Frequent sets are mined with FP-growth, which deals the customers' baskets
-    to tasks by campaign. Lift compares the share of buyers of the whole set
-    with what independent buying would give.
+    Sets grow by one campaign at a time, in ascending order. A set has no more
+    buyers than any of its pairs, so a customer's set is only joined with pairs of
+    that customer that start with its last campaign and have enough buyers. The
+    work is dealt by customer to tasks of ``PURCHASES_PER_TASK`` rows. Lift compares
+    the share of buyers of the whole set with what independent buying would give.
     """
-    baskets = enriched.groupBy("customer_id").agg(F.collect_set("campaign_id").alias("items"))
-    customers = baskets.count()
-    # Half a buyer less keeps rounding from moving the threshold.
-    support = min(1.0, (min_buyers - 0.5) / max(customers, 1))
-    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    single = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("campaign_id"), F.col("freq").alias("alone"))
-    ordered = F.concat_ws(",", F.transform(F.array_sort("items"), lambda i: i.cast("string")))
+    bought = _stored(enriched.select("customer_id", "campaign_id").distinct(), "bought")
+    rows, customers = bought.agg(F.count(F.lit(1)), F.count_distinct("customer_id")).first()
+    single = (bought.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("alone"))
+              .where(F.col("alone") >= min_buyers))
+    baskets = (bought.join(single, "campaign_id", "left_semi")
+               .repartition(1 + rows // PURCHASES_PER_TASK, "customer_id"))
+    key = ["before", "campaign_id"]
+
+    def frequent(held: DataFrame) -> DataFrame:
+        """The customers' sets, each its last campaign and those ``before`` it, that have enough buyers."""
+        enough = held.groupBy(*key).agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= min_buyers)
+        return _stored(held.join(enough.select(*key), key, "left_semi"), "sets")
+
+    first = baskets.select("customer_id", F.col("campaign_id").alias("before"))
+    pairs = frequent(first.join(baskets, "customer_id").where(F.col("before") < F.col("campaign_id")))
+    further = pairs.withColumnRenamed("before", "last")
+    held, size, found = pairs, 2, []
+    while not found or not held.isEmpty():
+        found.append(held.groupBy(*key).agg(F.count(F.lit(1)).alias("buyers"))
+                     .select(F.concat_ws(",", *(F.col(c).cast("string") for c in key)).alias("campaigns"),
+                             F.lit(size).alias("size"), "buyers"))
+        longer = F.concat_ws(",", *(F.col(c).cast("string") for c in key)).alias("before")
+        held = frequent(held.select("customer_id", longer, F.col("campaign_id").alias("last"))
+                        .join(further, ["customer_id", "last"]).select("customer_id", *key))
+        size += 1
     share = F.col("alone") / F.lit(float(max(customers, 1)))
-    return (sets.where((F.size("items") > 1) & (F.col("freq") >= min_buyers))
-            .select(ordered.alias("campaigns"), F.size("items").alias("size"), F.col("freq").alias("buyers"),
-                    F.explode("items").alias("campaign_id"))
+    return (reduce(DataFrame.unionByName, found)
+            .withColumn("campaign_id", F.explode(F.split("campaigns", ",").cast("array<long>")))
             .join(single, "campaign_id").groupBy("campaigns", "size", "buyers").agg(F.product(share).alias("expected"))
             .select("campaigns", "size", "buyers", (F.col("buyers") / customers / F.col("expected")).alias("lift")))
 

@@ -85,6 +85,15 @@ def test_every_set_bought_by_five_customers_is_found(spark):
     assert got == expected and expected
 
 
+def test_sets_do_not_depend_on_how_customers_are_dealt(spark, monkeypatch):
+    rows = [(i, c) for i in range(12) for c in (5, 40, 300, 1000)[: 2 + i % 3]]
+    monkeypatch.setattr(AU, "PURCHASES_PER_TASK", 5)
+    got = {r.campaigns: r.buyers for r in
+           AU.campaigns_bought_together(spark.createDataFrame(rows, "customer_id long, campaign_id long"), 4).collect()}
+    assert got == {"5,40": 12, "5,300": 8, "40,300": 8, "5,40,300": 8, "5,1000": 4, "40,1000": 4, "300,1000": 4,
+                   "5,40,1000": 4, "5,300,1000": 4, "40,300,1000": 4, "5,40,300,1000": 4}
+
+
 def test_nobody_bought_anything(spark):
     sales = spark.createDataFrame([], "customer_id long, campaign_id long, amount decimal(18,2), sale_date date")
     assert AU.campaigns_bought_together(sales).count() == R.revenue_outlier_days(sales).count() == 0
