@@ -75,6 +75,17 @@ def newest_engagement(rows: DataFrame) -> DataFrame:
     return rows.groupBy("campaign_id").agg(*[F.max(c).alias(c) for c in ("reached", "opens", "clicks")])
 
 
+def changed_engagement(journeys: DataFrame, added: DataFrame) -> DataFrame:
+    """Engagement of the campaigns with ``added`` journeys, from the journeys of all loads.
+
+    Campaigns are picked from the counted figures, so that the journeys of a
+    campaign are never gathered in one task. Spark still leaves out the others
+    before it counts if the list of campaigns is short enough to send to all tasks.
+    """
+    touched = added.select("campaign_id").distinct()
+    return FN.campaign_engagement(INC.combine_journeys(journeys)).join(touched, "campaign_id", "left_semi")
+
+
 def campaign_engagement_stream(spark: SparkSession, interactions: DataFrame, state_dir: str) -> DataFrame:
     """Live reach, opens and clicks per campaign from a stream of raw interactions.
 
@@ -84,9 +95,7 @@ def campaign_engagement_stream(spark: SparkSession, interactions: DataFrame, sta
     journeys_stream(spark, interactions, state_dir)
     added = store.added_since("journeys", INC.JOURNEY_STORE, store.version("engagement"))
     if added is not None:
-        touched = added.select("campaign_id").distinct()
-        figures = FN.campaign_engagement(INC.combine_journeys(
-            store.read("journeys", INC.JOURNEY_STORE).join(touched, "campaign_id", "left_semi")))
+        figures = changed_engagement(store.read("journeys", INC.JOURNEY_STORE), added)
         store.append({"engagement": figures.select(*ENGAGEMENT_STORE.fieldNames())})
     store.compact("engagement", ENGAGEMENT_STORE, newest_engagement)
     return newest_engagement(store.read("engagement", ENGAGEMENT_STORE))

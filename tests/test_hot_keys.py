@@ -11,7 +11,9 @@ from funnelcast import jobs
 from funnelcast.operators import cleaning as C
 from funnelcast.operators import funnel as FN
 from funnelcast.operators import quality as Q
+from funnelcast.plans.incremental import JOURNEY_STORE
 from funnelcast.sources.schemas import INTERACTIONS, PURCHASES
+from funnelcast.streaming.streams import changed_engagement
 
 
 def test_hot_sale_id_copies(spark, tmp_path):
@@ -52,3 +54,19 @@ def test_buyers_are_not_aggregated_where_a_hot_campaign_is_gathered(spark, data_
     per_buyer = max(i for i, line in enumerate(lines) if "Aggregate(keys=[campaign_id" in line and "customer_id" in line)
     join = next(line for line in lines[per_buyer:] if "SortMergeJoin" in line)
     assert "SortMergeJoin [customer_id" in join
+
+
+def test_journeys_are_counted_before_changed_campaigns_are_picked(spark):
+    """Without broadcasts, no journey is dealt by campaign alone; only partial counts are."""
+    day = dt.date(2024, 5, 1)
+    rows = spark.createDataFrame([(i, i % 3, i % 2, 0, day) for i in range(60)], JOURNEY_STORE)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        figures = changed_engagement(rows, rows.where("campaign_id = 1"))
+        plan = figures._jdf.queryExecution().optimizedPlan().toString()
+        got = [tuple(r) for r in figures.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(1, 20, 10, 0)]
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [customer_id")
