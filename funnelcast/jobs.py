@@ -78,7 +78,7 @@ def clean_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's journey per campaign: ever opened, ever clicked, first interaction day."""
-    return FN.customer_journeys(C.normalise_flags(_raw(spark, source_dir, "interactions")))
+    return FN.source_journeys(C.normalise_flags(_raw(spark, source_dir, "interactions")))
 
 
 def enriched_purchases(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.functions.dealing import dealt
 from funnelcast.functions.expressions import MONEY_TOTAL, mean_money, month_start, percent, total_money
 from funnelcast.functions.ranking import dense_rank_desc
 
@@ -30,6 +31,16 @@ def customer_journeys(interactions: DataFrame) -> DataFrame:
             .select(*JOURNEY_COLUMNS))
 
 
+def source_journeys(interactions: DataFrame) -> DataFrame:
+    """The journeys of a whole source table with normalised flags.
+
+    Nearly every row of it is a pair of its own, so counting while reading would
+    hold a task's whole share of the table. Rows are first dealt by pair to as
+    many tasks as the session has shuffle partitions.
+    """
+    return customer_journeys(dealt(interactions, "customer_id", "campaign_id"))
+
+
 def enriched_purchases(purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Clean sales whose customer and campaign both survive cleaning, with their labels.
 
