@@ -50,7 +50,7 @@ class SourceBase:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return FN.customer_journeys(C.normalise_flags(self._read("interactions")))
+        return FN.source_journeys(C.normalise_flags(self._read("interactions")))
 
     @cached_property
     def enriched(self) -> DataFrame:

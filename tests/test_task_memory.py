@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import funnel as FN
-from funnelcast.sources.schemas import INTERACTIONS
+from funnelcast.plans.reports import SourceBase
+from funnelcast.sources.schemas import INTERACTIONS, SCHEMAS
 
 DAY = dt.date(2024, 5, 1)
 
@@ -21,3 +25,14 @@ def test_journeys_of_a_table_are_dealt_before_they_are_counted(spark):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert "REPARTITION_BY_NUM" in plan
     assert sorted(map(tuple, journeys.collect())) == [(1, 10, 1, 0, DAY), (2, 10, 0, 0, None)]
+
+
+@pytest.mark.parametrize("dimension", ["city"])
+def test_funnels_count_dealt_journeys(spark, dimension):
+    tables = {"contacts": [(1, "a", 30, "x", "x"), (2, "b", 30, "y", "y")], "campaigns": [(10, "c", "email", DAY, DAY)],
+              "interactions": [(1, 10, 1, 0, DAY), (1, 10, 0, 0, DAY), (2, 10, 0, 0, DAY)], "purchases": [(7, 1, 10, 5.0, DAY)]}
+    b = SourceBase(lambda name: spark.createDataFrame(tables[name], SCHEMAS[name]))
+    funnel = BD.dimension_funnel(b.journeys, b.contacts, b.campaigns, b.enriched, dimension)
+    assert "REPARTITION_BY_NUM" in _plan(funnel)
+    got = sorted(tuple(r)[:5] for r in funnel.collect())
+    assert got == [("x", 1, 1, 0, 1), ("y", 1, 0, 0, 0)]
