@@ -27,7 +27,7 @@ def test_journeys_of_a_table_are_dealt_before_they_are_counted(spark):
     assert sorted(map(tuple, journeys.collect())) == [(1, 10, 1, 0, DAY), (2, 10, 0, 0, None)]
 
 
-@pytest.mark.parametrize("dimension", ["city"])
+@pytest.mark.parametrize("dimension", ["city", "segment"])
 def test_funnels_count_dealt_journeys(spark, dimension):
     tables = {"contacts": [(1, "a", 30, "x", "x"), (2, "b", 30, "y", "y")], "campaigns": [(10, "c", "email", DAY, DAY)],
               "interactions": [(1, 10, 1, 0, DAY), (1, 10, 0, 0, DAY), (2, 10, 0, 0, DAY)], "purchases": [(7, 1, 10, 5.0, DAY)]}
