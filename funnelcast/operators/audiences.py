@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.functions.dealing import dealt
 from funnelcast.functions.expressions import month_start
 from funnelcast.plans.storage import fresh_folder
 
@@ -37,7 +38,8 @@ def audience_set_reach(audiences: DataFrame, campaigns: DataFrame) -> DataFrame:
     scopes = F.explode(F.array("channel", F.lit(None).cast("string"))).alias("channel")
     started = campaigns.select("campaign_id", scopes, month_start("start_date").alias("month"))
     months = started.groupBy("channel", "month").agg(F.count(F.lit(1)).alias("campaigns"))
-    people = (audiences.join(started, "campaign_id").groupBy("channel", "customer_id", "month")
+    # Dealt once by customer, which serves both the months of a customer and those before them.
+    people = (dealt(audiences.join(started, "campaign_id"), "customer_id").groupBy("channel", "customer_id", "month")
               .agg(F.max("opened").alias("opened")))
     earlier = Window.partitionBy("channel", "customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     opened_month = F.when(F.col("opened") == 1, F.col("month"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from funnelcast.operators import audiences as AU
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import funnel as FN
 from funnelcast.plans.reports import SourceBase
@@ -36,3 +37,13 @@ def test_funnels_count_dealt_journeys(spark, dimension):
     assert "REPARTITION_BY_NUM" in _plan(funnel)
     got = sorted(tuple(r)[:5] for r in funnel.collect())
     assert got == [("x", 1, 1, 0, 1), ("y", 1, 0, 0, 0)]
+
+
+def test_reach_of_months_is_dealt_once_by_customer(spark):
+    campaigns = spark.createDataFrame([(10, "a", dt.date(2024, 1, 5)), (11, "b", dt.date(2024, 2, 5))],
+                                      "campaign_id long, channel string, start_date date")
+    audiences = spark.createDataFrame([(10, 1, 1), (11, 1, 0), (11, 2, 0)], "campaign_id long, customer_id long, opened int")
+    runs = AU.audience_set_reach(audiences, campaigns)
+    assert "REPARTITION_BY_NUM" in _plan(runs)
+    both = runs.where("channel is null and from_month < to_month").collect()
+    assert [tuple(r)[3:] for r in both] == [(2, 2, 1)]
