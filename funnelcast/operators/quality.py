@@ -206,23 +206,30 @@ def column_catalog(table: DataFrame, source: str) -> DataFrame:
 
     All columns are turned into (column, value) rows and counted per value
     before the shuffle, so the table is read once and a frequent value costs
-    one row per task. NaN is a value but no part of a range; 0.0 equals -0.0.
+    one row per task. Only the column's position and the value as text are
+    held meanwhile; the rest follows from them. NaN is a value but no part of a
+    range; 0.0 equals -0.0.
     """
-    def described(name: str, kind: str) -> Column:
-        c, none = F.col(name), F.lit(None)
-        number = c.cast("double") if kind in ("bigint", "int", "double") else none
-        day = c if kind == "date" else utc_day(c) if kind.startswith("timestamp") else none
+    def exact(name: str, kind: str) -> Column:
         # Adding 0.0 turns -0.0 into 0.0; instants are told apart by their microseconds.
-        exact = c + F.lit(0.0) if kind == "double" else F.unix_micros(c) if kind.startswith("timestamp") else c
+        c = F.col(name)
+        return (c + F.lit(0.0) if kind == "double" else F.unix_micros(c) if kind.startswith("timestamp") else c).cast("string")
+
+    def described(name: str, kind: str) -> Column:
+        value, none = F.col("value"), F.lit(None)
+        number = value.try_cast("double") if kind in ("bigint", "int", "double") else none
+        day = (value.try_cast("date") if kind == "date"
+               else utc_day(F.timestamp_micros(value.try_cast("long"))) if kind.startswith("timestamp") else none)
         return F.struct(F.lit(name).alias("column_name"),
                         F.lit("timestamp" if kind.startswith("timestamp") else kind).alias("data_type"),
-                        exact.cast("string").alias("value"), number.cast("double").alias("number"),
-                        day.cast("date").alias("day"),
-                        (F.length(c) if kind == "string" else none).cast("int").alias("length"))
-
-    values = table.select(F.inline(F.array(*[described(name, kind) for name, kind in table.dtypes])))
-    counted = (values.groupBy("column_name", "data_type", "value", "number", "day", "length")
-               .agg(F.count(F.lit(1)).alias("n")))
+                        number.cast("double").alias("number"), day.cast("date").alias("day"),
+                        (F.length(value) if kind == "string" else none).cast("int").alias("length"))
+
+    values = table.select(F.posexplode(F.array(*[exact(name, kind) for name, kind in table.dtypes])).alias("at", "value"))
+    about = reduce(lambda chosen, at: chosen.when(F.col("at") == at, described(*table.dtypes[at])),
+                   range(1, len(table.dtypes)), F.when(F.col("at") == 0, described(*table.dtypes[0])))
+    counted = (values.groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("about", about).select("value", "n", "about.*"))
     number = F.when(~F.isnan("number"), F.col("number"))
     return (counted.groupBy(F.lit(source).alias("source"), "column_name", "data_type")
             .agg(F.sum("n").alias("row_count"),

@@ -9,6 +9,7 @@ import pytest
 from funnelcast.operators import audiences as AU
 from funnelcast.operators import breakdowns as BD
 from funnelcast.operators import funnel as FN
+from funnelcast.operators import quality as Q
 from funnelcast.plans.reports import SourceBase
 from funnelcast.sources.schemas import INTERACTIONS, SCHEMAS
 
@@ -47,3 +48,15 @@ def test_reach_of_months_is_dealt_once_by_customer(spark):
     assert "REPARTITION_BY_NUM" in _plan(runs)
     both = runs.where("channel is null and from_month < to_month").collect()
     assert [tuple(r)[3:] for r in both] == [(2, 2, 1)]
+
+
+def test_catalogue_holds_only_position_and_value_while_counting(spark):
+    early = dt.datetime(1969, 12, 31, 12, tzinfo=dt.timezone.utc)
+    rows = [(0.0, "ab", early, DAY, 2**53 + 1), (-0.0, "", early, None, -5), (float("nan"), None, None, None, None)]
+    catalog = Q.column_catalog(spark.createDataFrame(rows, "x double, t string, at timestamp, day date, n long"), "s")
+    assert "Aggregate [at#" in catalog._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.column_name: tuple(r)[2:] for r in catalog.collect()}
+    assert got == {
+        "x": ("double", 3, 0, 2, 0.0, 0.0, None, None, None), "t": ("string", 3, 1, 2, None, None, None, None, 2),
+        "at": ("timestamp", 3, 1, 1, None, None, early.date(), early.date(), None),
+        "day": ("date", 3, 2, 1, None, None, DAY, DAY, None), "n": ("bigint", 3, 1, 2, -5.0, float(2**53 + 1), None, None, None)}
