@@ -41,9 +41,11 @@ def group_components(df: DataFrame, group: str, block_rows: int, compare: Callab
     of side 1, or all if there is one side. First every row meets its own block
     of the group and one row that all blocks hold. In a group of near copies this
     joins nearly all rows. What is left are groups of several blocks that are not
-    yet one component. ``split`` may deal their rows to smaller groups that keep
-    each linked pair together; ``compare`` is told so by level 2. In these, rows
-    outside the largest component meet all others.
+    yet one component. In these, rows outside the largest component meet all
+    others. Where they fill more than a block, ``split`` may first deal the group
+    to smaller groups that keep each linked pair together; ``compare`` is told so
+    by level 2. Near copies with few other rows are not split, as they would stay
+    together in every smaller group.
     """
     block = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.col("blocks")).cast("int")
     own = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
@@ -63,8 +65,11 @@ def group_components(df: DataFrame, group: str, block_rows: int, compare: Callab
     if rows.isEmpty():
         return joined
     if split is not None:
-        rows = stored(several_components(split(rows), group), "split-groups")
-    return connected_components(links.unionByName(compare(outside_with_all(rows, group, block_rows), 1 if split is None else 2)))
+        wide = stored(largest_components(rows, group).where(F.col("outside") > block_rows).select(group), "wide-groups")
+        parts = stored(several_components(split(rows.join(wide, group, "left_semi")), group), "split-groups")
+        links = links.unionByName(compare(outside_with_all(parts, group, block_rows), 2))
+        rows = rows.join(wide, group, "left_anti")
+    return connected_components(links.unionByName(compare(outside_with_all(rows, group, block_rows), 1)))
 
 
 def several_components(df: DataFrame, group: str) -> DataFrame:
@@ -73,13 +78,18 @@ def several_components(df: DataFrame, group: str) -> DataFrame:
     return df.join(several.select(group), group, "left_semi")
 
 
-def outside_with_all(df: DataFrame, group: str, block_rows: int) -> DataFrame:
-    """Tiles in which the rows outside each group's largest component (``joined``) meet all rows of the group."""
+def largest_components(df: DataFrame, group: str) -> DataFrame:
+    """(group, main, inside, outside): each group's largest component (``joined``) and its rows in and outside it."""
     parts = df.groupBy(group, "joined").agg(F.count(F.lit(1)).alias("n"))
     groups = parts.groupBy(group).agg(F.sum("n").alias("rows"), F.max(F.struct("n", "joined")).alias("largest"))
-    inner = F.ceil(F.col("largest.n") / block_rows).cast("int")
-    outer = F.ceil((F.col("rows") - F.col("largest.n")) / block_rows).cast("int")
-    groups = groups.select(group, F.col("largest.joined").alias("main"), inner.alias("inner"), outer.alias("outer"))
+    return groups.select(group, F.col("largest.joined").alias("main"), F.col("largest.n").alias("inside"),
+                         (F.col("rows") - F.col("largest.n")).alias("outside"))
+
+
+def outside_with_all(df: DataFrame, group: str, block_rows: int) -> DataFrame:
+    """Tiles in which the rows outside each group's largest component (``joined``) meet all rows of the group."""
+    groups = largest_components(df, group).select(group, "main", *(
+        F.ceil(F.col(rows) / block_rows).cast("int").alias(blocks) for rows, blocks in (("inside", "inner"), ("outside", "outer"))))
     inside = F.col("joined") == F.col("main")
     spread = F.xxhash64(F.lit("block"), "doc_id")
     at = F.when(inside, F.pmod(spread, F.col("inner"))).otherwise(F.col("inner") + F.pmod(spread, F.col("outer")))

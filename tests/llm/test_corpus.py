@@ -10,11 +10,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from funnelcast.llm.language import document_languages, fit_profiles, identify_language
-from funnelcast.llm.links import connected_components
+from funnelcast.llm.links import connected_components, group_components
 from funnelcast.llm.mixing import mix_sources, repeat_documents, source_targets
 from funnelcast.llm.near_duplicates import link_documents
 from funnelcast.llm.packing import pack_documents, plan_bins, token_encoder
@@ -119,6 +120,25 @@ def test_near_duplicates_equal_brute_force(docs, texts, width):
     assert got == [(i, len(s), reach[i], reach[i] == i) for i, s in enumerate(sets)]
 
 
+def test_only_groups_of_many_unlike_rows_are_split(spark):
+    copies = [(i, 1, 0) for i in range(20)] + [(20, 1, 1), (21, 1, 1)]
+    unlike = [(i, 2, i % 10) for i in range(100, 120)]
+    rows = spark.createDataFrame(copies + unlike, "doc_id long, posting long, value long")
+    given = []
+
+    def compare(shared, level):
+        other = shared.select(F.col("doc_id").alias("b"), "tile", "value")
+        return shared.join(other, ["tile", "value"]).select(F.col("doc_id").alias("a"), "b").where("a < b")
+
+    def split(open_rows):
+        given.extend(r.posting for r in open_rows.select("posting").distinct().collect())
+        return open_rows.withColumn("posting", F.xxhash64("posting", "value"))
+
+    got = {r.id: r.component_id for r in group_components(rows, "posting", 4, compare, split).collect()}
+    assert given == [2]
+    assert got == {i: 0 for i in range(20)} | {20: 20, 21: 20} | {i: 100 + i % 10 for i in range(100, 120)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.id: r.component_id for r in connected_components(links).collect()}
