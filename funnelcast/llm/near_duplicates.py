@@ -6,14 +6,15 @@ the Jaccard similarity of their sets. Documents are posted under their
 (coordinate, value) pairs, and pairs of documents that share a posting have
 their agreeing coordinates counted.
 
-Two rules save work without losing a pair. Prefix: a pair that agrees in at
-least ``m`` of ``n`` coordinates agrees in one of the first n - m + 1, so only
-those are posted. Skip: a pair counts only in the posting of its first
-agreeing coordinate.
+Two rules save work without losing a pair. Prefix: all documents order their
+values alike, the rarest first. A pair that agrees in at least ``m`` of ``n``
+coordinates agrees in one of the first n - m + 1 of this order, so only those
+are posted. Skip: a pair counts only in the first posting that it shares.
 
-A frequent shingle can bring many unlike documents under one posting. Such a
-posting is split by the second agreeing coordinate, to which both rules apply
-again, so that documents with little else in common are not compared.
+A frequent shingle would bring many unlike documents under one posting. As
+their common value comes last, they are posted under it only if they have few
+others. A posting that still holds many unlike documents is split by the second
+value on which a pair agrees.
 
 Pairs above the match threshold join documents into clusters of candidates.
 The full shingle sets of a cluster's members are then compared, and only
@@ -40,6 +41,10 @@ LOWER_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 COORDINATES = 32
 #: At a similarity of 0.8 a pair agrees in 25.6 of 32 coordinates on average, and in fewer than 16 once in 50,000 pairs.
 MATCHES = 16
+#: Documents are posted under their first values, one of which every pair with enough matches shares.
+POSTED = COORDINATES - MATCHES + 1
+#: Values of more documents than this are put in order of frequency, behind all others.
+COMMON = 128
 BLOCK_ROWS = 512
 #: Columns of the membership matrix of shingles that are multiplied at once.
 STRIPE = 8192
@@ -97,40 +102,58 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, print binary, signature binary")
 
 
+def values_at(coordinates: Column) -> Column:
+    """A row (coordinate, value) for each of ``coordinates`` of a signature; equal values at one coordinate are equal numbers."""
+    return F.explode(F.transform(coordinates, lambda c: F.struct(
+        c.alias("coordinate"), F.xxhash64(c, F.substring("signature", c * 4 + 1, F.lit(4))).alias("value"))))
+
+
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """``sets`` (set_id, signature, ...) with ``order``: the first ``POSTED`` + 1 coordinates by how common their values are."""
+    every = F.sequence(F.lit(0), F.lit(COORDINATES - 1))
+    values = sets.select("set_id", values_at(every).alias("at")).select("set_id", "at.*")
+    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON)
+    held = (values.join(common, "value").groupBy("set_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "n"))).alias("common")))
+    ranked = F.sort_array(F.transform(every, lambda c: F.struct(
+        F.coalesce(F.try_element_at("common", c), F.lit(0)).alias("n"), c.alias("coordinate"))))
+    return (sets.join(held, "set_id", "left")
+            .withColumn("order", F.slice(ranked.getField("coordinate"), 1, POSTED + 1)).drop("common"))
+
+
 def candidate_clusters(sets: DataFrame) -> DataFrame:
     """(id, component_id): clusters that join the documents of every pair agreeing in at least ``MATCHES`` coordinates."""
-    def posts(first: Column, last: int) -> Column:
-        return F.explode(F.transform(F.sequence(first, F.lit(last)), lambda c: F.struct(
-            c.alias("coordinate"), F.substring(F.col("signature"), c * 4 + 1, F.lit(4)).alias("value")))).alias("post")
-
-    posted = (sets.select("doc_id", posts(F.lit(0), COORDINATES - MATCHES))
-              .select("doc_id", F.xxhash64("post.coordinate", "post.value").alias("posting"),
-                      F.col("post.coordinate").alias("coordinate")))
-    signatures = sets.select(F.col("doc_id").alias("signed"), "signature")
+    ordered = stored(rarest_first(sets), "ordered")
+    posted = (ordered.select("doc_id", values_at(F.slice("order", 1, POSTED)).alias("at"))
+              .select("doc_id", F.col("at.value").alias("posting"), F.col("at.coordinate").alias("coordinate")))
+    signatures = ordered.select(F.col("doc_id").alias("signed"), "signature", F.col("order").cast("array<tinyint>").alias("order"))
 
     def split(rows: DataFrame) -> DataFrame:
-        """Post again under each coordinate that can be a pair's second agreeing one."""
-        return (rows.join(signatures, F.col("doc_id") == F.col("signed"))
-                .select("doc_id", "joined", "posting", posts(F.col("coordinate") + 1, COORDINATES - MATCHES + 1))
-                .select("doc_id", "joined", F.xxhash64("posting", "post.coordinate", "post.value").alias("posting"),
-                        F.col("post.coordinate").alias("coordinate")))
+        """Post again under each value that can be the second one on which a pair agrees."""
+        later = F.slice("order", F.array_position("order", F.col("coordinate")).cast("int") + 1, POSTED + 1)
+        return (rows.join(ordered.withColumnRenamed("doc_id", "signed"), F.col("doc_id") == F.col("signed"))
+                .where(F.array_contains("order", F.col("coordinate")))
+                .select("doc_id", "joined", "posting", values_at(later).alias("at"))
+                .select("doc_id", "joined", F.xxhash64("posting", "at.value").alias("posting"), "at.coordinate"))
 
     def count(posting: pa.Table, level: int) -> pa.RecordBatch | None:
         ids, side = posting.column("doc_id").to_numpy(), posting.column("side").to_numpy()
         if len(ids) < 2:
             return None
         lines = np.frombuffer(b"".join(posting.column("signature").to_pylist()), "<u4").reshape(len(ids), -1)
-        coordinate = posting.column("coordinate")[0].as_py()
+        order = posting.column("order").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        listed = np.zeros(lines.shape, bool)
+        np.put_along_axis(listed, order[:, :POSTED].astype(np.int64), True, 1)
         first, second = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         if not len(first) or not len(second):
             first = second = np.arange(len(ids))
-        agree = np.zeros((len(first), len(second)), np.uint8)
-        for c in range(COORDINATES):
-            if c == coordinate:
-                skipped = agree >= level
-            agree += lines[first, c][:, None] == lines[second, c]
+        same = lines[first][:, None] == lines[second]
+        found = same.sum(2, dtype=np.uint8) >= MATCHES
+        if level == 1:
+            before = slice(posting.column("coordinate")[0].as_py())
+            found &= ~(same[..., before] & listed[first][:, None, before] & listed[second][:, before]).any(2)
         near = np.zeros((len(ids), len(ids)), bool)
-        near[np.ix_(first, second)] = (agree >= MATCHES) & ~skipped
+        near[np.ix_(first, second)] = found
         near |= near.T
         np.fill_diagonal(near, False)
         root, member = stars(near)
@@ -205,7 +228,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # Equal sets form one class; only its smallest doc_id is compared further.
     classes = usable.groupBy("print").agg(F.min("doc_id").alias("class_id"))
     chosen = stored(usable.join(classes, (usable.print == classes.print) & (F.col("doc_id") == F.col("class_id")))
-                    .select("doc_id", "signature").dropDuplicates(["doc_id", "signature"]), "classes")
+                    .select("doc_id", "signature").dropDuplicates(["doc_id", "signature"])
+                    .withColumn("set_id", F.monotonically_increasing_id()), "classes")
     clusters = candidate_clusters(chosen).withColumnRenamed("component_id", "cluster")
     linked = confirmed_components(docs, clusters, words, percent).select(F.col("id").alias("linked_id"), "component_id")
     reached = (classes.join(linked, F.col("class_id") == F.col("linked_id"), "left")

@@ -372,3 +372,24 @@ def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
                     reach[i] = min(reach[i], reach[j])
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
     assert {r.doc_id: r.component_id for r in link_documents(docs).collect()} == dict(enumerate(reach))
+
+
+def test_a_common_passage_brings_no_large_posting(spark, monkeypatch):
+    """Unlike texts that share a passage are posted under their own words, and a near copy among them is still found."""
+    from funnelcast.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "COMMON", 8, raising=False)
+    largest = []
+
+    def watched(df, group, *others):
+        if group == "posting":
+            largest.append(df.groupBy(group).count().agg(F.max("count")).first()[0])
+        return group_components(df, group, *others)
+
+    monkeypatch.setattr(near_duplicates, "group_components", watched)
+    rng = random.Random(5)
+    passage = words(rng, 20)
+    texts = [f"{passage} {words(rng, 60)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " more"])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in link_documents(docs).collect()}
+    assert got == {i: i for i in range(60)} | {60: 7}
+    assert largest[0] <= 8
