@@ -8,6 +8,8 @@ _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+#: Fingerprints worked out at once; more would only take memory.
+AT_ONCE = 1 << 17
 _powers = {BASE: np.ones(1, np.uint64), BASE_INVERSE: np.ones(1, np.uint64)}
 
 
@@ -30,8 +32,14 @@ class Fingerprints:
 
     def __init__(self, text: np.ndarray, values: np.ndarray = BYTE_VALUES):
         self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(values[text] * powers(BASE, len(text)), out=self.sums[1:])
+        each = values[text]
+        each *= powers(BASE, len(text))
+        np.cumsum(each, out=self.sums[1:])
         self.back = powers(BASE_INVERSE, len(text) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
+        found = np.empty(len(start), np.uint64)
+        for i in range(0, len(start), AT_ONCE):
+            a, b = start[i:i + AT_ONCE], end[i:i + AT_ONCE]
+            found[i:i + AT_ONCE] = mixed((self.sums[b] - self.sums[a]) * self.back[a] + (b - a).astype(np.uint64))
+        return found

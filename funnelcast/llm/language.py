@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.tables import read_table
+from funnelcast.llm.tables import in_parts, read_table
 
 PROFILE_SIZE = 400
 #: Profiles are fitted on about so many labelled documents of each language.
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 @functools.cache
 def letter_table() -> np.ndarray:
     """For each code point: its lower-case letter, or 0 if it is no letter."""
-    return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x110000)], np.int64)
+    return np.fromiter((ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x110000)), np.int64, 0x110000)
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +121,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
     nearest = Nearest(profiles, size)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [nearest.of(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([lang for lang, _ in found], pa.string()),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.fingerprints import BYTE_VALUES, Fingerprints, mixed
 from funnelcast.llm.links import by_tile, group_components, stars
-from funnelcast.llm.tables import read_table, stored
+from funnelcast.llm.tables import in_parts, read_table, stored
 
 #: Bytes that part words, and what a byte counts for when A to Z are read as a to z.
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -86,7 +86,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def describe_sets(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, print, signature); equal sets have equal prints, empty ones neither print nor signature."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             size, prints, signatures = [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), words)
@@ -187,7 +187,7 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def confirmed_components(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, component_id) of documents joined by pairs with similar sets inside a cluster (id, cluster)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("cluster"),
                                               pa.array(found, pa.binary())], ["doc_id", "cluster", "shingles"])

@@ -11,6 +11,7 @@ each length and looks up the place of every number in the plan.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
 import re
@@ -19,12 +20,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelcast.llm.tables import read_table, stored
+from funnelcast.llm.tables import in_parts, read_table, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -52,11 +54,14 @@ def token_encoder(tokenizer_dir: str):
         two_spaces = re.compile(r"[\s\x1c-\x1f\x85]{2}")
         # tiktoken fails on several 100,000 blanks in a row; the slower library with the same ids does not.
         long_blank = re.compile(r"[\s\x1c-\x1f\x85]{100000}")
-        patient = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+        @functools.cache
+        def patient() -> Tokenizer:
+            return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
 
         def encode(text: str) -> list[int]:
             if len(text) >= 100_000 and long_blank.search(text):
-                return patient.encode(text, add_special_tokens=False).ids
+                return patient().encode(text, add_special_tokens=False).ids
             encoding = general if two_spaces.search(text) else fast
             if any(token in text for token in added):
                 return encoding.encode(text, allowed_special="all")
@@ -84,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_encoder(tokenizer_dir)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows: dict[str, list] = defaultdict(list)
             source = []
             for i, text in enumerate(batch.column("text")):
@@ -188,24 +193,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     places = Places(plan_bins(counts, capacity))
-    numbered, names = numbered_by_length(pieces), pieces.columns
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            numbers = batch.column("number").to_numpy()
-            sequence, offset = np.empty_like(numbers), np.empty_like(numbers)
-            order = np.argsort(lengths, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-                if len(rows):
-                    sequence[rows], offset[rows] = places.find(int(lengths[rows[0]]), numbers[rows])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in names), pa.array(sequence), pa.array(offset)],
-                [*names, "sequence_id", "offset"])
-
-    return numbered.select(*names, F.col("number").cast("long")).mapInArrow(
-        place, f"{schema}, sequence_id long, offset long")
+
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        lengths, numbers = length.to_numpy(), number.to_numpy()
+        sequence, offset = np.empty_like(numbers), np.empty_like(numbers)
+        order = np.argsort(lengths, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            if len(rows):
+                sequence[rows], offset[rows] = places.find(int(lengths[rows[0]]), numbers[rows])
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    # Only two numbers a piece are needed, so its ids are not sent along.
+    find = F.pandas_udf(place, "sequence_id long, offset long")
+    return (numbered_by_length(pieces).withColumn("place", find("length", F.col("number").cast("long")))
+            .select(*pieces.columns, "place.sequence_id", "place.offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from funnelcast.llm.fingerprints import BASE, Fingerprints, mixed
+from funnelcast.llm.fingerprints import AT_ONCE, BASE, Fingerprints, mixed
 from funnelcast.llm.links import by_tile
 from funnelcast.llm.tables import read_table, stored
 
@@ -57,7 +57,9 @@ class Shard:
 def cuts(text: np.ndarray) -> np.ndarray:
     """Where phrases start: the places whose hash is the lowest of some ``REACH`` neighbours."""
     grams = np.ndarray(len(text) - GRAM + 1, "<u8", text.tobytes(), strides=(1,))
-    value = (mixed(grams * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
+    value = np.empty(len(grams), np.uint32)
+    for i in range(0, len(grams), AT_ONCE):
+        value[i:i + AT_ONCE] = mixed(grams[i:i + AT_ONCE] * np.uint64(BASE)) >> np.uint64(32)
 
     def over_reach(x: np.ndarray, choose: np.ufunc) -> np.ndarray:
         width = 1

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,9 +19,10 @@ from funnelcast.llm.language import document_languages, fit_profiles, identify_l
 from funnelcast.llm.links import connected_components, group_components
 from funnelcast.llm.mixing import mix_sources, repeat_documents, source_targets
 from funnelcast.llm.near_duplicates import link_documents
-from funnelcast.llm.packing import pack_documents, plan_bins, token_encoder
+from funnelcast.llm.packing import pack_documents, pack_pieces, plan_bins, token_encoder
 from funnelcast.llm.repeated_lines import remove_repeated_lines, split_units
 from funnelcast.llm.repeated_passages import remove_repeated_passages
+from funnelcast.llm.tables import ROWS_AT_ONCE, in_parts
 from funnelcast.llm.toxicity import CharacterModel, document_toxicity, fit_characters, restore, restored_words
 from funnelcast.llm.vectors import link_vectors, nearest_vectors
 from funnelcast.llm.warc import assemble_captures, read_records, write_archives
@@ -156,6 +158,24 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, texts):
         assert held.ids.iloc[-1][-1] == 0
 
 
+def test_token_ids_are_not_sent_along_to_find_their_places(spark):
+    rows = [(i, 0, 0, 1 + i % 7, i, [i] * (1 + i % 7)) for i in range(100)]
+    packed = pack_pieces(spark.createDataFrame(
+        rows, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"), 10)
+    assert "MapInArrow" not in packed._jdf.queryExecution().toString()
+    found = packed.collect()
+    assert sorted((r.doc_id, r.ids) for r in found) == [(r[0], r[5]) for r in rows]
+    taken = [(r.sequence_id, r.offset + i) for r in found for i in range(r.length)]
+    assert len(set(taken)) == len(taken) and max(place for _, place in taken) < 10
+
+
+def test_tasks_hand_over_results_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"n": range(2 * ROWS_AT_ONCE + 1)})
+    parts = list(in_parts(iter([batch, batch.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 1]
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+
+
 def test_added_tokens_in_texts_get_their_own_ids():
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
