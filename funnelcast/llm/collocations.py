@@ -2,31 +2,39 @@
 
 A phrase of n + 1 words is a pair of overlapping phrases of n words, and it
 cannot be frequent unless both are. So phrases grow by one word a level: the
-frequent ones of a level are numbered by falling frequency, texts become
+frequent ones of a level are numbered, the more frequent the lower, texts become
 sequences of these numbers, and neighbouring numbers are counted as pairs.
 
 Texts are turned into chunks of number sequences once. Each chunk has its own
-small numbering of what it holds, and gets back the numbers of those phrases that
-are frequent in all chunks together, so no task needs the whole vocabulary. Inside a chunk, the grid of number
-pairs is split into tiles. The frequent numbers are low, so most pairs fall
-into a few tiles, which are counted by direct addressing; all sparse tiles are
-counted by sorting their coordinates. Spark adds up the counts of the chunks.
+small numbering of what it holds, and deals its counts to buckets by a hash of the
+phrase. A bucket adds up the chunks' counts and sends back the numbers of those
+phrases that are frequent in all chunks together, so no task needs the whole
+vocabulary. Between chunks and buckets, counts travel as packed numbers, one row per
+chunk and bucket. Inside a chunk, the grid of number pairs is split into tiles. The
+frequent numbers are low, so most pairs fall into a few tiles, which are counted by
+direct addressing; all sparse tiles are counted by sorting their coordinates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from funnelcast.llm.fingerprints import mixed
+from funnelcast.llm.links import by_tile
 from funnelcast.llm.tables import read_table, stored
 
 #: Characters of text in a chunk; a longer document is a chunk of its own.
 CHUNK_CHARS = 16_000_000
+#: Buckets that add up counts: at least so many, and one for so many characters of text.
+LEAST_BUCKETS, BUCKET_CHARS = 64, 16_000_000
+DEALT = "dealt array<struct<bucket:long,places:binary,counts:binary,keys:binary>>"
+DEALT_TYPE = pa.list_(pa.struct({"bucket": pa.int64(), "places": pa.binary(), "counts": pa.binary(), "keys": pa.binary()}))
 #: Numbers along the side of a tile, tiles along the side of the grid that may be dense, and pairs that make one dense.
 TILE, GRID, DENSE = 1024, 64, 1 << 17
 #: A word never holds a mark that ends a piece, so a full stop can stand for the gap between pieces.
@@ -46,8 +54,25 @@ class Numbers(dict):
         return number
 
 
-def word_chunks(docs: DataFrame) -> DataFrame:
-    """(chunk, lang, sequence, keys, counts): texts as 32-bit numbers, where number i > 0 stands for word keys[i - 1]."""
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as bytes, the lowest byte of all first and the highest last, which compresses well."""
+    return np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def deal(bucket: np.ndarray, counts: np.ndarray, keys: Callable[[np.ndarray], bytes]) -> list[dict]:
+    """What a chunk sends to each bucket; entry i has the number i + 1 in the chunk, and ``keys`` packs those of some entries."""
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    return [{"bucket": int(bucket[rows[0]]), "places": packed(np.diff(rows, prepend=-1)), "counts": packed(counts[rows]),
+             "keys": keys(rows)} for rows in np.split(order, starts[1:])]
+
+
+def word_chunks(docs: DataFrame, buckets: int) -> DataFrame:
+    """(chunk, lang, sequence, n, dealt): texts as packed numbers, 0 for a gap, their words, and the counts of different ones."""
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
         size = 0
@@ -57,10 +82,13 @@ def word_chunks(docs: DataFrame) -> DataFrame:
                 if len(numbers) == 1:
                     continue
                 sequence = np.concatenate(parts)
-                words = [word.decode("utf-8", "replace") for word in numbers][1:]
+                words = np.array([word.decode("utf-8", "replace").encode() for word in numbers][1:], object)
                 counts = np.bincount(sequence, minlength=len(numbers))[1:]
-                yield pa.RecordBatch.from_pydict({"lang": [lang], "sequence": [sequence.tobytes()], "keys": [words],
-                                                  "counts": [counts]})
+                bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+                # No word holds a line break.
+                sent = deal(bucket, counts, lambda rows, words=words: b"\n".join(words[rows]))
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "sequence": [packed(sequence)], "n": [int(counts.sum())],
+                                                  "dealt": pa.array([sent], DEALT_TYPE)})
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
@@ -77,7 +105,7 @@ def word_chunks(docs: DataFrame) -> DataFrame:
 
     given = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"),
                                                   F.col("text").cast("binary").alias("text"))
-    return (given.mapInArrow(chunks, "lang string, sequence binary, keys array<string>, counts array<long>")
+    return (given.mapInArrow(chunks, f"lang string, sequence binary, n long, {DEALT}")
             .withColumn("chunk", F.monotonically_increasing_id()))
 
 
@@ -105,19 +133,20 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*keys, found]), np.concatenate([*counts, count]), which
 
 
-def pair_chunks(chunks: DataFrame) -> DataFrame:
-    """(chunk, sequence, keys, counts) of the pairs of neighbours in ``chunks`` (chunk, sequence, ids).
+def pair_chunks(chunks: DataFrame, buckets: int) -> DataFrame:
+    """(chunk, sequence, dealt) of the pairs of neighbours in ``chunks`` (chunk, sequence, ids).
 
-    ``ids`` holds local number << 32 | frequency rank for the numbers that are
-    frequent; any other number parts its neighbours.
+    ``ids`` holds the numbers in the chunk and in all chunks of what is frequent;
+    anything else parts its neighbours.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                sequence = np.frombuffer(batch.column("sequence")[i].as_buffer(), np.int32)
-                ids = batch.column("ids")[i].values.to_numpy()
+                sequence = unpacked(batch.column("sequence")[i])
                 rank = np.full(sequence.max(initial=0) + 1, -1, np.int64)
-                rank[ids >> 32] = ids & 0xFFFFFFFF
+                for ids in batch.column("ids")[i].values:
+                    place, number = unpacked(ids).reshape(2, -1)
+                    rank[place] = number
                 ranks = rank[sequence]
                 at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
                 keys, counts, which = count_pairs(ranks[at], ranks[at + 1])
@@ -126,45 +155,62 @@ def pair_chunks(chunks: DataFrame) -> DataFrame:
                 # One gap parts its neighbours as well as many.
                 paired = paired[(paired != 0) | (np.append(1, paired[:-1]) != 0)]
                 if len(keys):
-                    yield pa.RecordBatch.from_pydict({"chunk": [batch.column("chunk")[i].as_py()], "sequence":
-                                                      [paired.tobytes()], "keys": [keys], "counts": [counts]})
+                    left, right = keys >> 32, keys & 0xFFFFFFFF
+                    bucket = ((mixed(keys.astype(np.uint64)) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                    sent = deal(bucket, counts, lambda rows, left=left, right=right: packed(
+                        np.concatenate([np.diff(left[rows], prepend=0), right[rows]])))
+                    yield pa.RecordBatch.from_pydict({"chunk": [batch.column("chunk")[i].as_py()],
+                                                      "sequence": [packed(paired)], "dealt": pa.array([sent], DEALT_TYPE)})
 
-    return chunks.select("chunk", "sequence", "ids").mapInArrow(
-        pairs, "chunk long, sequence binary, keys array<long>, counts array<long>")
+    return chunks.select("chunk", "sequence", "ids").mapInArrow(pairs, f"chunk long, sequence binary, {DEALT}")
 
 
-def frequent_entries(entries: DataFrame, by: list[str], min_count: int) -> DataFrame:
-    """The chunks' ``entries`` (chunk, place, n) whose key ``by`` occurs ``min_count`` times in all chunks together.
+def frequent_entries(dealt: DataFrame, buckets: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """What occurs ``min_count`` times in all chunks together, from the counts that they have ``dealt``.
 
-    Adds ``a``, the occurrences of the key, ``id``, its number by falling ``a``
-    from 0 on, and ``first``, true for one entry of each key. The driver holds one
-    number per partition.
+    Returns (chunk, ids) with the numbers in the chunk and in all chunks, and one
+    row (a, id, key) per frequent key with its occurrences and number. Numbers
+    fall in each bucket as frequency rises and are dealt to the buckets in turn. A key is
+    (lang, phrase) if ``dealt`` has a lang, otherwise a pair (left, right).
     """
-    total = F.sum("n").over(Window.partitionBy(*by))
-    kept = entries.withColumn("a", total).where(F.col("a") >= min_count).select("chunk", "place", *by, "a")
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, rank = None, -1
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in by]
-            first = np.zeros(batch.num_rows, bool)
-            for key in keys:
-                first[1:] |= key[1:] != key[:-1]
-            first[0] = last != tuple(key[0] for key in keys)
-            ranks = rank + np.cumsum(first)
-            last, rank = tuple(key[-1] for key in keys), ranks[-1]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks), pa.array(first)], names)
-
-    ranged = (kept.repartitionByRange(F.desc("a"), *by).sortWithinPartitions(F.desc("a"), *by)
-              .withColumn("part", F.spark_partition_id()))
-    schema = StructType([*ranged.schema]).add("rank", "long").add("first", "boolean")
-    names = schema.names
-    ranked = stored(ranged.mapInArrow(number, schema), "frequent")
-    sizes = dict(ranked.groupBy("part").agg(F.max("rank") + 1).collect())
-    starts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0)))]).tolist()
-    return ranked.withColumn("id", F.get(F.lit(starts), F.col("part")) + F.col("rank")).drop("part", "rank")
+    words = "lang" in dealt.columns
+    names = ["lang", "phrase"] if words else ["left", "right"]
+
+    def add_up(bucket: pa.Table) -> pa.RecordBatch | None:
+        places = [np.cumsum(unpacked(x)) for x in bucket.column("places")]
+        counts = np.concatenate([unpacked(x) for x in bucket.column("counts")])
+        if words:
+            of_chunk = bucket.column("lang").combine_chunks().dictionary_encode()
+            word = pa.array(b"\n".join(bucket.column("keys").to_pylist()).split(b"\n")).dictionary_encode()
+            first, second = np.repeat(of_chunk.indices.to_numpy(), [len(p) for p in places]), word.indices.to_numpy()
+        else:
+            pairs = [unpacked(x).reshape(2, -1) for x in bucket.column("keys")]
+            first, second = np.concatenate([np.cumsum(p[0]) for p in pairs]), np.concatenate([p[1] for p in pairs])
+        keys, which = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
+        total = np.bincount(which, counts).astype(np.int64)
+        frequent = np.argsort(-total, kind="stable")[:np.count_nonzero(total >= min_count)]
+        if not len(frequent):
+            return None
+        numbers = np.full(len(keys), -1, np.int64)
+        numbers[frequent] = np.arange(len(frequent)) * buckets + bucket.column("bucket")[0].as_py()
+        chunks, ids = [], []
+        edges = np.cumsum([len(p) for p in places])[:-1]
+        for chunk, place, number in zip(bucket.column("chunk").to_pylist(), places, np.split(numbers[which], edges), strict=True):
+            kept = number >= 0
+            if kept.any():
+                chunks.append(chunk)
+                ids.append(packed(np.concatenate([place[kept], number[kept]])))
+        first, second = pa.array(keys[frequent] >> 32), pa.array(keys[frequent] & 0xFFFFFFFF)
+        if words:
+            first, second = of_chunk.dictionary.take(first), word.dictionary.take(second).cast(pa.string())
+        found = pa.table([pa.array(total[frequent]), pa.array(numbers[frequent]), first, second], ["a", "id", *names])
+        back = pa.table([pa.array(chunks, pa.int64()), pa.array(ids, pa.binary())], ["chunk", "ids"])
+        return pa.concat_tables([back, found], promote_options="default").combine_chunks().to_batches()[0]
+
+    kind = "string" if words else "long"
+    added = stored(by_tile(dealt, ["bucket"], add_up, "chunk long, ids binary, a long, id long, "
+                           + ", ".join(f"{name} {kind}" for name in names)), "frequent")
+    return added.where("chunk is not null").select("chunk", "ids"), added.where("chunk is null").drop("chunk", "ids")
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -174,28 +220,25 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
     of words, and ``left`` and ``right`` are those of the phrase without its last
     and without its first word.
     """
-    def entries(chunks: DataFrame, *by: str) -> DataFrame:
-        return (chunks.select("chunk", *by, F.posexplode(F.arrays_zip("keys", "counts")).alias("place", "entry"))
-                .select("chunk", *by, "place", F.col("entry.keys").alias("key"), F.col("entry.counts").alias("n")))
-
-    chunks = stored(word_chunks(docs), "words")
-    words = entries(chunks, "lang")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = frequent_entries(words, ["lang", "key"], min_count)
-    phrases = found.where("first").select(
-        "lang", F.col("key").alias("phrase"), F.lit(1).alias("n_words"), "a", "id",
-        F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"))
+    def dealt(chunks: DataFrame, *by: str) -> DataFrame:
+        return chunks.select("chunk", *by, F.explode("dealt").alias("part")).select("chunk", *by, "part.*")
+
+    size, buckets = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, LEAST_BUCKETS
+    while buckets * BUCKET_CHARS < size:
+        buckets *= 2
+    chunks = stored(word_chunks(docs, buckets), "words")
+    totals = chunks.groupBy("lang").agg(F.sum("n").alias("n"))
+    found, keys = frequent_entries(dealt(chunks, "lang"), buckets, min_count)
+    phrases = keys.select("lang", "phrase", F.lit(1).alias("n_words"), "a", "id",
+                          F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"))
     levels = [phrases]
     for n_words in range(2, max_words + 1):
-        local = F.shiftleft(F.col("place").cast("long") + 1, 32).bitwiseOR(F.col("id"))
-        ids = found.groupBy("chunk").agg(F.collect_list(local).alias("ids"))
-        chunks = stored(pair_chunks(chunks.select("chunk", "sequence").join(ids, "chunk")), "pairs")
-        found = frequent_entries(entries(chunks), ["key"], min_count)
+        ids = found.groupBy("chunk").agg(F.collect_list("ids").alias("ids"))
+        chunks = stored(pair_chunks(chunks.select("chunk", "sequence").join(ids, "chunk"), buckets), "pairs")
+        found, keys = frequent_entries(dealt(chunks), buckets, min_count)
         first = phrases.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("begin"))
         last = phrases.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("end"))
-        phrases = stored(found.where("first").select("id", "a", F.shiftright("key", 32).alias("left"),
-                                                     F.col("key").bitwiseAND(0xFFFFFFFF).alias("right"))
-                         .join(first, "left").join(last, "right")
+        phrases = stored(keys.join(first, "left").join(last, "right")
                          .select("lang", F.concat_ws(" ", "begin", "end").alias("phrase"), F.lit(n_words).alias("n_words"),
                                  "a", "id", "left", "right"), "phrases")
         levels.append(phrases)

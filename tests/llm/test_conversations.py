@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from funnelcast.llm.chat_format import conversation_digests, format_conversations, formatted_turns, ordered_turns
-from funnelcast.llm.collocations import count_pairs, mine_collocations
+from funnelcast.llm.collocations import count_pairs, frequent_entries, mine_collocations, word_chunks
 from funnelcast.llm.prefix_trie import conversation_trie
 
 ROWS = "conv_id long, turn long, role string, text string, turns string, key string, keys int, depth int, segments int"
@@ -130,6 +130,17 @@ def test_collocations_equal_brute_force(spark):
     assert sorted(map(tuple, mine_collocations(docs, min_count=20, top=30).collect())) == sorted(expected)
 
 
+def test_frequent_words_travel_in_one_row_per_chunk_and_bucket(spark):
+    words = [f"w{i}" for i in range(3000)]
+    docs = spark.createDataFrame([("en", " ".join(words * 2))], "lang string, text string").coalesce(1)
+    chunks = word_chunks(docs, 4)
+    dealt = chunks.selectExpr("chunk", "lang", "explode(dealt) part").select("chunk", "lang", "part.*")
+    found, keys = frequent_entries(dealt, 4, 2)
+    assert dealt.count() == found.count() == 4
+    assert sorted((r.phrase, r.a) for r in keys.collect()) == sorted((w, 2) for w in words)
+    assert keys.select("id").distinct().count() == len(words)
+
+
 def test_no_conversations_and_no_documents(spark):
     none = frame(spark, [])
     assert format_conversations(none).count() == conversation_trie(ordered_turns(none)).count() == 0
